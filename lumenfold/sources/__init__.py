@@ -7,6 +7,7 @@ from lumenfold.sources.sinks import (
     write_report,
     output_path,
     checkpoint_root,
+    cut_lineage,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "write_report",
     "output_path",
     "checkpoint_root",
+    "cut_lineage",
 ]

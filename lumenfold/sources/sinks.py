@@ -31,6 +31,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{_warehouse(spark)}/_checkpoints"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint and return the checkpointed frame.
+
+    The checkpoint folder is the session's ``spark.checkpoint.dir`` (or the
+    fallback of ``checkpoint_root``); it is only set on the SparkContext when
+    the context has none yet. A reliable checkpoint survives the loss of the
+    executors that computed it, unlike a local one.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def output_path(spark: SparkSession, name: str) -> str:
     """Default location for file exports of a job: ``<warehouse>/exports/<name>``."""
     return f"{_warehouse(spark)}/exports/{name}"
