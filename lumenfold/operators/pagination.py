@@ -24,11 +24,19 @@ per block.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The pandas functions below run in executor Python workers. Pickling this
+# module by value ships them with the task, so executors do not need the
+# package installed; it only depends on numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = "book_id bigint, block bigint, n_tokens bigint, u_out array<int>, opened array<int>"
 ENTRY_SCHEMA = "book_id bigint, block bigint, u_in int, first_page int, first_position bigint"
 PAGED_SCHEMA = "book_id bigint, position bigint, word string, page int"
