@@ -87,15 +87,15 @@ def predictability(bars: DataFrame, rank_by: str = "time") -> DataFrame:
 def latest_price(bars: DataFrame) -> DataFrame:
     """Each ticker's close(s) at its latest (date, time) with a known close.
 
-    The latest moment is a map-side combined ``max`` per ticker, joined back on
-    (ticker, date, time), so a ticker with a third of all bars is not sent to
-    one task.
+    The latest moment is a map-side combined ``max`` per ticker of the
+    moment ``date * 10000 + time`` (a BIGINT, so the aggregate is hash-based),
+    joined back on (ticker, moment); a ticker with a third of all bars is not
+    sent to one task.
     """
-    known = bars.filter(F.col("close").isNotNull()).select("ticker", "date", "time", "close")
-    moment = known.groupBy("ticker").agg(F.max(F.struct("date", "time")).alias("m")).select(
-        "ticker", F.col("m.date").alias("date"), F.col("m.time").alias("time")
-    )
-    return known.join(moment, ["ticker", "date", "time"], "inner").distinct()
+    moment = (F.col("date").cast("bigint") * 10000 + F.col("time")).alias("__moment")
+    known = bars.filter(F.col("close").isNotNull()).select("ticker", "date", "time", "close", moment)
+    latest = known.groupBy("ticker").agg(F.max("__moment").alias("__moment"))
+    return known.join(latest, ["ticker", "__moment"], "inner").select("ticker", "date", "time", "close").distinct()
 
 
 def day_extreme_rows(bars: DataFrame, which: str) -> DataFrame:

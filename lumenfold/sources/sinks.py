@@ -9,6 +9,8 @@ upstream plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +33,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{_warehouse(spark)}/_checkpoints"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the checkpointed frame.
+def cut_lineage(df: DataFrame, name: str = "frame") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
-    The checkpoint folder is the session's ``spark.checkpoint.dir`` (or the
-    fallback of ``checkpoint_root``); it is only set on the SparkContext when
-    the context has none yet. A reliable checkpoint survives the loss of the
-    executors that computed it, unlike a local one.
+    The result's lineage starts at the written files, which survive the loss
+    of the executors that computed them. Writing is a single pass; an RDD
+    checkpoint of an unpersisted frame would compute it twice. The folder is
+    unique per call, under ``<checkpoint_root>/frames/``.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/frames/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_path(spark: SparkSession, name: str) -> str:
