@@ -144,23 +144,47 @@ def trailing_day_temperature_range(obs: DataFrame, span: int = DAY_SECONDS) -> D
     )
 
 
-def largest_swing(obs: DataFrame, span: int = DAY_SECONDS) -> DataFrame:
+def largest_swing(obs: DataFrame, span: int = DAY_SECONDS, bucket: int = 7 * DAY_SECONDS) -> DataFrame:
     """Per city, the trailing window with the largest max - min, earliest end on ties,
-    with the earliest times of a reading at the window's low and high."""
+    with the earliest times of a reading at the window's low and high.
+
+    The windowed extremes are computed once; the winner per city is a single
+    ``max`` over ``(swing, -end, ...)`` structs, which reads the window's
+    output in its existing (city, bucket, time) order. The readings of the
+    winning window are then found by a join on (city, time bucket) - the
+    window touches at most ``span / bucket + 1`` buckets - so no task holds a
+    whole city.
+    """
     timed = _timed(obs)
-    ranged = trailing_window(timed, ["city"], "__sec", span, {"low_temp": F.min("temp_f"), "high_temp": F.max("temp_f")})
-    ranged = ranged.withColumn("swing", F.col("high_temp") - F.col("low_temp"))
-    best = keep_extreme(ranged.select("city", "__sec", "ts", "swing", "low_temp", "high_temp"), "swing", ["city"])
-    winner = keep_extreme(best.distinct(), "__sec", ["city"], kind="min").select(
+    ranged = trailing_window(
+        timed, ["city"], "__sec", span, {"low_temp": F.min("temp_f"), "high_temp": F.max("temp_f")}, bucket
+    )
+    best = ranged.groupBy("city").agg(
+        F.max(
+            F.struct(
+                (F.col("high_temp") - F.col("low_temp")).alias("swing"),
+                (-F.col("__sec")).alias("neg_end"),
+                F.col("ts").alias("window_end"),
+                F.col("low_temp").alias("low_temp"),
+                F.col("high_temp").alias("high_temp"),
+            )
+        ).alias("w")
+    )
+    winner = best.select(
         "city",
-        F.col("ts").alias("window_end"),
-        F.col("__sec").alias("__end"),
-        "swing",
-        "low_temp",
-        "high_temp",
-    )
-    inside = timed.join(winner, "city", "inner").filter(
-        (F.col("__sec") >= F.col("__end") - span) & (F.col("__sec") <= F.col("__end"))
+        F.col("w.window_end").alias("window_end"),
+        (-F.col("w.neg_end")).alias("__end"),
+        F.col("w.swing").alias("swing"),
+        F.col("w.low_temp").alias("low_temp"),
+        F.col("w.high_temp").alias("high_temp"),
+    ).withColumn(
+        "__bucket",
+        F.explode(F.sequence(F.floor((F.col("__end") - span) / bucket), F.floor(F.col("__end") / bucket))),
+    )
+    inside = (
+        timed.withColumn("__bucket", F.floor(F.col("__sec") / bucket))
+        .join(winner, ["city", "__bucket"], "inner")
+        .filter((F.col("__sec") >= F.col("__end") - span) & (F.col("__sec") <= F.col("__end")))
     )
     return inside.groupBy("city", "window_end", "swing", "low_temp", "high_temp").agg(
         F.min(F.when(F.col("temp_f") == F.col("low_temp"), F.col("ts"))).alias("low_ts"),
