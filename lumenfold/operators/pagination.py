@@ -6,20 +6,22 @@ if ``used + L > page_len`` open a new page and set ``used = L``, otherwise add
 divided by the page length is wrong, and folding a whole book in one task
 does not scale (one book may hold a third of all text).
 
-The scan is split three ways, every step keyed so that no task sees a whole
-book's tokens:
+The work is a parallel prefix scan in which every group is bounded:
 
 1. Tokens are cut into blocks of consecutive lines. For each block, a
    transfer table is computed for every possible incoming ``used`` value
    ``u`` in ``0..page_len``: the ``used`` value leaving the block and the number
    of pages opened inside it. This needs only the block's tokens.
-2. Per book, the block summaries (two small int arrays and a token count per
-   block, not tokens) are walked in block order to find each block's incoming
-   ``used``, its first page and its first token position.
-3. Each block's tokens are walked again from that state to assign pages.
-
-Steps 1 and 3 are pandas functions over bounded groups; step 2 sees one row
-per block.
+2. Up-sweep: transfer tables compose (apply one, then the next), so groups
+   of ``fan_out`` consecutive tables are composed into one table per group,
+   level after level, until a book has at most ``fan_out`` tables.
+3. Down-sweep: the top-level tables of a book are walked from the book's
+   start (``used = 0``, page 1, position 1); each level then walks the
+   children of a parent from the parent's incoming state, down to the blocks.
+4. Each block's tokens are walked from its incoming state to assign pages.
+
+Steps 1 and 4 see one block's tokens; steps 2 and 3 see at most ``fan_out``
+summaries (two int arrays of ``page_len + 1`` and a token count each).
 """
 
 from __future__ import annotations
@@ -32,13 +34,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.sources.sinks import cut_lineage
+
 # The pandas functions below run in executor Python workers. Pickling this
 # module by value ships them with the task, so executors do not need the
 # package installed; it only depends on numpy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY_SCHEMA = "book_id bigint, block bigint, n_tokens bigint, u_out array<int>, opened array<int>"
-ENTRY_SCHEMA = "book_id bigint, block bigint, u_in int, first_page int, first_position bigint"
+LEVEL_SCHEMA = "book_id bigint, idx bigint, n_tokens bigint, u_out array<int>, opened array<int>"
+ENTRY_SCHEMA = "book_id bigint, idx bigint, u_in int, first_page int, first_position bigint"
 PAGED_SCHEMA = "book_id bigint, position bigint, word string, page int"
 
 
@@ -81,7 +85,7 @@ def _summaries(page_len: int):
         return pd.DataFrame(
             {
                 "book_id": [pdf["book_id"].iloc[0]],
-                "block": [pdf["block"].iloc[0]],
+                "idx": [pdf["block"].iloc[0]],
                 "n_tokens": [len(pdf)],
                 "u_out": [u_out],
                 "opened": [opened],
@@ -91,9 +95,36 @@ def _summaries(page_len: int):
     return run
 
 
-def _entries(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("block")
-    u, page, pos = 0, 1, 1
+def _compose(fan_out: int):
+    """Compose the tables of one group of consecutive children into one."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx")
+        first = pdf["u_out"].iloc[0]
+        u = np.arange(len(first), dtype=np.int64)
+        opened = np.zeros(len(first), dtype=np.int64)
+        for u_out, opn in zip(pdf["u_out"], pdf["opened"]):
+            opened += np.asarray(opn)[u]
+            u = np.asarray(u_out)[u]
+        return pd.DataFrame(
+            {
+                "book_id": [pdf["book_id"].iloc[0]],
+                "idx": [pdf["idx"].iloc[0] // fan_out],
+                "n_tokens": [int(pdf["n_tokens"].sum())],
+                "u_out": [u.astype(np.int32)],
+                "opened": [opened.astype(np.int32)],
+            }
+        )
+
+    return run
+
+
+def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Incoming state of each child, walking from the parent's incoming state."""
+    pdf = pdf.sort_values("idx")
+    u = int(pdf["p_u_in"].iloc[0])
+    page = int(pdf["p_first_page"].iloc[0])
+    pos = int(pdf["p_first_position"].iloc[0])
     u_in, first_page, first_pos = [], [], []
     for n_tokens, u_out, opened in zip(pdf["n_tokens"], pdf["u_out"], pdf["opened"]):
         u_in.append(u)
@@ -105,7 +136,7 @@ def _entries(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "book_id": pdf["book_id"].to_numpy(),
-            "block": pdf["block"].to_numpy(),
+            "idx": pdf["idx"].to_numpy(),
             "u_in": u_in,
             "first_page": first_page,
             "first_position": first_pos,
@@ -140,7 +171,7 @@ def _assign(page_len: int):
     return run
 
 
-def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048) -> DataFrame:
+def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, fan_out: int = 256) -> DataFrame:
     """Pages of tokens ``(book_id, line_no, k, word)`` in reading order ``(line_no, k)``.
 
     Returns ``book_id, position, word, page`` where ``position`` is the 1-based
@@ -148,6 +179,8 @@ def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048) -
     """
     if page_len <= 0:
         raise ValueError("page_len must be positive")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     blocked = tokens.select(
         "book_id",
         F.floor(F.col("line_no") / block_lines).cast("bigint").alias("block"),
@@ -156,14 +189,51 @@ def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048) -
         "word",
         F.char_length("word").alias("len"),
     )
-    summaries = (
+    level = cut_lineage(
         blocked.select("book_id", "block", "line_no", "k", "len")
         .groupBy("book_id", "block")
-        .applyInPandas(_summaries(page_len), SUMMARY_SCHEMA)
+        .applyInPandas(_summaries(page_len), LEVEL_SCHEMA),
+        "page-blocks",
+    )
+    # up-sweep: compose groups of fan_out tables until a book has at most fan_out
+    widest = level.groupBy("book_id").count().agg(F.max("count")).first()[0] or 0
+    levels = [level]
+    while widest > fan_out:
+        level = cut_lineage(
+            level.groupBy("book_id", F.floor(F.col("idx") / fan_out).alias("__parent"))
+            .applyInPandas(_compose(fan_out), LEVEL_SCHEMA),
+            "page-levels",
+        )
+        levels.append(level)
+        widest = -(-widest // fan_out)
+    # down-sweep: walk the top level from each book's start, then each level's children
+    entries = (
+        levels[-1]
+        .withColumn("p_u_in", F.lit(0))
+        .withColumn("p_first_page", F.lit(1))
+        .withColumn("p_first_position", F.lit(1).cast("bigint"))
+        .groupBy("book_id")
+        .applyInPandas(_walk, ENTRY_SCHEMA)
+    )
+    for children in reversed(levels[:-1]):
+        parents = entries.select(
+            "book_id",
+            F.col("idx").alias("__parent"),
+            F.col("u_in").alias("p_u_in"),
+            F.col("first_page").alias("p_first_page"),
+            F.col("first_position").alias("p_first_position"),
+        )
+        entries = (
+            children.withColumn("__parent", F.floor(F.col("idx") / fan_out))
+            .join(parents, ["book_id", "__parent"], "inner")
+            .groupBy("book_id", "__parent")
+            .applyInPandas(_walk, ENTRY_SCHEMA)
+        )
+    block_entries = entries.select(
+        "book_id", F.col("idx").alias("block"), "u_in", "first_page", "first_position"
     )
-    entries = summaries.groupBy("book_id").applyInPandas(_entries, ENTRY_SCHEMA)
     return (
-        blocked.join(entries, ["book_id", "block"], "inner")
+        blocked.join(block_entries, ["book_id", "block"], "inner")
         .groupBy("book_id", "block")
         .applyInPandas(_assign(page_len), PAGED_SCHEMA)
     )

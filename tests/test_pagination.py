@@ -38,11 +38,14 @@ def test_examples(spark):
     assert got == {(1, 1, 1), (1, 2, 2), (1, 3, 3), (1, 4, 4), (2, 1, 2), (2, 2, 3)}
 
 
-@pytest.mark.parametrize("page_len,block_lines", [(1000, 2048), (37, 3), (5, 1), (200, 7)])
-def test_matches_sequential_fold(spark, sf0001, page_len, block_lines):
+@pytest.mark.parametrize(
+    "page_len,block_lines,fan_out", [(1000, 2048, 256), (37, 3, 2), (5, 1, 3), (200, 7, 4), (60, 2, 256)]
+)
+def test_matches_sequential_fold(spark, sf0001, page_len, block_lines, fan_out):
+    """Small blocks and fan-outs force several composition levels."""
     path = f"{sf0001}/book_lines.parquet"
     lines = spark.read.parquet(path)
-    got = {tuple(r) for r in paginate(ix.reading_tokens(lines), page_len, block_lines).collect()}
+    got = {tuple(r) for r in paginate(ix.reading_tokens(lines), page_len, block_lines, fan_out).collect()}
     assert got == _expected(pq.read_table(path).to_pylist(), page_len)
 
 
