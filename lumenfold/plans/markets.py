@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.scalar import hour_of_hhmm, hour_text_of_hhmm
-from lumenfold.operators.ranking import keep_extreme, most_frequent
+from lumenfold.operators.ranking import most_frequent
+from lumenfold.operators.relational import share_of_total
 
 BAR_COLUMNS = ["ticker", "date", "time", "open", "high", "low", "close", "volume"]
 DAY = ["ticker", "date"]
@@ -121,9 +122,8 @@ def sector_peak_hours(bars: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("sector", hour_text_of_hhmm("time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("peaks"))
     )
-    return counted.withColumn(
-        "share", F.col("peaks") / F.sum("peaks").over(Window.partitionBy("sector"))
-    )
+    # one row per (sector, hour): the share window is over at most 24 rows per sector
+    return share_of_total(counted, "peaks", ["sector"])
 
 
 def peak_trough_hours(bars: DataFrame) -> DataFrame:

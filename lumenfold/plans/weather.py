@@ -22,6 +22,7 @@ from lumenfold.functions.scalar import (
     wind_number,
 )
 from lumenfold.operators.ranking import keep_extreme, top_k_with_ties
+from lumenfold.operators.relational import drop_sentinels
 from lumenfold.operators.timeseries import forward_window_sum, trailing_window
 
 SENTINEL = -9999.0
@@ -31,7 +32,7 @@ EXACT = "decimal(24,6)"
 
 def valid(obs: DataFrame) -> DataFrame:
     """Readings with a known temperature above the sentinel."""
-    return obs.filter(F.col("temperature_f").isNotNull() & (F.col("temperature_f") > SENTINEL))
+    return drop_sentinels(obs, "temperature_f", SENTINEL)
 
 
 def readings(obs: DataFrame) -> DataFrame:

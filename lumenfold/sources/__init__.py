@@ -1,5 +1,13 @@
 """Readers for the raw tables and text inputs, and the sinks jobs write to."""
 
+from lumenfold.sources.files import (
+    read_delimited,
+    read_documents,
+    read_inferred,
+    read_lines,
+    read_numbered_lines,
+    read_positional,
+)
 from lumenfold.sources.tables import read_table
 from lumenfold.sources.sinks import (
     store_table,
@@ -11,6 +19,12 @@ from lumenfold.sources.sinks import (
 )
 
 __all__ = [
+    "read_delimited",
+    "read_documents",
+    "read_inferred",
+    "read_lines",
+    "read_numbered_lines",
+    "read_positional",
     "read_table",
     "store_table",
     "write_csv",
