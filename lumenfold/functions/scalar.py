@@ -44,6 +44,11 @@ def wallclock_ts(year, month, day, clock) -> Column:
     )
 
 
+def safe_date(year, month, day) -> Column:
+    """DATE from parts; NULL (instead of an error) for impossible dates."""
+    return F.try_make_timestamp_ntz(_c(year), _c(month), _c(day), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
 def ntz_seconds(ts) -> Column:
     """Seconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no time zone involved."""
     return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {_sql(ts)})")

@@ -29,7 +29,7 @@ def rejection_reason():
 
 def line_spend():
     """quantity x unit price (2 decimals) as an exact decimal."""
-    price = F.col("unit_price").cast("decimal(20,2)")
+    price = F.col("unit_price").try_cast("decimal(20,2)")
     return (F.col("quantity").cast("decimal(12,0)") * price).cast(MONEY)
 
 

@@ -17,6 +17,7 @@ from lumenfold.functions.scalar import (
     day_status,
     is_calm,
     ntz_seconds,
+    safe_date,
     season,
     wallclock_ts,
     wind_number,
@@ -54,7 +55,7 @@ def daily_day_status(obs: DataFrame, hot: float = 95, cold: float = -10) -> Data
     )
     return daily.select(
         "city",
-        F.make_date("year", "month", "day").alias("date"),
+        safe_date("year", "month", "day").alias("date"),
         "high",
         "low",
         day_status("high", "low", hot, cold).alias("status"),
@@ -91,7 +92,9 @@ def hottest_period(obs: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = (
         valid(obs)
-        .groupBy("city", F.make_date("year", "month", "day").alias("start_date"))
+        .withColumn("start_date", safe_date("year", "month", "day"))
+        .filter(F.col("start_date").isNotNull())
+        .groupBy("city", "start_date")
         .agg(F.sum(F.col("temperature_f").cast(EXACT)).alias("s"), F.count(F.lit(1)).alias("n"))
         .withColumn("__day", F.unix_date("start_date"))
     )
