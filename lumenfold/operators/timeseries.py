@@ -1,56 +1,109 @@
 """Time-range window operators that do not collapse onto one task per key.
 
 A window partitioned by a low-cardinality key (a city) would put all of that
-key's rows into one task. ``trailing_window`` partitions by the key *and* a
-time bucket instead: every row is owned by the bucket its time falls in, and
-rows within ``span`` of the next bucket's start are also copied into that
-bucket as context. Each bucket then holds everything its own rows' trailing
-frames can reach, so the per-bucket ``rangeBetween(-span, 0)`` frame is exact,
-and only owned rows are returned. The copy costs at most ``span / bucket`` of
-the input.
+key's rows into one task. ``range_window`` partitions by the key *and* a time
+bucket instead: every row is owned by the bucket its time falls in, and rows
+close enough to a neighbouring bucket to fall in the frame of one of its rows
+are also copied there as context. Each bucket then holds everything its own
+rows' frames can reach, so the per-bucket range frame is exact, and only
+owned rows are returned. The copies cost at most ``frame / bucket`` of the
+input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def trailing_window(
+def range_window(
     df: DataFrame,
     by: Sequence[str],
     seconds: str,
-    span: int,
-    aggs: dict[str, Callable[[], Column]] | dict[str, Column],
+    before: int,
+    after: int,
+    aggs: dict[str, Column],
     bucket: int | None = None,
 ) -> DataFrame:
-    """Attach aggregates over each row's trailing frame ``[t - span, t]``.
+    """Attach aggregates over each row's frame ``[t - before, t + after]``.
 
     ``seconds`` is an integer time column; the frame includes both ends and
     every row at the same time. ``aggs`` maps output names to aggregate
-    columns (e.g. ``{"mean_24h": F.avg("temp_f")}``). ``bucket`` (seconds,
-    at least ``span``) sets the parallelism within a key; by default seven
-    spans.
+    columns (e.g. ``{"mean_24h": F.avg("temp_f")}``). Rows are partitioned by
+    ``by`` and a time bucket of ``bucket`` seconds (at least the longer side
+    of the frame; by default seven times it); rows within ``before`` of the
+    next bucket or within ``after`` of the previous one are copied there as
+    context.
     """
-    bucket = bucket or 7 * span
-    if bucket < span:
-        raise ValueError("bucket must be at least span")
+    reach = max(before, after)
+    bucket = bucket or 7 * max(reach, 1)
+    if bucket < reach:
+        raise ValueError("bucket must be at least the frame length on either side")
     t = F.col(seconds)
     owned = df.withColumn("__bucket", F.floor(t / bucket)).withColumn("__owned", F.lit(True))
-    context = (
-        owned.filter(t + span >= (F.col("__bucket") + 1) * bucket)
-        .withColumn("__bucket", F.col("__bucket") + 1)
-        .withColumn("__owned", F.lit(False))
-    )
-    frame = Window.partitionBy(*by, "__bucket").orderBy(seconds).rangeBetween(-span, 0)
-    out = owned.unionByName(context)
+    parts = [owned]
+    if before > 0:
+        parts.append(
+            owned.filter(t + before >= (F.col("__bucket") + 1) * bucket)
+            .withColumn("__bucket", F.col("__bucket") + 1)
+            .withColumn("__owned", F.lit(False))
+        )
+    if after > 0:
+        parts.append(
+            owned.filter(t - after < F.col("__bucket") * bucket)
+            .withColumn("__bucket", F.col("__bucket") - 1)
+            .withColumn("__owned", F.lit(False))
+        )
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    frame = Window.partitionBy(*by, "__bucket").orderBy(seconds).rangeBetween(-before, after)
     for name, agg in aggs.items():
         out = out.withColumn(name, agg.over(frame))
     return out.filter(F.col("__owned")).drop("__bucket", "__owned")
 
 
+def trailing_window(
+    df: DataFrame,
+    by: Sequence[str],
+    seconds: str,
+    span: int,
+    aggs: dict[str, Column],
+    bucket: int | None = None,
+) -> DataFrame:
+    """Aggregates over each row's trailing frame ``[t - span, t]``."""
+    return range_window(df, by, seconds, span, 0, aggs, bucket)
+
+
+def leading_window(
+    df: DataFrame,
+    by: Sequence[str],
+    seconds: str,
+    span: int,
+    aggs: dict[str, Column],
+    bucket: int | None = None,
+) -> DataFrame:
+    """Aggregates over each row's leading frame ``[t, t + span]``."""
+    return range_window(df, by, seconds, 0, span, aggs, bucket)
+
+
+def rolling_mean(df: DataFrame, value: str, seconds: str, span: int, by: Sequence[str],
+                 direction: str = "trailing", out: str = "rolling_mean") -> DataFrame:
+    """Mean of ``value`` over ``[t - span, t]`` (trailing) or ``[t, t + span]`` (leading)."""
+    if direction not in ("trailing", "leading"):
+        raise ValueError("direction must be 'trailing' or 'leading'")
+    window = trailing_window if direction == "trailing" else leading_window
+    return window(df, by, seconds, span, {out: F.avg(value)})
+
+
+def rolling_range(df: DataFrame, value: str, seconds: str, span: int, by: Sequence[str]) -> DataFrame:
+    """Trailing min, max and their difference of ``value`` over ``[t - span, t]``."""
+    out = trailing_window(df, by, seconds, span, {"rolling_min": F.min(value), "rolling_max": F.max(value)})
+    return out.withColumn("rolling_range", F.col("rolling_max") - F.col("rolling_min"))
+
+
 def forward_window_sum(
     df: DataFrame, by: Sequence[str], day: str, days: int, sums: Sequence[str]
 ) -> DataFrame:

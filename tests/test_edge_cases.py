@@ -132,3 +132,21 @@ def test_units_and_calm_in_station_files(spark):
     assert got[2] == (50.0, 0.0)
     assert got[4] == (None, 0.0)
     assert got[5][0] == 32.0 and abs(got[5][1] - 6.21371) < 1e-9
+
+
+def test_leading_and_trailing_frames_match_brute_force(spark):
+    from lumenfold.operators.timeseries import range_window
+
+    # made-up irregular times across several buckets
+    times = [0, 5, 5, 9, 10, 19, 20, 21, 33, 40, 41, 59, 60]
+    rows = [("k", t, float(i)) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "key string, sec bigint, v double")
+    for before, after, bucket in [(10, 0, 10), (0, 10, 10), (3, 7, 7), (0, 4, 25)]:
+        got = sorted(
+            (r.sec, r.v, r.s)
+            for r in range_window(df, ["key"], "sec", before, after, {"s": F.sum("v")}, bucket).collect()
+        )
+        want = sorted(
+            (t, v, sum(v2 for _, t2, v2 in rows if t - before <= t2 <= t + after)) for _, t, v in rows
+        )
+        assert got == want
