@@ -52,3 +52,22 @@ SELECT ids.id AS person,
   coalesce((SELECT list(b ORDER BY b) FROM s WHERE s.a = ids.id AND mutual >= 4), []::BIGINT[]) AS probably
 FROM ids
 """
+
+
+def friend_degree_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed, listed-by, mutual and one-sided link counts per person."""
+    return gr.friend_degree_report(_lines(spark, base_dir))
+
+
+FRIEND_DEGREE_REPORT_SQL = "WITH " + _EDGES + r""",
+ids AS (SELECT person AS id FROM p WHERE person IS NOT NULL UNION SELECT friend FROM l WHERE friend IS NOT NULL),
+f AS (SELECT DISTINCT person AS src, friend AS dst FROM l WHERE friend IS NOT NULL AND friend <> person)
+SELECT ids.id AS person,
+  (SELECT COUNT(*) FROM f WHERE f.src = ids.id) AS lists,
+  (SELECT COUNT(*) FROM f WHERE f.dst = ids.id) AS listed_by,
+  (SELECT COUNT(*) FROM e WHERE e.src = ids.id) AS links,
+  (SELECT COUNT(*) FROM e WHERE e.src = ids.id AND
+     ((NOT EXISTS (SELECT 1 FROM f WHERE f.src = e.src AND f.dst = e.dst)) OR
+      (NOT EXISTS (SELECT 1 FROM f WHERE f.src = e.dst AND f.dst = e.src)))) AS one_sided
+FROM ids
+"""

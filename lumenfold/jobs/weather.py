@@ -153,6 +153,19 @@ FROM r
 """
 
 
+def leading_day_mean_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every reading, the mean temperature of its city over the next 24 hours."""
+    return wx.leading_day_mean_temperature(_obs(spark, base_dir))
+
+
+LEADING_DAY_MEAN_TEMPERATURE_SQL = "WITH " + _VALID + """
+SELECT city, ts, temperature_f AS temp_f,
+  AVG(temperature_f) OVER (PARTITION BY city ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 1 DAY FOLLOWING)
+    AS mean_next_24h
+FROM r
+"""
+
+
 def trailing_day_temperature_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return wx.trailing_day_temperature_range(_obs(spark, base_dir))
 

@@ -68,3 +68,41 @@ def suggest_connections(edges: DataFrame, persons: DataFrame, might=(2, 3), prob
         .join(lists, "person", "left")
         .select("person", F.coalesce("might", empty).alias("might"), F.coalesce("probably", empty).alias("probably"))
     )
+
+
+def friend_degree_report(lines: DataFrame) -> DataFrame:
+    """Per person: how many people they list, how many list them, their number
+    of mutual links (after symmetrising) and how many of those are one-sided
+    (listed in one direction only). Hub people whose own lines list only some
+    of the people who list them show a large ``one_sided``; their degree is
+    the size of the pair fan-out in the connection jobs."""
+    listed = (
+        parse_adjacency(lines)
+        .filter(F.col("friend").isNotNull() & (F.col("friend") != F.col("person")))
+        .select(F.col("person").alias("src"), F.col("friend").alias("dst"))
+        .distinct()
+    )
+    forward = listed.withColumn("fwd", F.lit(1))
+    backward = listed.select(F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("bwd", F.lit(1))
+    links = forward.join(backward, ["src", "dst"], "full_outer")
+    per_person = links.groupBy(F.col("src").alias("person")).agg(
+        F.count("fwd").alias("lists"),
+        F.count("bwd").alias("listed_by"),
+        F.count(F.lit(1)).alias("links"),
+        F.sum(F.when(F.col("fwd").isNull() | F.col("bwd").isNull(), 1).otherwise(0)).cast("bigint").alias(
+            "one_sided"
+        ),
+    )
+    empty = F.lit(0).cast("bigint")
+    return (
+        people(lines)
+        .select(F.col("id").alias("person"))
+        .join(per_person, "person", "left")
+        .select(
+            "person",
+            F.coalesce("lists", empty).alias("lists"),
+            F.coalesce("listed_by", empty).alias("listed_by"),
+            F.coalesce("links", empty).alias("links"),
+            F.coalesce("one_sided", empty).alias("one_sided"),
+        )
+    )

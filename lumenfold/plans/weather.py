@@ -24,7 +24,7 @@ from lumenfold.functions.scalar import (
 )
 from lumenfold.operators.ranking import keep_extreme, top_k_with_ties
 from lumenfold.operators.relational import drop_sentinels
-from lumenfold.operators.timeseries import forward_window_sum, trailing_window
+from lumenfold.operators.timeseries import forward_window_sum, leading_window, trailing_window
 
 SENTINEL = -9999.0
 DAY_SECONDS = 86400
@@ -138,6 +138,12 @@ def trailing_day_mean_temperature(obs: DataFrame, span: int = DAY_SECONDS) -> Da
     return out.select("city", "ts", "temp_f", "mean_24h")
 
 
+def leading_day_mean_temperature(obs: DataFrame, span: int = DAY_SECONDS) -> DataFrame:
+    """For every reading, its city's mean temperature over ``[ts, ts + span]``."""
+    out = leading_window(_timed(obs), ["city"], "__sec", span, {"mean_next_24h": F.avg("temp_f")})
+    return out.select("city", "ts", "temp_f", "mean_next_24h")
+
+
 def trailing_day_temperature_range(obs: DataFrame, span: int = DAY_SECONDS) -> DataFrame:
     """For every reading, its city's min, max and range over ``[ts - span, ts]``."""
     out = trailing_window(
