@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pairs_within(df: DataFrame, group: str, item: str, hot_size: int = 10_000,
+def pairs_within(df: DataFrame, group: str, item: str, hot_size: int = 1_000,
                  left: str = "a", right: str = "b") -> DataFrame:
     """Rows ``(group, left, right)`` for every ordered pair of different items of a group."""
     sizes = (

@@ -45,14 +45,14 @@ def people(lines: DataFrame) -> DataFrame:
     )
 
 
-def mutual_connections(edges: DataFrame, hot_size: int = 10_000) -> DataFrame:
+def mutual_connections(edges: DataFrame, hot_size: int = 1_000) -> DataFrame:
     """For each ordered pair with a common neighbour, the number of common neighbours."""
     pairs = pairs_within(edges, "src", "dst", hot_size=hot_size, left="a", right="b")
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
 
 
 def suggest_connections(edges: DataFrame, persons: DataFrame, might=(2, 3), probably: int = 4,
-                        hot_size: int = 10_000) -> DataFrame:
+                        hot_size: int = 1_000) -> DataFrame:
     """Per person, sorted non-friends sharing 2-3 (might) or 4+ (probably) friends."""
     mutual = mutual_connections(edges, hot_size)
     strangers = mutual.join(
