@@ -38,6 +38,11 @@ def keep_extreme(
 
     Every tied row is kept, repeated rows included. Groups are compared
     null-safely, so a NULL key forms a group of its own.
+
+    The metric is read twice (for the rows and for the maximum), so it must
+    come out the same both times: an integer or decimal, or a column of a
+    stored table. A floating-point sum recomputed in another order could
+    differ in its last bit and lose a winner.
     """
     if kind not in ("max", "min"):
         raise ValueError("kind must be 'max' or 'min'")
