@@ -46,6 +46,36 @@ ENTRY_SCHEMA = "book_id bigint, idx bigint, u_in int, first_page int, first_posi
 PAGED_SCHEMA = "book_id bigint, position bigint, word string, page int"
 
 
+def _next_starts(lengths: np.ndarray, page_len: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cumulative lengths, and for a page starting at each token the index of
+    the next page start (``n`` when it lies beyond the block)."""
+    n = len(lengths)
+    cum = np.cumsum(lengths, dtype=np.int64)
+    before = cum - lengths
+    # first j > i with cum[j] - before[i] > page_len
+    nxt = np.maximum(np.searchsorted(cum, before + page_len, side="right"), np.arange(1, n + 1))
+    return cum, np.minimum(nxt, n)
+
+
+def _chain_ends(nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token as a page start: the last page start of its chain inside
+    the block and the number of page starts after it, by pointer doubling
+    (log n vectorised steps instead of a loop over tokens)."""
+    n = len(nxt)
+    jump = np.append(nxt, n)  # index n is a sentinel that maps to itself
+    pos = np.arange(n + 1)
+    steps = np.zeros(n + 1, dtype=np.int64)
+    tables = [jump]
+    while (1 << len(tables)) <= n:
+        tables.append(tables[-1][tables[-1]])
+    for k in range(len(tables) - 1, -1, -1):
+        cand = tables[k][pos]
+        ok = cand < n
+        pos = np.where(ok, cand, pos)
+        steps += np.where(ok, 1 << k, 0)
+    return pos[:n], steps[:n]
+
+
 def _block_transfer(lengths: np.ndarray, page_len: int) -> tuple[np.ndarray, np.ndarray]:
     """Transfer table of one block: for each incoming ``used`` u in 0..page_len,
     the outgoing ``used`` and the number of pages opened in the block."""
@@ -53,23 +83,13 @@ def _block_transfer(lengths: np.ndarray, page_len: int) -> tuple[np.ndarray, np.
     u = np.arange(page_len + 1, dtype=np.int64)
     if n == 0:
         return u.astype(np.int32), np.zeros(page_len + 1, dtype=np.int32)
-    cum = np.cumsum(lengths, dtype=np.int64)
+    cum, nxt = _next_starts(lengths, page_len)
     before = cum - lengths
-    # next page start after a page starting at token i: first j > i with cum[j] - before[i] > page_len
-    nxt = np.maximum(np.searchsorted(cum, before + page_len, side="right"), np.arange(1, n + 1))
-    out_used = np.empty(n, dtype=np.int64)
-    later = np.empty(n, dtype=np.int64)
     total = cum[-1]
-    for i in range(n - 1, -1, -1):
-        j = nxt[i]
-        if j >= n:
-            # a used count of page_len or more forces a new page for any next token,
-            # so larger counts (a token longer than a page) are stored as page_len
-            out_used[i] = min(total - before[i], page_len)
-            later[i] = 0
-        else:
-            out_used[i] = out_used[j]
-            later[i] = later[j] + 1
+    last, later = _chain_ends(nxt)
+    # a used count of page_len or more forces a new page for any next token,
+    # so larger counts (a token longer than a page) are stored as page_len
+    out_used = np.minimum(total - before[last], page_len)
     first = np.searchsorted(cum, page_len - u, side="right")
     inside = first < n
     f = np.minimum(first, n - 1)
@@ -148,21 +168,22 @@ def _assign(page_len: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["line_no", "k"], kind="stable")
         lengths = pdf["len"].to_numpy(dtype=np.int64)
+        n = len(lengths)
         used = int(pdf["u_in"].iloc[0])
-        page = int(pdf["first_page"].iloc[0])
-        pages = np.empty(len(lengths), dtype=np.int32)
-        for i, n in enumerate(lengths):
-            if used + n > page_len:
-                page += 1
-                used = int(n)
-            else:
-                used += int(n)
-            pages[i] = page
+        cum, nxt = _next_starts(lengths, page_len)
+        # page starts inside the block: the first break, then the chain of next starts
+        starts = []
+        j = int(np.searchsorted(cum, page_len - used, side="right"))
+        while j < n:
+            starts.append(j)
+            j = int(nxt[j])
+        opened_before = np.searchsorted(np.asarray(starts, dtype=np.int64), np.arange(n), side="right")
+        pages = (int(pdf["first_page"].iloc[0]) + opened_before).astype(np.int32)
         start = int(pdf["first_position"].iloc[0])
         return pd.DataFrame(
             {
                 "book_id": pdf["book_id"].to_numpy(),
-                "position": np.arange(start, start + len(lengths), dtype=np.int64),
+                "position": np.arange(start, start + n, dtype=np.int64),
                 "word": pdf["word"].to_numpy(),
                 "page": pages,
             }

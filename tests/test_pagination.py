@@ -54,3 +54,24 @@ def test_odd_lines(spark, odd_dir):
     lines = spark.read.parquet(path)
     got = {tuple(r) for r in paginate(ix.reading_tokens(lines), 50, 11).collect()}
     assert got == _expected(pq.read_table(path).to_pylist(), 50)
+
+
+def test_block_transfer_matches_direct_simulation():
+    import numpy as np
+
+    from lumenfold.operators.pagination import _block_transfer
+
+    rng = np.random.default_rng(7)
+    for page_len in (1, 5, 13, 40):
+        for n in (0, 1, 2, 7, 50, 300):
+            lengths = rng.integers(1, 2 * page_len + 2, size=n)
+            u_out, opened = _block_transfer(lengths, page_len)
+            for u in range(page_len + 1):
+                used, pages = u, 0
+                for ln in lengths:
+                    if used + ln > page_len:
+                        used, pages = int(ln), pages + 1
+                    else:
+                        used += int(ln)
+                assert opened[u] == pages
+                assert u_out[u] == min(used, page_len)
