@@ -192,11 +192,15 @@ def _assign(page_len: int):
     return run
 
 
-def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, fan_out: int = 256) -> DataFrame:
+def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, fan_out: int = 256,
+             max_blocks: int | None = None) -> DataFrame:
     """Pages of tokens ``(book_id, line_no, k, word)`` in reading order ``(line_no, k)``.
 
     Returns ``book_id, position, word, page`` where ``position`` is the 1-based
     token number within the book. Token length is its number of code points.
+    ``max_blocks`` is an upper bound on the blocks of one book (for instance
+    counted from the line numbers alone); without it the block summaries are
+    materialised and counted.
     """
     if page_len <= 0:
         raise ValueError("page_len must be positive")
@@ -210,14 +214,19 @@ def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, f
         "word",
         F.char_length("word").alias("len"),
     )
-    level = cut_lineage(
+    level = (
         blocked.select("book_id", "block", "line_no", "k", "len")
         .groupBy("book_id", "block")
-        .applyInPandas(_summaries(page_len), LEVEL_SCHEMA),
-        "page-blocks",
+        .applyInPandas(_summaries(page_len), LEVEL_SCHEMA)
     )
+    if max_blocks is None:
+        level = cut_lineage(level, "page-blocks")
+        max_blocks = level.groupBy("book_id").count().agg(F.max("count")).first()[0] or 0
+    elif max_blocks > fan_out:
+        # every level is read twice (up-sweep and down-sweep): write it once
+        level = cut_lineage(level, "page-blocks")
     # up-sweep: compose groups of fan_out tables until a book has at most fan_out
-    widest = level.groupBy("book_id").count().agg(F.max("count")).first()[0] or 0
+    widest = max_blocks
     levels = [level]
     while widest > fan_out:
         level = cut_lineage(

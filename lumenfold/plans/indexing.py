@@ -16,9 +16,18 @@ def reading_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
-def paginate_words(lines: DataFrame, page_len: int = 1000) -> DataFrame:
+def max_blocks_per_book(lines: DataFrame, block_lines: int = 2048) -> int:
+    """Most line blocks of any book, from the line numbers alone (two integer
+    columns of the scan); an upper bound on the token blocks of a book."""
+    blocks = lines.select("book_id", F.floor(F.col("line_no") / block_lines).alias("b")).distinct()
+    return blocks.groupBy("book_id").count().agg(F.max("count")).first()[0] or 0
+
+
+def paginate_words(lines: DataFrame, page_len: int = 1000, block_lines: int = 2048) -> DataFrame:
     """Every token of every book with its position and page."""
-    return paginate(reading_tokens(lines), page_len)
+    return paginate(
+        reading_tokens(lines), page_len, block_lines, max_blocks=max_blocks_per_book(lines, block_lines)
+    )
 
 
 def page_index(paged: DataFrame) -> DataFrame:

@@ -47,6 +47,12 @@ def test_matches_sequential_fold(spark, sf0001, page_len, block_lines, fan_out):
     lines = spark.read.parquet(path)
     got = {tuple(r) for r in paginate(ix.reading_tokens(lines), page_len, block_lines, fan_out).collect()}
     assert got == _expected(pq.read_table(path).to_pylist(), page_len)
+    bound = ix.max_blocks_per_book(lines, block_lines)
+    got = {
+        tuple(r)
+        for r in paginate(ix.reading_tokens(lines), page_len, block_lines, fan_out, max_blocks=bound).collect()
+    }
+    assert got == _expected(pq.read_table(path).to_pylist(), page_len)
 
 
 def test_odd_lines(spark, odd_dir):
