@@ -4,13 +4,22 @@ A result table is kept as a changelog: micro-batch ``N`` writes, under
 ``<path>/batch=N``, the current rows of every key it touched. The current
 table is, for each key, the rows of the highest batch holding that key.
 
+Every ``snapshot_every`` batches the whole current table is also written
+under ``<path>_snapshots/batch=N`` and a marker ``<path>_snapshots/_latest``
+records ``N``. Readers then read the latest snapshot plus the changelog
+batches after it, so a long-running stream does not re-read its whole
+history; older folders are simply no longer read.
+
 Why this shape:
 
-* Replaying a batch after a failure rewrites exactly ``batch=N`` from the
-  same input and the batches before it, so results are exactly-once even
-  though ``foreachBatch`` is at-least-once.
+* Replaying a batch after a failure rewrites exactly ``batch=N`` (and its
+  snapshot) from the same input and the batches before it, so results are
+  exactly-once even though ``foreachBatch`` is at-least-once. A snapshot is
+  only used for batches after it, so replaying the snapshot's own batch falls
+  back to the full history.
 * Each batch writes only the keys it touched; nothing is rewritten in place,
-  so no job reads and overwrites the same files.
+  so no job reads and overwrites the same files. A lost marker only makes
+  readers read more history, never a wrong table.
 * Reading the current table is a map-side combined ``max(batch)`` per key
   and a join back, not a window over a key's whole history.
 """
@@ -29,14 +38,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def history(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All changelog rows (with their ``batch``), optionally only batches < ``before``."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the latest snapshot of the table at ``path``, if any."""
     try:
-        rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+        row = spark.read.parquet(f"{path}_snapshots/_latest").first()
     except AnalysisException:
+        return None
+    return None if row is None else int(row[0])
+
+
+def history(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows to rebuild the table from (with their ``batch``), optionally only
+    from batches < ``before``: the latest usable snapshot and the changelog
+    batches after it, or the whole changelog."""
+    rows = _read(spark, path, schema)
+    if rows is None:
         return spark.createDataFrame([], f"{schema}, batch bigint")
     if before is not None:
         rows = rows.filter(F.col("batch") < before)
+    snap = latest_snapshot(spark, path)
+    if snap is not None and (before is None or snap < before):
+        base = _read(spark, f"{path}_snapshots", schema)
+        if base is not None:
+            base = base.filter(F.col("batch") == snap)
+            rows = base.unionByName(rows.filter(F.col("batch") > snap))
     return rows
 
 
@@ -44,3 +76,16 @@ def current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows of the latest batch that wrote it (``batch`` dropped)."""
     latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return rows.join(latest, [*keys, "batch"], "inner").drop("batch")
+
+
+def maybe_snapshot(spark: SparkSession, path: str, schema: str, keys: Sequence[str], batch_id: int,
+                   snapshot_every: int) -> None:
+    """Every ``snapshot_every`` batches, write the current table as a snapshot
+    of batch ``batch_id`` and move the marker to it."""
+    if snapshot_every <= 0 or batch_id == 0 or batch_id % snapshot_every != 0:
+        return
+    table = current(history(spark, path, schema, before=batch_id + 1), keys)
+    table.write.mode("overwrite").parquet(f"{path}_snapshots/batch={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
+        f"{path}_snapshots/_latest"
+    )

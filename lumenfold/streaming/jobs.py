@@ -54,8 +54,11 @@ def _run(query) -> None:
 WORD_COUNT_SCHEMA = "word string, occurrences bigint"
 
 
+SNAPSHOT_EVERY = 50
+
+
 def word_count_stream(spark: SparkSession, source_dir: str, location: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Running case-sensitive counts of ASCII alphanumeric words in ``book_lines``.
 
     The counts are Structured Streaming state (an update-mode aggregation);
@@ -70,6 +73,7 @@ def word_count_stream(spark: SparkSession, source_dir: str, location: str | None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, table, batch_id)
+        changelog.maybe_snapshot(spark, table, WORD_COUNT_SCHEMA, ["word"], batch_id, snapshot_every)
 
     _run(
         counts.writeStream.outputMode("update")
@@ -87,7 +91,7 @@ LATEST_SCHEMA = "ticker string, date int, time int, close double"
 
 
 def latest_price_stream(spark: SparkSession, source_dir: str, location: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Each ticker's latest close, kept across batches; late rows never win over later bars.
 
     Each batch's latest bars per ticker are merged with the tickers' current
@@ -103,6 +107,7 @@ def latest_price_stream(spark: SparkSession, source_dir: str, location: str | No
             changelog.history(spark, table, LATEST_SCHEMA, before=batch_id), ["ticker"]
         ).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
         changelog.write_batch(markets.latest_price(fresh.unionByName(earlier)), table, batch_id)
+        changelog.maybe_snapshot(spark, table, LATEST_SCHEMA, ["ticker"], batch_id, snapshot_every)
 
     _run(
         bars.writeStream.option("checkpointLocation", f"{home}/checkpoint")
@@ -119,7 +124,7 @@ TOTALS_SCHEMA = "month int, country string, customer_id string, spend decimal(38
 
 
 def top_spenders_stream(spark: SparkSession, source_dir: str, location: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Top customers per (month, country), kept current as invoice lines arrive.
 
     Running totals per (month, country, customer) are Structured Streaming
@@ -143,6 +148,9 @@ def top_spenders_stream(spark: SparkSession, source_dir: str, location: str | No
             ["month", "country", "customer_id"],
         ).join(touched, ["month", "country"], "left_semi")
         changelog.write_batch(keep_extreme(now, "spend", by=["month", "country"]), winners_table, batch_id)
+        keys = ["month", "country", "customer_id"]
+        changelog.maybe_snapshot(spark, totals_table, TOTALS_SCHEMA, keys, batch_id, snapshot_every)
+        changelog.maybe_snapshot(spark, winners_table, TOTALS_SCHEMA, ["month", "country"], batch_id, snapshot_every)
 
     _run(
         totals.writeStream.outputMode("update")

@@ -42,20 +42,24 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("snapshot_every", [0, 2])
 @pytest.mark.parametrize("table,stream_job,batch_job", CASES, ids=[c[0] for c in CASES])
-def test_stream_restart_matches_batch(spark, odd_dir, table, stream_job, batch_job):
+def test_stream_restart_matches_batch(spark, odd_dir, table, stream_job, batch_job, snapshot_every):
+    """With snapshots every two batches, readers start from a snapshot."""
     src_dir = tempfile.mkdtemp(prefix=f"stream-src-{table}-")
     home = tempfile.mkdtemp(prefix=f"stream-home-{table}-")
     files = _split(os.path.join(odd_dir, f"{table}.parquet"), table, src_dir, 5)
     _arrive(files[:2])
-    first = stream_job(spark, src_dir, location=home, max_files=1)
+    first = stream_job(spark, src_dir, location=home, max_files=1, snapshot_every=snapshot_every)
     assert first.count() > 0
     _arrive(files[2:])
-    final = stream_job(spark, src_dir, location=home, max_files=1)
+    final = stream_job(spark, src_dir, location=home, max_files=1, snapshot_every=snapshot_every)
     expected = batch_job(spark, odd_dir)
     assert normalise([tuple(r) for r in final.select(expected.columns).collect()]) == normalise(
         [tuple(r) for r in expected.collect()]
     )
+    snapshots = [d for d in os.listdir(home) if d.endswith("_snapshots")]
+    assert bool(snapshots) == bool(snapshot_every)
     # a third run sees no new files and leaves the result unchanged
-    again = stream_job(spark, src_dir, location=home, max_files=1)
+    again = stream_job(spark, src_dir, location=home, max_files=1, snapshot_every=snapshot_every)
     assert again.count() == final.count()
