@@ -99,6 +99,29 @@ def equal_to_position(df: DataFrame, metric: str, n: int, descending: bool = Tru
     return df.join(F.broadcast(nth), df[metric] == nth["__target"], "inner").select(df.columns)
 
 
+def nth_ranked(df: DataFrame, metric: str, n: int, mode: str = "rank", descending: bool = True) -> DataFrame:
+    """Rows at rank ``n`` by ``metric``.
+
+    ``mode="rank"``: SQL rank with gaps, so ties for an earlier place can leave
+    rank ``n`` empty. ``mode="position"``: rows whose metric equals that of the
+    row in position ``n`` when ties take separate positions.
+    """
+    if mode == "rank":
+        order = F.desc(metric) if descending else F.asc(metric)
+        return rank_equals(df.filter(F.col(metric).isNotNull()), [order], n)
+    if mode == "position":
+        return equal_to_position(df.filter(F.col(metric).isNotNull()), metric, n, descending)
+    raise ValueError("mode must be 'rank' or 'position'")
+
+
+def best_by(df: DataFrame, by: Sequence[str], criteria: Sequence) -> DataFrame:
+    """Best rows of each ``by`` group under successive tie-breakers; remaining ties kept.
+
+    One ``rank`` over all criteria: use for groups of bounded size.
+    """
+    return top_k_with_ties(df, criteria, 1, by=by)
+
+
 def top_k(df: DataFrame, order: Sequence, k: int, position_col: str | None = "position") -> DataFrame:
     """At most ``k`` rows in ``order`` (a total order: include a tie-breaker).
 

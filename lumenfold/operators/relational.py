@@ -48,6 +48,11 @@ def merge_by_key(frames: Sequence[DataFrame], keys: Sequence[str], value: str, a
     return out.groupBy(*keys).agg(agg(value).alias(value))
 
 
+def sorted_set(column: str) -> Column:
+    """A group's distinct values as a sorted array (an aggregate)."""
+    return F.sort_array(F.collect_set(column))
+
+
 def ratio_of_sums(num: str, den: str) -> Column:
     """Pooled rate sum(num) / sum(den) as a double; NULL when the denominator sums to 0."""
     return F.try_divide(F.sum(num).cast("double"), F.sum(den).cast("double"))

@@ -52,9 +52,16 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{_warehouse(spark)}/exports/{name}"
 
 
-def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the managed table ``name`` (replacing it) and read it back."""
-    writer = df.write.mode("overwrite").format("parquet")
+def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                path: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as the table ``name`` and read it back.
+
+    Managed by default; with ``path`` an external table over that folder.
+    ``mode="overwrite"`` replaces the table, ``"append"`` adds rows.
+    """
+    writer = df.write.mode(mode).format("parquet")
+    if path:
+        writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

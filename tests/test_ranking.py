@@ -94,3 +94,16 @@ def test_approx_median_is_a_value_within_rank_error(spark):
     hi = sum(v <= r.m for v in vals)
     assert r.n_values == len(vals) and r.m in vals
     assert lo <= 0.51 * len(vals) and hi >= 0.49 * len(vals)
+
+
+def test_nth_ranked_modes_and_best_by(spark):
+    from lumenfold.operators.ranking import best_by, nth_ranked
+
+    # made-up counts: two groups tie for first place
+    df = spark.createDataFrame([(1, 5), (2, 5), (3, 4), (4, None)], "w int, n int")
+    assert nth_ranked(df, "n", 2, mode="rank").count() == 0
+    assert sorted(r.w for r in nth_ranked(df, "n", 2, mode="position").collect()) == [1, 2]
+    assert [r.w for r in nth_ranked(df, "n", 3, mode="rank").collect()] == [3]
+    g = spark.createDataFrame([("a", 1, 2), ("a", 1, 1), ("a", 0, 9), ("b", 3, 3)], "g string, x int, y int")
+    got = sorted(tuple(r) for r in best_by(g, ["g"], [F.desc("x"), F.asc("y")]).collect())
+    assert got == [("a", 1, 1), ("b", 3, 3)]
