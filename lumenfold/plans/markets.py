@@ -57,7 +57,7 @@ def average_daily_movement(bars: DataFrame, base: str = "last") -> DataFrame:
     return edge.groupBy("ticker").agg(F.avg(day_value).alias("movement"))
 
 
-def predictability(bars: DataFrame, rank_by: str = "time") -> DataFrame:
+def predictability(bars: DataFrame, rank_by: str = "time", min_price: float | None = None) -> DataFrame:
     """Bar-weighted mean of the population deviation of within-day ranks.
 
     Bars are ranked within their (ticker, date) by time ascending

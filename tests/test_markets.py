@@ -33,3 +33,16 @@ def test_sector_shares_sum_to_one(spark, sf001, scratch_dir):
     exported = spark.read.option("header", True).csv(f"{scratch_dir}/sector_csv")
     assert exported.columns == ["sector", "hour", "peaks", "share"]
     assert exported.count() == df.count()
+
+
+def test_min_price_drops_zero_bars(spark):
+    from lumenfold.plans import markets as mk
+
+    # made-up bars: day 1 has a zero-price bar at 931 that would shift ranks
+    bars = spark.createDataFrame(
+        [("T", 1, 930, 1.0, 1.0, 1.0, 1.0, 1), ("T", 1, 931, 0.0, 0.0, 0.0, 0.0, 1), ("T", 1, 932, 1.0, 1.0, 1.0, 1.0, 1),
+         ("T", 2, 930, 1.0, 1.0, 1.0, 1.0, 1), ("T", 2, 932, 1.0, 1.0, 1.0, 1.0, 1)],
+        "ticker string, date int, time int, open double, high double, low double, close double, volume bigint",
+    )
+    assert mk.predictability(bars).first().mean_stdev > 0
+    assert mk.predictability(bars, min_price=0).first().mean_stdev == 0
