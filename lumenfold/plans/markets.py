@@ -64,8 +64,11 @@ def predictability(bars: DataFrame, rank_by: str = "time", min_price: float | No
     (``rank_by="time"``, which measures missing bars) or by close descending
     (``rank_by="close"``, rows with a close only). The deviation of those
     ranks is taken per (ticker, time) and averaged per ticker, weighted by the
-    number of rows.
+    number of rows. With ``min_price`` only bars whose close is above it are
+    used (``min_price=0`` drops the all-zero bars).
     """
+    if min_price is not None:
+        bars = bars.filter(F.col("close") > min_price)
     if rank_by == "time":
         rows = bars
         order = F.asc("time")
