@@ -20,6 +20,9 @@ from lumenfold.plans import markets, retail
 from lumenfold.sources import checkpoint_root
 from lumenfold.streaming import changelog
 
+# micro-batches between snapshots of a result changelog
+SNAPSHOT_EVERY = 50
+
 
 def stream_home(spark: SparkSession, job: str, source: str, location: str | None = None) -> str:
     """Checkpoint and result folder of a job for one input location."""
@@ -54,9 +57,6 @@ def _run(query) -> None:
 WORD_COUNT_SCHEMA = "word string, occurrences bigint"
 
 
-SNAPSHOT_EVERY = 50
-
-
 def word_count_stream(spark: SparkSession, source_dir: str, location: str | None = None,
                       max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Running case-sensitive counts of ASCII alphanumeric words in ``book_lines``.
