@@ -84,12 +84,24 @@ def union_min_word_counts(lines: DataFrame, book_a: int, book_b: int, stop_words
     return keep_extreme(merged, "score")
 
 
-def book_documents(lines: DataFrame) -> DataFrame:
-    """One row per book: its lines joined by newlines in line order."""
-    ordered = lines.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
-        ).alias("text"),
+def book_documents(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
+    """One row per book: its lines joined by newlines in line order.
+
+    Lines are first joined per block of ``block_lines`` consecutive line
+    numbers, in parallel; the book row then joins its blocks in order, so
+    the final task for a book sorts and joins blocks, not lines. That task
+    still holds the book's whole text, which is the row it must produce.
+    """
+
+    def ordered_join(key: str, value: str):
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(key, value))), lambda x: x[value]), "\n")
+
+    blocks = lines.groupBy("book_id", F.floor(F.col("line_no") / block_lines).alias("block")).agg(
+        F.count(F.lit(1)).alias("n"),
+        ordered_join("line_no", "text").alias("text"),
+    )
+    books = blocks.groupBy("book_id").agg(
+        F.sum("n").alias("lines"),
+        ordered_join("block", "text").alias("text"),
     )
-    return ordered.select("book_id", "lines", F.length("text").cast("bigint").alias("n_chars"), "text")
+    return books.select("book_id", "lines", F.char_length("text").cast("bigint").alias("n_chars"), "text")

@@ -150,3 +150,12 @@ def test_leading_and_trailing_frames_match_brute_force(spark):
             (t, v, sum(v2 for _, t2, v2 in rows if t - before <= t2 <= t + after)) for _, t, v in rows
         )
         assert got == want
+
+
+def test_book_documents_join_blocks_in_order(spark, odd_dir):
+    from lumenfold.jobs.text import BOOK_DOCUMENTS_SQL
+    from lumenfold.plans import text
+    from tests.oracle import assert_same
+
+    lines = spark.read.parquet(f"{odd_dir}/book_lines.parquet")
+    assert_same(text.book_documents(lines, block_lines=3), BOOK_DOCUMENTS_SQL, odd_dir)
