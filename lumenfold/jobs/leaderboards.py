@@ -46,6 +46,22 @@ FROM batting GROUP BY player_id
 """
 
 
+def season_team_batting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per player, season and team; stored as ``season_team_batting``."""
+    return store_table(lb.season_team_batting(_t(spark, base_dir, "batting")), "season_team_batting")
+
+
+SEASON_TEAM_BATTING_SQL = """
+SELECT player_id, year, team_id, lg_id, COUNT(*) AS stint_rows,
+  CAST(SUM(games) AS BIGINT) AS games, CAST(SUM(ab) AS BIGINT) AS ab, CAST(SUM(runs) AS BIGINT) AS runs,
+  CAST(SUM(hits) AS BIGINT) AS hits, CAST(SUM(doubles) AS BIGINT) AS doubles,
+  CAST(SUM(triples) AS BIGINT) AS triples, CAST(SUM(homeruns) AS BIGINT) AS homeruns,
+  CAST(SUM(rbi) AS BIGINT) AS rbi, CAST(SUM(sb) AS BIGINT) AS sb, CAST(SUM(walks) AS BIGINT) AS walks,
+  CAST(SUM(strikeouts) AS BIGINT) AS strikeouts
+FROM batting GROUP BY player_id, year, team_id, lg_id
+"""
+
+
 def common_birthdays(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     return lb.common_birthdays(_t(spark, base_dir, "people", "birth_month", "birth_day"), k)
 

@@ -50,6 +50,16 @@ def career_batting_totals(batting: DataFrame) -> DataFrame:
     )
 
 
+def season_team_batting(batting: DataFrame) -> DataFrame:
+    """Per (player_id, year, team_id, lg_id): the number of raw rows and the
+    summed main counts - the raw file's repeated stint rows folded into one
+    row per player, season and team (NULL team or league is a group of its own)."""
+    return batting.groupBy("player_id", "year", "team_id", "lg_id").agg(
+        F.count(F.lit(1)).alias("stint_rows"),
+        *[F.sum(c).cast("bigint").alias(c) for c in CAREER_COUNTS],
+    )
+
+
 # ---------------------------------------------------------------- birthdays and weights
 
 def common_birthdays(people: DataFrame, k: int = 3) -> DataFrame:
