@@ -22,12 +22,16 @@ def _warehouse(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set, otherwise a
-    folder inside the SQL warehouse (which is shared storage on a cluster).
+    Uses the cluster's ``spark.checkpoint.dir`` (or the SparkContext's
+    checkpoint folder, where there is a SparkContext) when set, otherwise a
+    folder inside the SQL warehouse, which is shared storage on a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            configured = None
     if configured:
         return configured.rstrip("/")
     return f"{_warehouse(spark)}/_checkpoints"
