@@ -54,17 +54,20 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return None if row is None else int(row[0])
 
 
-def history(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+def history(spark: SparkSession, path: str, schema: str, before: int | None = None,
+            snapshot_below: int | None = None) -> DataFrame:
     """Rows to rebuild the table from (with their ``batch``), optionally only
     from batches < ``before``: the latest usable snapshot and the changelog
-    batches after it, or the whole changelog."""
+    batches after it, or the whole changelog. A snapshot is usable when its
+    batch is below ``snapshot_below`` (default ``before``)."""
     rows = _read(spark, path, schema)
     if rows is None:
         return spark.createDataFrame([], f"{schema}, batch bigint")
     if before is not None:
         rows = rows.filter(F.col("batch") < before)
     snap = latest_snapshot(spark, path)
-    if snap is not None and (before is None or snap < before):
+    limit = snapshot_below if snapshot_below is not None else before
+    if snap is not None and (limit is None or snap < limit):
         base = _read(spark, f"{path}_snapshots", schema)
         if base is not None:
             base = base.filter(F.col("batch") == snap)
@@ -84,7 +87,8 @@ def maybe_snapshot(spark: SparkSession, path: str, schema: str, keys: Sequence[s
     of batch ``batch_id`` and move the marker to it."""
     if snapshot_every <= 0 or batch_id == 0 or batch_id % snapshot_every != 0:
         return
-    table = current(history(spark, path, schema, before=batch_id + 1), keys)
+    # never rebuild a snapshot from itself (a replay of the batch that wrote it)
+    table = current(history(spark, path, schema, before=batch_id + 1, snapshot_below=batch_id), keys)
     table.write.mode("overwrite").parquet(f"{path}_snapshots/batch={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
         f"{path}_snapshots/_latest"

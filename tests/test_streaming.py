@@ -63,3 +63,19 @@ def test_stream_restart_matches_batch(spark, odd_dir, table, stream_job, batch_j
     # a third run sees no new files and leaves the result unchanged
     again = stream_job(spark, src_dir, location=home, max_files=1, snapshot_every=snapshot_every)
     assert again.count() == final.count()
+
+
+def test_snapshot_batch_replay_rebuilds_from_history(spark):
+    from lumenfold.streaming import changelog
+
+    path = tempfile.mkdtemp(prefix="changelog-") + "/t"
+    schema = "k string, v bigint"
+    # made-up batches: batch 2 takes a snapshot; replaying batch 2 must not read its own snapshot
+    for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (2, [("c", 5)])]:
+        changelog.write_batch(spark.createDataFrame(rows, schema), path, batch_id)
+        changelog.maybe_snapshot(spark, path, schema, ["k"], batch_id, 2)
+    changelog.write_batch(spark.createDataFrame([("c", 5)], schema), path, 2)
+    changelog.maybe_snapshot(spark, path, schema, ["k"], 2, 2)
+    got = sorted(tuple(r) for r in changelog.current(changelog.history(spark, path, schema), ["k"]).collect())
+    assert got == [("a", 2), ("b", 1), ("c", 5)]
+    assert changelog.latest_snapshot(spark, path) == 2
