@@ -159,3 +159,13 @@ def test_book_documents_join_blocks_in_order(spark, odd_dir):
 
     lines = spark.read.parquet(f"{odd_dir}/book_lines.parquet")
     assert_same(text.book_documents(lines, block_lines=3), BOOK_DOCUMENTS_SQL, odd_dir)
+
+
+def test_header_without_delimiter_fails_naming_the_source(spark):
+    # made-up station file whose header has no recognised delimiter
+    lines = spark.createDataFrame(
+        [("plain.txt", 1, "Year Month Day TimeCST TemperatureF WindSpeedMPH"), ("plain.txt", 2, "2006 3 1 1:00 AM 3 4")],
+        "source string, line_no int, line string",
+    )
+    with pytest.raises(PySparkException, match="plain.txt"):
+        harmonize.source_quality_report(lines).collect()
