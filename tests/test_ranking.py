@@ -107,3 +107,22 @@ def test_nth_ranked_modes_and_best_by(spark):
     g = spark.createDataFrame([("a", 1, 2), ("a", 1, 1), ("a", 0, 9), ("b", 3, 3)], "g string, x int, y int")
     got = sorted(tuple(r) for r in best_by(g, ["g"], [F.desc("x"), F.asc("y")]).collect())
     assert got == [("a", 1, 1), ("b", 3, 3)]
+
+
+def test_approx_median_season_at_bats_on_tables(spark, sf001, odd_dir):
+    import pyarrow.parquet as pq
+
+    from lumenfold.jobs import leaderboards
+
+    for base in (sf001, odd_dir):
+        rows = pq.read_table(f"{base}/batting.parquet", columns=["year", "ab"]).to_pylist()
+        by_year: dict[int, list[int]] = {}
+        for r in rows:
+            if r["ab"] is not None:
+                by_year.setdefault(r["year"], []).append(r["ab"])
+        got = {r.year: (r.n_values, r.approx_median_ab) for r in leaderboards.approx_median_season_at_bats(spark, base).collect()}
+        assert set(got) == set(by_year)
+        for year, vals in by_year.items():
+            n, m = got[year]
+            assert n == len(vals) and m in vals
+            assert sum(v < m for v in vals) <= 0.51 * n and sum(v <= m for v in vals) >= 0.49 * n
