@@ -132,25 +132,57 @@ def _timed(obs: DataFrame) -> DataFrame:
     return readings(obs).select("city", "ts", "temp_f").withColumn("__sec", ntz_seconds("ts"))
 
 
+def _per_moment(timed: DataFrame) -> DataFrame:
+    """One row per (city, time) with the partial aggregates of its readings.
+
+    Times have minute resolution, so a day holds at most 1,440 such rows per
+    city however dense the readings get; range windows over this table stay
+    bounded per bucket, and their results are joined back to the readings.
+    """
+    return timed.groupBy("city", "__sec").agg(
+        F.sum(F.col("temp_f").cast(EXACT)).alias("__sum"),
+        F.count(F.lit(1)).alias("__n"),
+        F.min("temp_f").alias("__min"),
+        F.max("temp_f").alias("__max"),
+    )
+
+
 def trailing_day_mean_temperature(obs: DataFrame, span: int = DAY_SECONDS) -> DataFrame:
     """For every reading, its city's mean temperature over ``[ts - span, ts]``."""
-    out = trailing_window(_timed(obs), ["city"], "__sec", span, {"mean_24h": F.avg("temp_f")})
-    return out.select("city", "ts", "temp_f", "mean_24h")
+    timed = _timed(obs)
+    framed = trailing_window(
+        _per_moment(timed), ["city"], "__sec", span, {"__fs": F.sum("__sum"), "__fn": F.sum("__n")}
+    ).select("city", "__sec", (F.col("__fs") / F.col("__fn")).cast("double").alias("mean_24h"))
+    return timed.join(framed, ["city", "__sec"], "inner").select("city", "ts", "temp_f", "mean_24h")
 
 
 def leading_day_mean_temperature(obs: DataFrame, span: int = DAY_SECONDS) -> DataFrame:
     """For every reading, its city's mean temperature over ``[ts, ts + span]``."""
-    out = leading_window(_timed(obs), ["city"], "__sec", span, {"mean_next_24h": F.avg("temp_f")})
-    return out.select("city", "ts", "temp_f", "mean_next_24h")
+    timed = _timed(obs)
+    framed = leading_window(
+        _per_moment(timed), ["city"], "__sec", span, {"__fs": F.sum("__sum"), "__fn": F.sum("__n")}
+    ).select("city", "__sec", (F.col("__fs") / F.col("__fn")).cast("double").alias("mean_next_24h"))
+    return timed.join(framed, ["city", "__sec"], "inner").select("city", "ts", "temp_f", "mean_next_24h")
+
+
+def _trailing_extremes(timed: DataFrame, span: int, bucket: int | None = None) -> DataFrame:
+    """Per (city, time): the lowest and highest temperature over ``[t - span, t]``."""
+    return trailing_window(
+        _per_moment(timed), ["city"], "__sec", span, {"low_temp": F.min("__min"), "high_temp": F.max("__max")}, bucket
+    ).select("city", "__sec", "low_temp", "high_temp")
 
 
 def trailing_day_temperature_range(obs: DataFrame, span: int = DAY_SECONDS) -> DataFrame:
     """For every reading, its city's min, max and range over ``[ts - span, ts]``."""
-    out = trailing_window(
-        _timed(obs), ["city"], "__sec", span, {"min_24h": F.min("temp_f"), "max_24h": F.max("temp_f")}
-    )
+    timed = _timed(obs)
+    out = timed.join(_trailing_extremes(timed, span), ["city", "__sec"], "inner")
     return out.select(
-        "city", "ts", "temp_f", "min_24h", "max_24h", (F.col("max_24h") - F.col("min_24h")).alias("range_24h")
+        "city",
+        "ts",
+        "temp_f",
+        F.col("low_temp").alias("min_24h"),
+        F.col("high_temp").alias("max_24h"),
+        (F.col("high_temp") - F.col("low_temp")).alias("range_24h"),
     )
 
 
@@ -158,23 +190,20 @@ def largest_swing(obs: DataFrame, span: int = DAY_SECONDS, bucket: int = 7 * DAY
     """Per city, the trailing window with the largest max - min, earliest end on ties,
     with the earliest times of a reading at the window's low and high.
 
-    The windowed extremes are computed once; the winner per city is a single
-    ``max`` over ``(swing, -end, ...)`` structs, which reads the window's
-    output in its existing (city, bucket, time) order. The readings of the
-    winning window are then found by a join on (city, time bucket) - the
-    window touches at most ``span / bucket + 1`` buckets - so no task holds a
-    whole city.
+    The windowed extremes are computed once, over one row per (city, time);
+    the winner per city is a single ``max`` over ``(swing, -end, ...)``
+    structs, which reads the window's output in its existing order. The
+    readings of the winning window are then found by a join on (city, time
+    bucket) - the window touches at most ``span / bucket + 1`` buckets - so no
+    task holds a whole city.
     """
     timed = _timed(obs)
-    ranged = trailing_window(
-        timed, ["city"], "__sec", span, {"low_temp": F.min("temp_f"), "high_temp": F.max("temp_f")}, bucket
-    )
+    ranged = _trailing_extremes(timed, span, bucket)
     best = ranged.groupBy("city").agg(
         F.max(
             F.struct(
                 (F.col("high_temp") - F.col("low_temp")).alias("swing"),
                 (-F.col("__sec")).alias("neg_end"),
-                F.col("ts").alias("window_end"),
                 F.col("low_temp").alias("low_temp"),
                 F.col("high_temp").alias("high_temp"),
             )
@@ -182,7 +211,6 @@ def largest_swing(obs: DataFrame, span: int = DAY_SECONDS, bucket: int = 7 * DAY
     )
     winner = best.select(
         "city",
-        F.col("w.window_end").alias("window_end"),
         (-F.col("w.neg_end")).alias("__end"),
         F.col("w.swing").alias("swing"),
         F.col("w.low_temp").alias("low_temp"),
@@ -196,7 +224,8 @@ def largest_swing(obs: DataFrame, span: int = DAY_SECONDS, bucket: int = 7 * DAY
         .join(winner, ["city", "__bucket"], "inner")
         .filter((F.col("__sec") >= F.col("__end") - span) & (F.col("__sec") <= F.col("__end")))
     )
-    return inside.groupBy("city", "window_end", "swing", "low_temp", "high_temp").agg(
+    return inside.groupBy("city", "__end", "swing", "low_temp", "high_temp").agg(
+        F.max(F.when(F.col("__sec") == F.col("__end"), F.col("ts"))).alias("window_end"),
         F.min(F.when(F.col("temp_f") == F.col("low_temp"), F.col("ts"))).alias("low_ts"),
         F.min(F.when(F.col("temp_f") == F.col("high_temp"), F.col("ts"))).alias("high_ts"),
     ).select("city", "window_end", "swing", "low_temp", "low_ts", "high_temp", "high_ts")
