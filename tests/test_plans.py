@@ -48,3 +48,20 @@ def test_scans_are_pruned_and_filtered(spark, sf0001):
     scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
     assert scan and all("EqualTo(year,2001)" in ln for ln in scan)
     assert all("ReadSchema: struct<year:int,team_id:string,errors:double>" in ln for ln in scan)
+
+
+def test_global_rank_is_limited_per_partition(spark, sf0001):
+    from lumenfold.jobs import leaderboards
+
+    df = leaderboards.common_birthdays(spark, sf0001)
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_time_windows_are_bucketed_over_minutes(spark, sf0001):
+    from lumenfold.jobs import weather
+
+    plan = weather.trailing_day_mean_temperature(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    window_lines = [ln for ln in plan.splitlines() if "Window [" in ln]
+    assert window_lines and all("__bucket" in ln for ln in window_lines)
+    # the window reads per-minute partial aggregates, not raw readings
+    assert "__sum" in plan and "__n" in plan
