@@ -55,9 +55,10 @@ def suggest_connections(edges: DataFrame, persons: DataFrame, might=(2, 3), prob
                         hot_size: int = 1_000) -> DataFrame:
     """Per person, sorted non-friends sharing 2-3 (might) or 4+ (probably) friends."""
     mutual = mutual_connections(edges, hot_size)
-    strangers = mutual.join(
+    # drop pairs with too few shared friends before the anti-join shuffles them
+    strangers = mutual.filter(F.col("mutual") >= might[0]).join(
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b")), ["a", "b"], "left_anti"
-    ).filter(F.col("mutual") >= might[0])
+    )
     lists = strangers.groupBy(F.col("a").alias("person")).agg(
         F.sort_array(F.collect_list(F.when(F.col("mutual").between(*might), F.col("b")))).alias("might"),
         F.sort_array(F.collect_list(F.when(F.col("mutual") >= probably, F.col("b")))).alias("probably"),
