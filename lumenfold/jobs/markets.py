@@ -28,6 +28,22 @@ SELECT ticker, date, time, open, high, low, close FROM r WHERE rk = 1
 """
 
 
+def ticker_daily_ohlc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open, high, low, close, volume and bar count per ticker and day."""
+    return mk.daily_ohlc(_bars(spark, base_dir))
+
+
+TICKER_DAILY_OHLC_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bars),
+t AS (SELECT ticker, date, MAX(high) AS high, MIN(low) AS low, SUM(volume) AS volume, COUNT(*) AS bars,
+             MIN(time) AS t0, MAX(time) AS t1 FROM b GROUP BY ticker, date),
+o AS (SELECT DISTINCT b.ticker, b.date, b.open FROM b JOIN t ON b.ticker = t.ticker AND b.date = t.date AND b.time = t.t0),
+c AS (SELECT DISTINCT b.ticker, b.date, b.close FROM b JOIN t ON b.ticker = t.ticker AND b.date = t.date AND b.time = t.t1)
+SELECT t.ticker, t.date, o.open, t.high, t.low, c.close, CAST(t.volume AS BIGINT) AS volume, t.bars
+FROM t JOIN o ON o.ticker = t.ticker AND o.date = t.date JOIN c ON c.ticker = t.ticker AND c.date = t.date
+"""
+
+
 def average_daily_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.average_daily_movement(_bars(spark, base_dir), "last")
 

@@ -44,6 +44,35 @@ def daily_summary(bars: DataFrame) -> DataFrame:
     return day_edge_bars(bars, "last").select("ticker", "date", "time", "open", "high", "low", "close")
 
 
+def daily_ohlc(bars: DataFrame) -> DataFrame:
+    """True daily roll-up per (ticker, date) over the distinct bars: the open of
+    the first bar, the highest high, the lowest low, the close of the last bar,
+    the summed volume and the number of bars.
+
+    When distinct bars share the day's first (last) minute, each distinct open
+    (close) among them gives its own row, as ties do everywhere else here.
+    """
+    distinct = _distinct_bars(bars)
+    day = Window.partitionBy(*DAY)
+    edges = (
+        distinct.withColumn("__first", F.min("time").over(day))
+        .withColumn("__last", F.max("time").over(day))
+    )
+    totals = distinct.groupBy(*DAY).agg(
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    opens = edges.filter(F.col("time") == F.col("__first")).select(*DAY, "open").distinct()
+    closes = edges.filter(F.col("time") == F.col("__last")).select(*DAY, "close").distinct()
+    return (
+        totals.join(opens, DAY, "inner")
+        .join(closes, DAY, "inner")
+        .select("ticker", "date", "open", "high", "low", "close", "volume", "bars")
+    )
+
+
 def average_daily_movement(bars: DataFrame, base: str = "last") -> DataFrame:
     """Per ticker, the mean over days of (max open - min open) / base open.
 
