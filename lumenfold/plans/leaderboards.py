@@ -156,18 +156,30 @@ def best_net_rate(rates: DataFrame, k: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- birthplaces and cohorts
 
-def place_extra_bases(batting: DataFrame, people: DataFrame) -> DataFrame:
-    """Sum of doubles plus sum of triples per (birth_city, birth_state)."""
-    per_player = batting.groupBy("player_id").agg(
-        F.sum("doubles").alias("doubles"), F.sum("triples").alias("triples")
-    )
+def place_extra_bases(batting: DataFrame, people: DataFrame, nulls: str = "column") -> DataFrame:
+    """Doubles plus triples per (birth_city, birth_state).
+
+    ``nulls="column"``: sum(doubles) + sum(triples), NULL when either sum is
+    NULL. ``nulls="row"``: sum of (doubles + triples) over the rows where both
+    are known.
+    """
+    if nulls == "column":
+        per_player = batting.groupBy("player_id").agg(
+            F.sum("doubles").alias("doubles"), F.sum("triples").alias("triples")
+        )
+        place_total = F.sum("doubles") + F.sum("triples")
+    elif nulls == "row":
+        per_player = batting.groupBy("player_id").agg(F.sum(F.col("doubles") + F.col("triples")).alias("both"))
+        place_total = F.sum("both")
+    else:
+        raise ValueError("nulls must be 'column' or 'row'")
     placed = people.filter(~is_blank("birth_city") & ~is_blank("birth_state")).select(
         "player_id", "birth_city", "birth_state"
     )
     return (
         per_player.join(placed, "player_id", "inner")
         .groupBy("birth_city", "birth_state")
-        .agg((F.sum("doubles") + F.sum("triples")).alias("total"))
+        .agg(place_total.cast("bigint").alias("total"))
         .filter(F.col("total").isNotNull())
         .withColumn("place", F.concat(F.col("birth_city"), F.lit("/"), F.col("birth_state")))
     )

@@ -169,3 +169,19 @@ def test_header_without_delimiter_fails_naming_the_source(spark):
     )
     with pytest.raises(PySparkException, match="plain.txt"):
         harmonize.source_quality_report(lines).collect()
+
+
+def test_birthplace_totals_null_modes(spark):
+    from lumenfold.plans import leaderboards as lb
+
+    # made-up players: one row of player p1 lacks triples
+    batting = spark.createDataFrame(
+        [("p1", 2, None), ("p1", 3, 1), ("p2", None, None)], "player_id string, doubles int, triples int"
+    )
+    people = spark.createDataFrame(
+        [("p1", "Town", "ST"), ("p2", "Vale", "ST")], "player_id string, birth_city string, birth_state string"
+    )
+    column = {r.place: r.total for r in lb.place_extra_bases(batting, people, "column").collect()}
+    row = {r.place: r.total for r in lb.place_extra_bases(batting, people, "row").collect()}
+    assert column == {"Town/ST": 6}
+    assert row == {"Town/ST": 4}
