@@ -31,6 +31,7 @@ FRIEND_EDGES_SQL = "WITH " + _EDGES + "SELECT src, dst FROM e"
 
 
 def mutual_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each ordered pair of people sharing at least one friend, the number of shared friends."""
     edges = store_table(gr.friend_edges(_lines(spark, base_dir)), "friend_edges")
     return gr.mutual_connections(edges)
 
@@ -39,6 +40,7 @@ MUTUAL_CONNECTIONS_SQL = "WITH " + _EDGES + "SELECT a, b, mutual FROM m"
 
 
 def suggest_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person, sorted non-friends sharing 2-3 friends (might) or 4 or more (probably)."""
     lines = _lines(spark, base_dir)
     edges = store_table(gr.friend_edges(lines), "friend_edges")
     return gr.suggest_connections(edges, gr.people(lines))

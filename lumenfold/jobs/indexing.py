@@ -13,6 +13,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def paginate_words(spark: SparkSession, base_dir: str, page_len: int = 1000) -> DataFrame:
+    """Every lower-cased word of every book with its position and its page of page_len characters."""
     return ix.paginate_words(_lines(spark, base_dir), page_len)
 
 

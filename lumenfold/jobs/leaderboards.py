@@ -63,6 +63,7 @@ FROM batting GROUP BY player_id, year, team_id, lg_id
 
 
 def common_birthdays(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The most common (month, day) birthdays, top k ranks with ties, labelled M/D."""
     return lb.common_birthdays(_t(spark, base_dir, "people", "birth_month", "birth_day"), k)
 
 
@@ -77,6 +78,7 @@ FROM r WHERE rnk <= 3
 
 
 def second_common_weight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight groups ranked exactly second by player count (empty when first place is tied)."""
     return lb.second_common_weight(_t(spark, base_dir, "people", "weight"))
 
 
@@ -88,6 +90,7 @@ SELECT weight, players FROM r WHERE rnk = 2
 
 
 def second_common_weight_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight groups whose player count equals that of the group in second position."""
     return lb.second_common_weight_position(_t(spark, base_dir, "people", "weight"))
 
 
@@ -226,6 +229,7 @@ SELECT * FROM c WHERE teams = (SELECT MAX(teams) FROM c)
 
 
 def most_distinct_teams_in_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Player-seasons with the most different teams."""
     counts = lb.teams_per_season(_t(spark, base_dir, "batting", "player_id", "year", "team_id"), distinct=True)
     return lb.most(counts, "teams")
 
@@ -251,6 +255,7 @@ SELECT * FROM t WHERE total = (SELECT MAX(total) FROM t)
 
 
 def extra_base_leader_column_sums(spark: SparkSession, base_dir: str, years=(1980, 1989)) -> DataFrame:
+    """Most doubles + triples + home runs in the 1980s, adding every known value."""
     batting = _t(spark, base_dir, "batting", "player_id", "year", "doubles", "triples", "homeruns")
     return lb.most(lb.extra_base_totals(batting, years, nulls="column"), "total")
 

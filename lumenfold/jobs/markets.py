@@ -13,6 +13,7 @@ def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prices of each ticker-day's last bar(s)."""
     return mk.daily_summary(_bars(spark, base_dir))
 
 
@@ -45,6 +46,7 @@ FROM t JOIN o ON o.ticker = t.ticker AND o.date = t.date JOIN c ON c.ticker = t.
 
 
 def average_daily_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker, the mean daily range of opens over the open of the day's last bar."""
     return mk.average_daily_movement(_bars(spark, base_dir), "last")
 
 
@@ -55,6 +57,7 @@ AVERAGE_DAILY_MOVEMENT_SQL = _LAST_BARS.format(dir="DESC") + _MOVEMENT
 
 
 def average_daily_movement_first_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker, the mean daily range of opens over the open of the day's first bar."""
     return mk.average_daily_movement(_bars(spark, base_dir), "first")
 
 
@@ -62,6 +65,7 @@ AVERAGE_DAILY_MOVEMENT_FIRST_BASE_SQL = _LAST_BARS.format(dir="ASC") + _MOVEMENT
 
 
 def predictability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker, the bar-weighted spread of within-day time ranks (a measure of missing bars)."""
     return mk.predictability(_bars(spark, base_dir), "time")
 
 
@@ -75,6 +79,7 @@ WITH r AS (SELECT ticker, time, RANK() OVER (PARTITION BY ticker, date ORDER BY
 
 
 def predictability_by_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker, the bar-weighted spread of within-day close ranks per minute."""
     return mk.predictability(_bars(spark, base_dir), "close")
 
 
@@ -85,6 +90,7 @@ WITH r AS (SELECT ticker, time, RANK() OVER (PARTITION BY ticker, date ORDER BY
 
 
 def latest_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's close(s) at its latest known moment."""
     return mk.latest_price(_bars(spark, base_dir))
 
 
@@ -113,6 +119,7 @@ SELECT sector, hour, peaks, peaks / SUM(peaks) OVER (PARTITION BY sector) AS sha
 
 
 def peak_trough_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's most frequent hour of the daily closing peak and trough."""
     return mk.peak_trough_hours(_bars(spark, base_dir))
 
 
@@ -133,6 +140,7 @@ PEAK_TROUGH_HOURS_SQL = "WITH " + _PEAK_TROUGH + "SELECT * FROM pt"
 
 def screen_candidates(spark: SparkSession, base_dir: str, min_move: float = 0.01,
                       max_stdev: float = 0.05) -> DataFrame:
+    """Tickers that move enough each day with a regular bar pattern, with their latest close."""
     return mk.screen_candidates(_bars(spark, base_dir), min_move, max_stdev)
 
 
@@ -157,6 +165,7 @@ SCREEN_CANDIDATES_SQL = "WITH " + _LATEST + "," + _screen_sql(0.01, 0.05) + "SEL
 
 def trade_schedule(spark: SparkSession, base_dir: str, min_move: float = 0.01,
                    max_stdev: float = 0.05) -> DataFrame:
+    """Screened tickers with buy (usual trough) and sell (usual peak) hours, by descending movement."""
     bars = _bars(spark, base_dir)
     return mk.trade_schedule(mk.screen_candidates(bars, min_move, max_stdev), mk.peak_trough_hours(bars))
 

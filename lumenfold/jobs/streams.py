@@ -11,6 +11,7 @@ from lumenfold.streaming import jobs as st
 
 
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word counts while book lines arrive as a stream."""
     return st.word_count_stream(spark, base_dir)
 
 
@@ -18,6 +19,7 @@ WORD_COUNT_STREAM_SQL = WORD_COUNT_SQL
 
 
 def latest_price_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest close per ticker, kept current while bars arrive as a stream."""
     return st.latest_price_stream(spark, base_dir)
 
 
@@ -25,6 +27,7 @@ LATEST_PRICE_STREAM_SQL = LATEST_PRICE_SQL
 
 
 def top_spenders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top spenders per month and country, kept current while invoice lines arrive as a stream."""
     return st.top_spenders_stream(spark, base_dir)
 
 

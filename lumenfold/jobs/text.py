@@ -27,6 +27,7 @@ _WS_TOKENS = "unnest(regexp_extract_all({x}, '[^ \\t\\n\\r\\f\\v]+'))"
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case-sensitive counts of every ASCII alphanumeric word."""
     return tx.word_count(_lines(spark, base_dir))
 
 
@@ -37,6 +38,7 @@ FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word FROM book_
 
 
 def words_in_frequency_band(spark: SparkSession, base_dir: str, lo: int = 5, hi: int = 9) -> DataFrame:
+    """Upper-cased words, punctuation kept, occurring lo to hi times."""
     return tx.words_in_frequency_band(_lines(spark, base_dir), lo, hi)
 
 
@@ -54,6 +56,7 @@ CASE WHEN s = '' THEN '_' ELSE s END FROM (SELECT
 
 
 def vowel_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words per lower-case vowel signature (y counted as a vowel)."""
     return tx.vowel_histogram(_lines(spark, base_dir), keep_empty=False)
 
 
@@ -64,6 +67,7 @@ SELECT signature, COUNT(*) AS tokens FROM (SELECT {_SIG_LOWER}
 
 
 def vowel_histogram_keep_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vowel signature histogram with empty tokens from single-space and tab splitting."""
     return tx.vowel_histogram(_lines(spark, base_dir), keep_empty=True)
 
 
@@ -75,6 +79,7 @@ GROUP BY signature
 
 
 def top_vowel_signature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most frequent upper-case AEIOU signature over all words."""
     return tx.top_vowel_signature(_lines(spark, base_dir))
 
 
@@ -96,6 +101,7 @@ u AS (SELECT book_id, word, COUNT(*) AS occurrences
 
 
 def uncommon_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per book, counts of upper-cased words that are not stop words."""
     return tx.uncommon_word_counts(_lines(spark, base_dir))
 
 
@@ -140,6 +146,7 @@ SELECT * FROM s WHERE score = (SELECT MAX(score) FROM s)
 
 
 def book_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per book: its lines joined in reading order, with line and character counts."""
     return tx.book_documents(_lines(spark, base_dir))
 
 

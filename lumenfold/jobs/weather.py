@@ -37,6 +37,7 @@ FROM r
 
 
 def daily_day_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily high, low and Hot/Cold/Neutral status per city."""
     return wx.daily_day_status(_obs(spark, base_dir))
 
 
@@ -49,6 +50,7 @@ DAILY_DAY_STATUS_SQL = "WITH " + _DAILY + "SELECT city, date, high, low, status
 
 
 def extreme_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of Hot, Cold and Neutral days per city."""
     return wx.extreme_day_counts(_obs(spark, base_dir))
 
 
@@ -87,6 +89,7 @@ SELECT season, mean_a, mean_b, mean_a - mean_b AS difference FROM m WHERE mean_a
 
 
 def hottest_period(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Per city, start dates of the hottest period of `days` days."""
     return wx.hottest_period(_obs(spark, base_dir), days)
 
 
@@ -116,6 +119,7 @@ HOTTEST_PERIOD_EIGHT_DAYS_SQL = _hottest_sql(8)
 
 
 def usual_coldest_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the clock time most often the coldest of its day."""
     return wx.usual_coldest_time(_obs(spark, base_dir))
 
 
@@ -135,6 +139,7 @@ USUAL_COLDEST_TIME_SQL = _coldest_sql("time_cst", "time_cst")
 
 
 def usual_coldest_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the hour of day most often the coldest of its day."""
     return wx.usual_coldest_hour(_obs(spark, base_dir))
 
 
@@ -142,6 +147,7 @@ USUAL_COLDEST_HOUR_SQL = _coldest_sql("hour", "hour")
 
 
 def trailing_day_mean_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every reading, its city's mean temperature over the trailing 24 hours."""
     return wx.trailing_day_mean_temperature(_obs(spark, base_dir))
 
 
@@ -167,6 +173,7 @@ FROM r
 
 
 def trailing_day_temperature_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every reading, its city's lowest, highest and range over the trailing 24 hours."""
     return wx.trailing_day_temperature_range(_obs(spark, base_dir))
 
 
@@ -181,6 +188,7 @@ SELECT city, ts, temp_f, min_24h, max_24h, max_24h - min_24h AS range_24h FROM w
 
 
 def largest_swing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the largest 24-hour temperature swing with the times of its low and high."""
     return wx.largest_swing(_obs(spark, base_dir))
 
 
@@ -197,6 +205,7 @@ GROUP BY e.city, e.ts, e.swing, e.min_24h, e.max_24h
 
 
 def best_hour_by_month(spark: SparkSession, base_dir: str, target: float = 50) -> DataFrame:
+    """Per month, the (city, hour) nearest 50 F, then least windy (Calm as 0 mph)."""
     return wx.best_hour_by_month(_obs(spark, base_dir), target, calm_as_zero=True)
 
 
@@ -219,6 +228,7 @@ BEST_HOUR_BY_MONTH_SQL = _best_hour_sql(True)
 
 
 def best_hour_by_month_calm_excluded(spark: SparkSession, base_dir: str, target: float = 50) -> DataFrame:
+    """Per month, the (city, hour) nearest 50 F, then least windy, Calm left out of the wind mean."""
     return wx.best_hour_by_month(_obs(spark, base_dir), target, calm_as_zero=False)
 
 
