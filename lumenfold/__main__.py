@@ -5,7 +5,7 @@
 
 The job is named as ``<module>.<function>`` of ``lumenfold.jobs``. Without
 ``--out`` the first rows are printed; with it the result is written as
-Parquet (replacing the folder).
+Parquet to that folder, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lumenfold", description="Run a lumenfold job.")
     parser.add_argument("job", help="<module>.<function> of lumenfold.jobs, e.g. retail.top_spenders")
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"lumenfold {args.job}").getOrCreate()
     result = job(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

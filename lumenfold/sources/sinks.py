@@ -9,6 +9,7 @@ upstream plan.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +53,23 @@ def cut_lineage(df: DataFrame, name: str = "frame") -> DataFrame:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Default location for file exports of a job: ``<warehouse>/exports/<name>``."""
-    return f"{_warehouse(spark)}/exports/{name}"
+    """A new folder for one run's file export of a job:
+    ``<warehouse>/exports/<name>/<time>-<id>``. Earlier exports are kept."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{_warehouse(spark)}/exports/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                path: str | None = None, mode: str = "overwrite") -> DataFrame:
+                path: str | None = None, mode: str | None = None) -> DataFrame:
     """Write ``df`` as the table ``name`` and read it back.
 
-    Managed by default; with ``path`` an external table over that folder.
-    ``mode="overwrite"`` replaces the table, ``"append"`` adds rows.
+    Managed by default, replacing the table (``mode="overwrite"``). With
+    ``path`` an external table over that folder; then the default mode is
+    ``"errorifexists"`` so files at a given path are never removed, and
+    ``"append"`` adds rows.
     """
+    if mode is None:
+        mode = "errorifexists" if path else "overwrite"
     writer = df.write.mode(mode).format("parquet")
     if path:
         writer = writer.option("path", path)
@@ -73,9 +80,12 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV export with a header row; one file only when asked for."""
+    """CSV export with a header row into a new folder; one file only when asked for.
+
+    An existing folder is an error: exports never remove files.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_report(
@@ -85,7 +95,7 @@ def write_report(
     order_by: list[str],
     partition_by: str | None = None,
 ) -> None:
-    """Write the text column ``line`` as a report.
+    """Write the text column ``line`` as a report into a new folder.
 
     With ``partition_by`` each distinct value gets its own folder
     (``<col>=<value>/part-*``). Rows are range-partitioned on the report key
@@ -97,8 +107,8 @@ def write_report(
         ordered = df.repartitionByRange(partition_by, *order_by).sortWithinPartitions(
             partition_by, *order_by
         )
-        ordered.select(partition_by, F.col(line).alias("value")).write.mode("overwrite").partitionBy(
+        ordered.select(partition_by, F.col(line).alias("value")).write.mode("errorifexists").partitionBy(
             partition_by
         ).text(path)
     else:
-        df.orderBy(*order_by).select(F.col(line).alias("value")).write.mode("overwrite").text(path)
+        df.orderBy(*order_by).select(F.col(line).alias("value")).write.mode("errorifexists").text(path)

@@ -5,8 +5,9 @@ A result table is kept as a changelog: micro-batch ``N`` writes, under
 table is, for each key, the rows of the highest batch holding that key.
 
 Every ``snapshot_every`` batches the whole current table is also written
-under ``<path>_snapshots/batch=N`` and a marker ``<path>_snapshots/_latest``
-records ``N``. Readers then read the latest snapshot plus the changelog
+under ``<path>_snapshots/batch=N``, then a marker
+``<path>_snapshots/_markers/batch=N`` records that snapshot ``N`` is
+complete. Readers then read the latest snapshot plus the changelog
 batches after it, so a long-running stream does not re-read its whole
 history; older folders are simply no longer read.
 
@@ -18,8 +19,9 @@ Why this shape:
   only used for batches after it, so replaying the snapshot's own batch falls
   back to the full history.
 * Each batch writes only the keys it touched; nothing is rewritten in place,
-  so no job reads and overwrites the same files. A lost marker only makes
-  readers read more history, never a wrong table.
+  so no job reads and overwrites the same files. Only a batch's own folders
+  are ever rewritten (when that batch is replayed); markers are only added.
+  A missing marker only makes readers read more history, never a wrong table.
 * Reading the current table is a map-side combined ``max(batch)`` per key
   and a join back, not a window over a key's whole history.
 """
@@ -45,13 +47,24 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
+def _markers(path: str) -> str:
+    return f"{path}_snapshots/_markers"
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Batch id of the latest snapshot of the table at ``path``, if any."""
+    """Batch id of the latest complete snapshot of the table at ``path``, if any."""
     try:
-        row = spark.read.parquet(f"{path}_snapshots/_latest").first()
+        row = spark.read.schema("done boolean, batch bigint").parquet(_markers(path)).agg(F.max("batch")).first()
     except AnalysisException:
         return None
-    return None if row is None else int(row[0])
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _has_marker(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        return spark.read.parquet(f"{_markers(path)}/batch={batch_id}").count() > 0
+    except AnalysisException:
+        return False
 
 
 def history(spark: SparkSession, path: str, schema: str, before: int | None = None,
@@ -84,12 +97,14 @@ def current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def maybe_snapshot(spark: SparkSession, path: str, schema: str, keys: Sequence[str], batch_id: int,
                    snapshot_every: int) -> None:
     """Every ``snapshot_every`` batches, write the current table as a snapshot
-    of batch ``batch_id`` and move the marker to it."""
+    of batch ``batch_id`` and then add its marker."""
     if snapshot_every <= 0 or batch_id == 0 or batch_id % snapshot_every != 0:
         return
+    if _has_marker(spark, path, batch_id):
+        return  # complete already: this is a replay of the batch
     # never rebuild a snapshot from itself (a replay of the batch that wrote it)
     table = current(history(spark, path, schema, before=batch_id + 1, snapshot_below=batch_id), keys)
     table.write.mode("overwrite").parquet(f"{path}_snapshots/batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
-        f"{path}_snapshots/_latest"
+    spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
+        f"{_markers(path)}/batch={batch_id}"
     )
