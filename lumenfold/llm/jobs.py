@@ -6,11 +6,15 @@ Each job is ``job(spark, base_dir) -> DataFrame`` and reads whole tables
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.llm import language, packing, quality, repeats, simhash
-from lumenfold.sources import read_table
+from lumenfold.llm import bpe, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files
+from lumenfold.sources import checkpoint_root, read_table
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -57,3 +61,43 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("bigint").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    """The JSON text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them."""
+    coded = bpe.encode_and_decode(
+        read_table(spark, base_dir, "documents"), _tokenizer(tokenizers, "word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def tokenized_files(spark: SparkSession, base_dir: str, tokenizers: str | None = None, path: str | None = None) -> DataFrame:
+    """Write all documents' token ids to compact files, and say where in them each document lies.
+
+    ``path`` must not exist yet; by default a new folder beside the checkpoints.
+    """
+    path = path or f"{checkpoint_root(spark)}/tokens/{uuid.uuid4().hex}"
+    token_files.write_token_files(
+        read_table(spark, base_dir, "documents"), path, _tokenizer(tokenizers, "word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest neighbours found for every hundredth vector."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    index = neighbours.build_index(vectors, "vec_id", "embedding", copies=11)
+    return neighbours.nearest(index, vectors.filter("vec_id % 100 = 0"), "vec_id", "embedding", k=10)
+
+
+def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth vector, on components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, base_dir, "embeddings").filter(finite).select("vec_id", steps.alias("steps"))
+    return inner_products.largest_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), "vec_id", "steps", k=5)
