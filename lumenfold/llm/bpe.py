@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.llm.buffers import row_slices
-from lumenfold.llm.words import WordTable, kept_in_worker
+from lumenfold.llm.words import WordTable, check_word_by_word, kept_in_worker
 
 
 class Bpe:
@@ -43,6 +43,7 @@ class Bpe:
         self.strings = {i: s for s, i in (self.vocabulary | self.special).items()}
         library = Tokenizer.from_str(definition)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        check_word_by_word(lambda text: library.encode(text, add_special_tokens=False).ids)
         self.known: dict[str, list[int]] = {}
 
     def merge(self, piece: str) -> list[int]:

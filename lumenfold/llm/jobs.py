@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned without the fifth that is held out; 1 from 0.3 on."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", _held_out(5, 0).alias("held_out"))
     labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
-    scored = quality.score(docs, quality.fit(docs.filter("not held_out").join(labels, "doc_id")), into="score")
+    scored = quality.score(docs, quality.fit(docs.filter("not held_out"), labels), into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

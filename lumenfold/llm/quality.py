@@ -143,11 +143,11 @@ def logistic_fit(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(float(fitted[0]), 1e-3), float(fitted[1])
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
         per_label: int = 4000) -> QualityModel:
     """Learn from at most ``per_label`` good (label 1) and as many bad (label 0) texts.
 
-    The texts are chosen by the hash of ``key``. A quarter of them is held back
+    ``labels`` are joined to ``docs`` by ``key``. The texts are chosen by its hash. A quarter of them is held back
     to fit the probabilities, which are then corrected for the share of good
     texts among all labelled rows. Rows with a null key, text or label teach
     nothing. If either label has no row, every text gets the same score: the
@@ -155,8 +155,10 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
     """
     from pyspark.sql import Window
 
-    known = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(label).cast("int").alias("l")).dropna()
-    known = known.filter(F.col("l").isin(0, 1))
+    # the texts of the few chosen keys are read last; until then only keys and labels move
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).filter(F.col("t").isNotNull())
+    known = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("l")).filter(F.col("l").isin(0, 1))
+    known = texts.select("k").join(known, "k")
     shares = {row["l"]: row["count"] for row in known.groupBy("l").count().collect()}
     if len(shares) < 2:
         odds = (shares.get(1, 0) + 1) / (shares.get(0, 0) + 1)
@@ -171,7 +173,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
         return pa.array([indicators(data[a:b]).astype(np.int32) for a, b in zip(offsets[:-1], offsets[1:])],
                         pa.list_(pa.int32()))
 
-    table = known.join(F.broadcast(chosen), ["k", "l"]).select(
+    table = texts.join(F.broadcast(chosen), "k").select(
         "l", F.xxhash64("k").alias("h"), described("t").alias("v")).orderBy("h", "l").toArrow()
     good = np.array(table["l"].to_pylist()) == 1
     rows = [np.array(v, np.int64) for v in table["v"].to_pylist()]

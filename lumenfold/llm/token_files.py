@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.llm.buffers import row_slices
-from lumenfold.llm.words import WordTable, kept_in_worker
+from lumenfold.llm.words import WordTable, check_word_by_word, kept_in_worker
 
 BLOCK = 240
 # ids per word and bits per id, by selector
@@ -41,40 +41,36 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = len(ids)
     if not count:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), escapes
-    bits = np.frexp(ids.astype(np.float64))[1].astype(np.int8)
-    bits[ids >= 1 << 59] = 60
+    padded = np.concatenate((ids, np.zeros(BLOCK, np.uint64)))
+    bits = np.frexp(padded.astype(np.float64))[1].astype(np.int8)
     # per place the selector with the most ids that all fit
     selector = np.full(count, 15, np.int8)
-    places = np.arange(count, dtype=np.int32)
     for s in range(14, -1, -1):
-        wide = np.flatnonzero(bits > WIDTHS[s])
-        if len(wide) and np.diff(wide, prepend=-1, append=count + BLOCK).max() <= COUNTS[s]:
-            continue  # never so many narrow ids in a row, not even at the end
-        ends = np.repeat(np.append(wide, count + BLOCK), np.diff(wide, prepend=-1, append=count - 1)).astype(np.int32)
-        selector[ends[:count] - places >= COUNTS[s]] = s
+        fits, run = bits <= WIDTHS[s], 1
+        while run < COUNTS[s]:
+            step = min(run, COUNTS[s] - run)
+            fits = fits[:-step] & fits[step:]
+            run += step
+        selector[fits[:count]] = s
     # all blocks step from word to word at once
-    at, limit = np.arange(0, count, BLOCK), np.minimum(np.arange(BLOCK, count + BLOCK, BLOCK), count)
-    steps = []
+    first = np.arange(0, count, BLOCK)
+    block, at, steps = np.arange(len(first)), first, []
     while len(at):
-        steps.append(at)
+        steps.append(np.full(len(first), -1))
+        steps[-1][block] = at
         at = at + COUNTS[selector[at]]
-        going = at < limit
-        at, limit = at[going], limit[going]
-    starts = np.sort(np.concatenate(steps))
+        going = at < np.minimum(first[block] + BLOCK, count)
+        block, at = block[going], at[going]
+    starts = np.stack(steps, axis=1).reshape(-1)
+    starts = starts[starts >= 0]
     chosen = selector[starts]
     words = chosen.astype(np.uint64)
-    # a word stops at its block's end; ids beyond read as 0
-    stop = np.minimum((starts // BLOCK + 1) * BLOCK, count)
+    # the last word of a block may hold ids of the next one too; readers pass over them
     for s in np.flatnonzero(np.bincount(chosen, minlength=16)):
-        if not WIDTHS[s]:
-            continue
         own = np.flatnonzero(chosen == s)
-        for k in range(COUNTS[s]):
-            place = starts[own] + k
-            inside = place < stop[own]
-            value = np.where(inside, ids[np.minimum(place, count - 1)], 0)
-            words[own] |= value << np.uint64(4 + k * int(WIDTHS[s]))
-    return words, np.searchsorted(starts, np.arange(0, count, BLOCK)), escapes
+        for k in range(COUNTS[s] if WIDTHS[s] else 0):
+            words[own] |= padded[starts[own] + k] << np.uint64(4 + k * int(WIDTHS[s]))
+    return words, np.searchsorted(starts, first), escapes
 
 
 def unpack_ids(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, count: int) -> np.ndarray:
@@ -107,26 +103,35 @@ def _library_words(definition: str) -> WordTable:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(definition)
+    check_word_by_word(lambda text: library.encode(text, add_special_tokens=False).ids)
     special = [t.content.lower().encode() for t in library.get_added_tokens_decoder().values()]
 
+    model = library.model
+
     def encode_words(words: list[bytes]) -> list:
-        found: dict[bytes, np.ndarray] = {}
-        # words of ASCII letters are one piece each, so many can be encoded as one text;
-        # a stop or comma after one is a piece of its own
+        # a stop or comma after a word is a piece of its own, and a run of letters is one piece
         parts = [(w[:-1], w[-1:]) if w[-1:] in b".," and len(w) > 1 else (w, b"") for w in words]
-        plain = [p for p in dict.fromkeys(p for p, _ in parts) if p.isalpha()]
-        for a in range(0, len(plain), 1000):
-            some = plain[a : a + 1000]
+        found: dict[bytes, list[int]] = {}
+        others = []
+        for part in dict.fromkeys(p for p, _ in parts):
+            word = part.decode()
+            if word.isalpha():
+                if part.isascii() and word.islower():
+                    found[part] = [token.id for token in model.tokenize(word)]
+                else:
+                    others.append(part)
+        for a in range(0, len(others), 300):
+            some = others[a : a + 300]
             encoding = library.encode(b" ".join(some).decode(), add_special_tokens=False)
-            ids, word = np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.int64)
-            bounds = np.flatnonzero(np.diff(word, prepend=-1, append=-1))
-            if len(bounds) == len(some) + 1:
+            ids, pieces = encoding.ids, np.array(encoding.word_ids, np.int64)
+            bounds = np.flatnonzero(np.diff(pieces, prepend=-1, append=-1)).tolist()
+            if len(bounds) == len(some) + 1:  # else a word has several pieces after all
                 found.update(zip(some, (ids[s:e] for s, e in zip(bounds[:-1], bounds[1:]))))
         alone = list(dict.fromkeys(
             x for w, (p, mark) in zip(words, parts) for x in ((mark,) if p in found else (w,)) if x and x not in found))
         encoded = library.encode_batch([w.decode() for w in alone], add_special_tokens=False)
-        found.update((w, np.array(e.ids, np.uint32)) for w, e in zip(alone, encoded))
-        return [found[w] if w in found else np.concatenate((found[p], found[mark])) for w, (p, mark) in zip(words, parts)]
+        found.update((w, e.ids) for w, e in zip(alone, encoded))
+        return [found[w] if w in found else found[p] + found[mark] for w, (p, mark) in zip(words, parts)]
 
     return WordTable(encode_words, special)
 
@@ -149,7 +154,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             lengths = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-            for a, b in row_slices(lengths, 1 << 20, 4 << 20):
+            for a, b in row_slices(lengths, 1 << 20, 2 << 20):
                 ids, offsets = table.encode(texts[a:b])
                 ids = np.insert(ids, offsets[1:], end_id)
                 words, blocks, escapes = pack_ids(ids)
@@ -175,20 +180,19 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
         "part", (F.sum("all").over(Window.orderBy("part")) - F.col("all")).alias("before"))
     within = sizes.withColumn("n", F.sum("n").over(Window.partitionBy("part").orderBy("run")) - F.col("n"))
     starts = within.join(parts, "part").select("run", (F.col("n") + F.col("before")).alias("start"))
-    schema = T.StructType([T.StructField(key, files.schema["keys"].dataType.elementType), T.StructField("run", T.LongType()),
-                           T.StructField("within", T.LongType()), T.StructField("n_tokens", T.LongType()),
+    schema = T.StructType([T.StructField(key, files.schema["keys"].dataType.elementType), T.StructField("start", T.LongType()), T.StructField("n_tokens", T.LongType()),
                            T.StructField("ids", T.BinaryType())])
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run, keys, sizes, *packed in zip(*batch.columns):
+            for keys, sizes, *packed, start in zip(*batch.columns):
                 sizes = np.array(sizes.as_py(), np.int64)
                 words, offsets, escapes = (np.frombuffer(p.as_buffer(), t) for p, t in zip(packed, (np.uint64, np.int64, np.uint64)))
                 ids = unpack_ids(words, offsets, escapes.reshape(-1, 2), int(sizes.sum())).astype(np.uint32)
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays([
-                    keys.values, pa.array([run.as_py()] * len(sizes)), pa.array(ends - sizes), pa.array(sizes),
+                    keys.values, pa.array(start.as_py() + ends - sizes), pa.array(sizes),
                     pa.array([ids[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary())], schema.names)
 
-    return files.mapInArrow(unpacked, schema).join(starts, "run").select(
-        key, (F.col("start") + F.col("within")).alias("start"), "n_tokens", "ids")
+    return files.join(starts, "run").select(
+        "keys", "sizes", "words", "offsets", "escapes", "start").mapInArrow(unpacked, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -57,12 +58,13 @@ class WordTable(dict):
         per_text = [self.words_of(text) for text in texts]
         if self.fresh:
             encoded = self.encode_words(self.fresh)
-            self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))))
-            self.flat = np.concatenate([self.flat, *(np.asarray(e, np.uint32) for e in encoded)])
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self.sizes = np.concatenate((self.sizes, sizes))
+            self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))))
             self.fresh = []
         starts = np.cumsum(self.sizes) - self.sizes
         counts = np.fromiter(map(len, per_text), np.int64, len(texts))
-        words = np.fromiter((w for text in per_text for w in text), np.int64, int(counts.sum()))
+        words = np.fromiter(chain.from_iterable(per_text), np.int64, int(counts.sum()))
         sizes = self.sizes[words]
         ends = np.cumsum(sizes)
         places = np.repeat(starts[words] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))
@@ -70,6 +72,12 @@ class WordTable(dict):
         return self.flat[places], offsets
 
 
+def check_word_by_word(encode: Callable[[str], list[int]]) -> None:
+    """Refuse a tokenizer whose ids depend on the white space around a word."""
+    if encode("one, two") != [*encode("one"), *encode(","), *encode("two")]:
+        raise ValueError("this tokenizer encodes white space; only those that drop it can encode word by word")
+
+
 def kept_in_worker(name: str, make: Callable[[], object]) -> object:
     """An object made once per Python worker and used by all tasks that run there.
 
