@@ -24,8 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier gives a chance of 0.3 or more to be good."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return quality.score(docs, model, into="_quality").filter("_quality >= 0.3").select(docs.columns)
+    return quality.score(docs, quality.fit(docs, labels), into="_quality").filter("_quality >= 0.3").select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
