@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.plans import graph as gr
-from lumenfold.sources import read_table, store_table
+from lumenfold.sources import cut_lineage, read_table, store_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ FRIEND_EDGES_SQL = "WITH " + _EDGES + "SELECT src, dst FROM e"
 
 def mutual_connections(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each ordered pair of people sharing at least one friend, the number of shared friends."""
-    edges = store_table(gr.friend_edges(_lines(spark, base_dir)), "friend_edges")
+    edges = cut_lineage(gr.friend_edges(_lines(spark, base_dir)), "friend-edges")
     return gr.mutual_connections(edges)
 
 
@@ -42,7 +42,7 @@ MUTUAL_CONNECTIONS_SQL = "WITH " + _EDGES + "SELECT a, b, mutual FROM m"
 def suggest_connections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person, sorted non-friends sharing 2-3 friends (might) or 4 or more (probably)."""
     lines = _lines(spark, base_dir)
-    edges = store_table(gr.friend_edges(lines), "friend_edges")
+    edges = cut_lineage(gr.friend_edges(lines), "friend-edges")
     return gr.suggest_connections(edges, gr.people(lines))
 
 

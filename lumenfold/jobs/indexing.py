@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumenfold.plans import indexing as ix
-from lumenfold.sources import output_path, read_table, store_table, write_report
+from lumenfold.sources import cut_lineage, output_path, read_table, store_table, write_report
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,18 +34,19 @@ def global_index(spark: SparkSession, base_dir: str, page_len: int = 1000) -> Da
 
 
 def global_index_wide(spark: SparkSession, base_dir: str, page_len: int = 1000,
-                      book_ids: list[int] | None = None, max_books: int = 1000) -> DataFrame:
-    """Word x book grid; by default one column per book of the table.
-
-    The column list is collected from the data, so it is checked against
-    ``max_books`` first: a grid wider than that is refused rather than cut.
-    """
-    lines = _lines(spark, base_dir)
-    if book_ids is None:
-        ids = lines.select("book_id").distinct()
-        n = ids.count()
-        if n > max_books:
-            raise ValueError(f"{n} books exceed max_books={max_books}; pass book_ids explicitly")
-        book_ids = sorted(r[0] for r in ids.collect())
-    merged = ix.global_index(ix.page_index(ix.paginate_words(lines, page_len)))
-    return ix.global_index_wide(merged, book_ids)
+                      book_ids: list[int] | None = None, band: int = 50) -> DataFrame:
+    """Word by book grid: one column per book of ``book_ids``, or by default all books in bands of ``band`` columns."""
+    merged = ix.global_index(ix.page_index(ix.paginate_words(_lines(spark, base_dir), page_len)))
+    return ix.global_index_bands(merged, band) if book_ids is None else ix.global_index_wide(merged, book_ids)
+
+
+def global_index_report(spark: SparkSession, base_dir: str, page_len: int = 1000,
+                        report_path: str | None = None) -> DataFrame:
+    """The merged index as a text report in order of words, headed by the list of books."""
+    merged = cut_lineage(ix.global_index(ix.page_index(ix.paginate_words(_lines(spark, base_dir), page_len))), "global-index")
+    lines = cut_lineage(ix.global_index_lines(merged), "index-lines")
+    books = merged.select("book_id").distinct().agg(F.array_join(F.sort_array(F.collect_list("book_id")), ", ").alias("books"))
+    head = books.select(F.lit(0).alias("part"), F.lit("").alias("word"), F.concat(F.lit("Word, "), "books").alias("line"))
+    write_report(head.unionByName(lines.select(F.lit(1).alias("part"), "word", "line")),
+                 report_path or output_path(spark, "global_index_report"), "line", order_by=["part", "word"])
+    return lines

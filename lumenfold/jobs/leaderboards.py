@@ -320,3 +320,18 @@ SELECT player_id, year, SUM(hits) AS hits, SUM(homeruns) AS homeruns, SUM(walks)
        0.4 * SUM(hits) + 0.5 * SUM(homeruns) + 0.2 * SUM(walks) AS score
 FROM batting GROUP BY player_id, year
 """
+
+
+def batting_aging_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the hit rate changes from one age to the next, over players with two seasons in a row."""
+    return lb.batting_aging_curve(read_table(spark, base_dir, "batting"), read_table(spark, base_dir, "people"))
+
+
+BATTING_AGING_CURVE_SQL = """
+WITH s AS (SELECT player_id, year, SUM(ab) AS ab, SUM(hits) AS hits FROM batting GROUP BY 1, 2
+           HAVING SUM(ab) >= 40 AND SUM(hits) IS NOT NULL)
+SELECT CAST(a.year - p.birth_year AS INTEGER) AS age, COUNT(*) AS pairs, SUM(a.hits) / SUM(a.ab) AS rate_before,
+       SUM(b.hits) / SUM(b.ab) AS rate_after, SUM(b.hits) / SUM(b.ab) - SUM(a.hits) / SUM(a.ab) AS change
+FROM s a JOIN s b ON a.player_id = b.player_id AND b.year = a.year + 1
+JOIN people p ON p.player_id = a.player_id WHERE p.birth_year IS NOT NULL GROUP BY 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.plans import markets as mk
-from lumenfold.sources import output_path, read_table, write_csv
+from lumenfold.sources import cut_lineage, output_path, read_table, write_csv
 
 
 def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ LATEST_PRICE_SQL = "WITH " + _LATEST + "SELECT * FROM lp"
 
 def sector_peak_hours(spark: SparkSession, base_dir: str, export_path: str | None = None) -> DataFrame:
     """Peak hours per sector; also exported as CSV with a header row."""
-    result = mk.sector_peak_hours(_bars(spark, base_dir), read_table(spark, base_dir, "listings"))
+    result = cut_lineage(mk.sector_peak_hours(_bars(spark, base_dir), read_table(spark, base_dir, "listings")))
     write_csv(result, export_path or output_path(spark, "sector_peak_hours"))
     return result
 

@@ -12,10 +12,10 @@ from lumenfold.sources import read_table, store_table
 def invoice_line_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mark every line; valid lines go to ``sales``, rejected ones to ``sales_quarantine``."""
     lines = read_table(spark, base_dir, "invoice_lines").drop("description")
-    checked = store_table(rt.invoice_line_checks(lines), "invoice_line_checks")
-    store_table(checked.filter(F.col("reason").isNull()).drop("reason"), "sales")
-    store_table(checked.filter(F.col("reason").isNotNull()), "sales_quarantine")
-    return checked
+    checked = rt.invoice_line_checks(lines)
+    sales = store_table(checked.filter(F.col("reason").isNull()).drop("reason"), "sales")
+    rejected = store_table(checked.filter(F.col("reason").isNotNull()), "sales_quarantine")
+    return sales.withColumn("reason", F.lit(None).cast("string")).select(checked.columns).unionByName(rejected)
 
 
 _CHECKS = """
@@ -46,3 +46,19 @@ s AS (SELECT month, country, customer_id, CAST(SUM(spend) AS DECIMAL(38,2)) AS s
       WHERE reason IS NULL GROUP BY 1, 2, 3)
 SELECT * FROM s WHERE spend = (SELECT MAX(spend) FROM s x WHERE x.month = s.month AND x.country = s.country)
 """
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the customers who first bought in a month buy again in each later month."""
+    return rt.customer_retention(rt.valid_sales(read_table(spark, base_dir, "invoice_lines")))
+
+
+CUSTOMER_RETENTION_SQL = "WITH " + _CHECKS + """,
+a AS (SELECT DISTINCT customer_id, date_trunc('month', strptime(invoice_date, '%m/%d/%Y %H:%M'))::DATE AS month
+      FROM k WHERE reason IS NULL),
+f AS (SELECT customer_id, MIN(month) AS cohort FROM a GROUP BY 1),
+z AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS month_no, COUNT(*) AS active,
+       ANY_VALUE(cohort_size) AS cohort_size, COUNT(*) / ANY_VALUE(cohort_size) AS share
+FROM a JOIN f USING (customer_id) JOIN z USING (cohort) GROUP BY 1, 2
+"""

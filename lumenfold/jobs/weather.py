@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumenfold.plans import harmonize
 from lumenfold.plans import weather as wx
 from lumenfold.sources import read_table, store_table
 
@@ -233,3 +234,10 @@ def best_hour_by_month_calm_excluded(spark: SparkSession, base_dir: str, target:
 
 
 BEST_HOUR_BY_MONTH_CALM_EXCLUDED_SQL = _best_hour_sql(False)
+
+
+def place_month_climate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly climate of cities and stations; their combined readings are stored as ``labelled_readings``."""
+    stations = harmonize.harmonize(read_table(spark, base_dir, "station_lines"))
+    readings = store_table(wx.labelled_readings(wx.readings(_obs(spark, base_dir)), stations), "labelled_readings")
+    return wx.place_month_climate(readings)

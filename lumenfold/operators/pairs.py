@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def pairs_within(df: DataFrame, group: str, item: str, hot_size: int = 1_000,
                  left: str = "a", right: str = "b") -> DataFrame:
-    """Rows ``(group, left, right)`` for every ordered pair of different items of a group."""
+    """Rows ``(group, left, right)`` for every pair of different items of a group, ``left`` the smaller."""
     sizes = (
         df.groupBy(group)
         .agg(F.count(F.lit(1)).alias("__deg"))
@@ -37,4 +37,4 @@ def pairs_within(df: DataFrame, group: str, item: str, hot_size: int = 1_000,
         F.col(item).alias(right),
         F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)).alias("__salt"),
     )
-    return lhs.join(rhs, [group, "__salt"], "inner").filter(F.col(left) != F.col(right)).drop("__salt")
+    return lhs.join(rhs, [group, "__salt"], "inner").filter(F.col(left) < F.col(right)).drop("__salt")

@@ -66,8 +66,8 @@ def top_k_with_ties(
 ) -> DataFrame:
     """Rows of rank <= k (SQL RANK, ties kept), overall or within ``by`` groups.
 
-    ``order`` is a list of sort expressions (e.g. ``F.desc("n")``); rows
-    whose first sort key is NULL are dropped.
+    ``order`` is a list of sort expressions (e.g. ``F.desc("n")``), which also
+    say where a NULL ranks: first in ascending order unless told otherwise.
     """
     order = [_col(o) for o in order]
     w = Window.partitionBy(*by).orderBy(*order)
@@ -139,19 +139,3 @@ def most_frequent(df: DataFrame, value: str, by: Sequence[str] = (), count_col:
     """Mode of ``value`` within ``by`` groups, keeping ties, with its count."""
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(count_col))
     return keep_extreme(counts, count_col, by=by, kind="max")
-
-
-def nearest_to(df: DataFrame, value: str, target: float, by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose ``value`` is closest to ``target``, ties kept."""
-    with_gap = df.withColumn("__gap", F.abs(F.col(value) - F.lit(target)))
-    return keep_extreme(with_gap, "__gap", by=by, kind="min").drop("__gap")
-
-
-def latest_rows(df: DataFrame, by: Sequence[str], order: Sequence) -> DataFrame:
-    """The last row(s) of each ``by`` group under ``order`` (ties all kept).
-
-    A window over ``by``; use it when groups are bounded in size (a ticker's
-    day). For unbounded groups use ``keep_extreme`` on a combined key.
-    """
-    w = Window.partitionBy(*by).orderBy(*[_col(o).desc() if isinstance(o, str) else o for o in order])
-    return df.withColumn("__rank", F.rank().over(w)).filter(F.col("__rank") == 1).drop("__rank")

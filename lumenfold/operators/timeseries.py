@@ -89,21 +89,6 @@ def leading_window(
     return range_window(df, by, seconds, 0, span, aggs, bucket)
 
 
-def rolling_mean(df: DataFrame, value: str, seconds: str, span: int, by: Sequence[str],
-                 direction: str = "trailing", out: str = "rolling_mean") -> DataFrame:
-    """Mean of ``value`` over ``[t - span, t]`` (trailing) or ``[t, t + span]`` (leading)."""
-    if direction not in ("trailing", "leading"):
-        raise ValueError("direction must be 'trailing' or 'leading'")
-    window = trailing_window if direction == "trailing" else leading_window
-    return window(df, by, seconds, span, {out: F.avg(value)})
-
-
-def rolling_range(df: DataFrame, value: str, seconds: str, span: int, by: Sequence[str]) -> DataFrame:
-    """Trailing min, max and their difference of ``value`` over ``[t - span, t]``."""
-    out = trailing_window(df, by, seconds, span, {"rolling_min": F.min(value), "rolling_max": F.max(value)})
-    return out.withColumn("rolling_range", F.col("rolling_max") - F.col("rolling_min"))
-
-
 def forward_window_sum(
     df: DataFrame, by: Sequence[str], day: str, days: int, sums: Sequence[str]
 ) -> DataFrame:

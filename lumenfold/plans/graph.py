@@ -48,7 +48,10 @@ def people(lines: DataFrame) -> DataFrame:
 def mutual_connections(edges: DataFrame, hot_size: int = 1_000) -> DataFrame:
     """For each ordered pair with a common neighbour, the number of common neighbours."""
     pairs = pairs_within(edges, "src", "dst", hot_size=hot_size, left="a", right="b")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
+    # each pair is built and counted once; its mirror image is the same count
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return counted.select(both.alias("pair"), "mutual").select("pair.a", "pair.b", "mutual")
 
 
 def suggest_connections(edges: DataFrame, persons: DataFrame, might=(2, 3), probably: int = 4,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.text import ws_tokens
@@ -57,9 +57,43 @@ def global_index(index: DataFrame) -> DataFrame:
     ).join(books, "word", "inner")
 
 
+def global_index_bands(merged: DataFrame, band: int = 50) -> DataFrame:
+    """Word x book grid of page lists for any number of books, cut into bands of ``band`` books.
+
+    One row per word and band that holds it: ``band`` (from 0), ``books`` (the
+    ids of the band's books in column order) and ``pages_1`` to ``pages_<band>``,
+    '' where a book lacks the word.
+    """
+    # one row per book
+    places = merged.select("book_id").distinct().withColumn("place", F.row_number().over(Window.orderBy("book_id")) - 1)
+    places = places.select("book_id", F.floor(F.col("place") / band).alias("band"), (F.col("place") % band + 1).alias("column"))
+    books = places.groupBy("band").agg(F.sort_array(F.collect_list("book_id")).alias("books"))
+    grid = merged.join(places, "book_id").groupBy("word", "band").pivot("column", list(range(1, band + 1))).agg(F.first("pages"))
+    columns = [F.coalesce(F.col(str(k)), F.lit("")).alias(f"pages_{k}") for k in range(1, band + 1)]
+    return grid.join(books, "band").select("word", "band", "books", *columns)
+
+
 def global_index_wide(merged: DataFrame, book_ids: list[int]) -> DataFrame:
     """Word x book grid of page lists for an explicit list of books; '' where absent."""
     wide = merged.groupBy("word").pivot("book_id", book_ids).agg(F.first("pages"))
     return wide.select(
         "word", *[F.coalesce(F.col(str(b)), F.lit("")).alias(f"book_{b}") for b in book_ids]
     )
+
+
+def global_index_lines(merged: DataFrame) -> DataFrame:
+    """One line per word: the word, then for every book in ascending order its pages, '' where it lacks the word.
+
+    Only books that hold a word are joined to it; the gaps between them are
+    filled with separators by the books' places in the order.
+    """
+    order = Window.orderBy("book_id")  # one row per book
+    places = merged.select("book_id").distinct().withColumn("place", F.row_number().over(order))
+    last = places.agg(F.max("place").alias("last"))
+    held = merged.join(places, "book_id").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("place", "pages"))).alias("held"))
+    before = F.struct(F.lit("").alias("text"), F.lit(0).alias("place"))
+    filled = F.aggregate("held", before, lambda done, book: F.struct(
+        F.concat(done["text"], F.repeat(F.lit(", "), book["place"] - done["place"]), book["pages"]).alias("text"),
+        book["place"].alias("place")))
+    return held.crossJoin(F.broadcast(last)).withColumn("filled", filled).select("word", F.concat(
+        "word", "filled.text", F.repeat(F.lit(", "), F.col("last") - F.col("filled.place"))).alias("line"))

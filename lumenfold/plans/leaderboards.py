@@ -299,3 +299,20 @@ def weighted_batting_score(
         F.sum(a).alias(a), F.sum(b).alias(b), F.sum(c).alias(c)
     )
     return season.withColumn("score", weighted_score(a, b, c, weights))
+
+
+def batting_aging_curve(batting: DataFrame, people: DataFrame, min_ab: int = 40) -> DataFrame:
+    """Pooled hit rate of the same players in two consecutive seasons, by age in the first.
+
+    Only seasons with at least ``min_ab`` at-bats count.
+    """
+    seasons = batting.groupBy("player_id", "year").agg(F.sum("ab").alias("ab"), F.sum("hits").alias("hits")).filter(
+        (F.col("ab") >= min_ab) & F.col("hits").isNotNull())
+    # a season stands for itself and, moved back a year, for the second half of a pair
+    later = seasons.select("player_id", (F.col("year") - 1).alias("year"), F.col("ab").alias("ab2"), F.col("hits").alias("hits2"))
+    born = people.select("player_id", "birth_year").filter(F.col("birth_year").isNotNull())
+    pairs = seasons.join(later, ["player_id", "year"]).join(born, "player_id")
+    rates = pairs.groupBy((F.col("year") - F.col("birth_year")).alias("age")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (F.sum("hits") / F.sum("ab")).alias("rate_before"), (F.sum("hits2") / F.sum("ab2")).alias("rate_after"))
+    return rates.withColumn("change", F.col("rate_after") - F.col("rate_before"))

@@ -23,25 +23,27 @@ def _distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS).distinct()
 
 
+def edge_bars(bars: DataFrame, edge: str) -> DataFrame:
+    """The distinct bars at each (ticker, date)'s latest (or earliest) time.
+
+    Ranking alone lets Spark drop all other bars before they are shuffled.
+    """
+    order = F.desc("time") if edge == "last" else F.asc("time")
+    ranked = bars.select(*BAR_COLUMNS).withColumn("__r", F.rank().over(Window.partitionBy(*DAY).orderBy(order)))
+    return ranked.filter(F.col("__r") == 1).drop("__r").distinct()
+
+
 def day_edge_bars(bars: DataFrame, edge: str = "last") -> DataFrame:
     """The distinct bars at each (ticker, date)'s latest (or earliest) time,
     with the day's largest and smallest open attached."""
-    order = F.desc("time") if edge == "last" else F.asc("time")
-    day = Window.partitionBy(*DAY)
-    ranked = (
-        bars.select(*BAR_COLUMNS)
-        .withColumn("day_max_open", F.max("open").over(day))
-        .withColumn("day_min_open", F.min("open").over(day))
-        .withColumn("__r", F.rank().over(day.orderBy(order)))
-        .filter(F.col("__r") == 1)
-        .drop("__r")
-    )
-    return ranked.distinct()
+    edges = edge_bars(bars, edge)
+    opens = bars.groupBy(*DAY).agg(F.max("open").alias("day_max_open"), F.min("open").alias("day_min_open"))
+    return edges.join(opens, DAY)
 
 
 def daily_summary(bars: DataFrame) -> DataFrame:
     """Prices of each ticker-day's last bar(s), exact repeats once."""
-    return day_edge_bars(bars, "last").select("ticker", "date", "time", "open", "high", "low", "close")
+    return edge_bars(bars, "last").select("ticker", "date", "time", "open", "high", "low", "close")
 
 
 def daily_ohlc(bars: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def daily_ohlc(bars: DataFrame) -> DataFrame:
     When distinct bars share the day's first (last) minute, each distinct open
     (close) among them gives its own row, as ties do everywhere else here.
     """
-    distinct = _distinct_bars(bars)
+    # dealt by day first, so that dropping repeats and rolling up share one shuffle
+    distinct = _distinct_bars(bars.repartition(*DAY))
     day = Window.partitionBy(*DAY)
     edges = (
         distinct.withColumn("__first", F.min("time").over(day))
@@ -134,14 +137,13 @@ def latest_price(bars: DataFrame) -> DataFrame:
 def day_extreme_rows(bars: DataFrame, which: str) -> DataFrame:
     """Rows whose close equals their day's highest (``"peak"``) or lowest
     (``"trough"``) close; ties and repeats all kept, NULL closes never count."""
-    day = Window.partitionBy(*DAY)
-    agg = F.max if which == "peak" else F.min
+    order = F.desc("close") if which == "peak" else F.asc("close")
     return (
         bars.filter(F.col("close").isNotNull())
         .select("ticker", "date", "time", "close")
-        .withColumn("__best", agg("close").over(day))
-        .filter(F.col("close") == F.col("__best"))
-        .drop("__best")
+        .withColumn("__r", F.rank().over(Window.partitionBy(*DAY).orderBy(order)))
+        .filter(F.col("__r") == 1)
+        .drop("__r")
     )
 
 

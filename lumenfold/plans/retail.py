@@ -59,3 +59,19 @@ def customer_spend(sales: DataFrame) -> DataFrame:
 def top_spenders(spend: DataFrame) -> DataFrame:
     """Every customer with the highest spend of its (month, country)."""
     return keep_extreme(spend, "spend", by=["month", "country"]).select("month", "country", "customer_id", "spend")
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since then, how many of those customers bought.
+
+    ``lines`` are valid sales; lines without a readable date are left out.
+    """
+    day = F.try_to_timestamp(F.regexp_extract("invoice_date", r"^\s*(\d{1,2}/\d{1,2}/\d{4})\s", 1), F.lit("M/d/yyyy"))
+    # one row per customer and month before anything else
+    active = lines.select("customer_id", F.trunc(day, "month").alias("month")).filter("month IS NOT NULL").distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    number = F.months_between("month", "cohort").cast("int").alias("month_no")
+    counted = active.join(first, "customer_id").groupBy("cohort", number).agg(F.count(F.lit(1)).alias("active"))
+    return counted.join(sizes, "cohort").select(
+        "cohort", "month_no", "active", "cohort_size", (F.col("active") / F.col("cohort_size")).alias("share"))

@@ -9,7 +9,7 @@ means, and the ties between them, do not depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.scalar import (
@@ -152,7 +152,7 @@ def trailing_day_mean_temperature(obs: DataFrame, span: int = DAY_SECONDS) -> Da
     timed = _timed(obs)
     framed = trailing_window(
         _per_moment(timed), ["city"], "__sec", span, {"__fs": F.sum("__sum"), "__fn": F.sum("__n")}
-    ).select("city", "__sec", (F.col("__fs") / F.col("__fn")).cast("double").alias("mean_24h"))
+    ).select("city", "__sec", (F.col("__fs").cast("double") / F.col("__fn")).alias("mean_24h"))
     return timed.join(framed, ["city", "__sec"], "inner").select("city", "ts", "temp_f", "mean_24h")
 
 
@@ -161,7 +161,7 @@ def leading_day_mean_temperature(obs: DataFrame, span: int = DAY_SECONDS) -> Dat
     timed = _timed(obs)
     framed = leading_window(
         _per_moment(timed), ["city"], "__sec", span, {"__fs": F.sum("__sum"), "__fn": F.sum("__n")}
-    ).select("city", "__sec", (F.col("__fs") / F.col("__fn")).cast("double").alias("mean_next_24h"))
+    ).select("city", "__sec", (F.col("__fs").cast("double") / F.col("__fn")).alias("mean_next_24h"))
     return timed.join(framed, ["city", "__sec"], "inner").select("city", "ts", "temp_f", "mean_next_24h")
 
 
@@ -231,6 +231,12 @@ def largest_swing(obs: DataFrame, span: int = DAY_SECONDS, bucket: int = 7 * DAY
     ).select("city", "window_end", "swing", "low_temp", "low_ts", "high_temp", "high_ts")
 
 
+def _rounded_mean(value: str) -> Column:
+    """The mean, rounded once, half up to 8 decimals; 20 are kept until then."""
+    total = F.sum(F.col(value).cast(EXACT)).cast("decimal(38,20)")
+    return F.round(F.try_divide(total, F.count(value)), 8).cast("double")
+
+
 def best_hour_by_month(obs: DataFrame, target: float = 50, calm_as_zero: bool = True) -> DataFrame:
     """Per month, the (city, hour) whose mean temperature is nearest ``target``,
     then the least windy; remaining ties are kept.
@@ -248,8 +254,8 @@ def best_hour_by_month(obs: DataFrame, target: float = 50, calm_as_zero: bool =
             "__wind", F.when(~calm, F.col("__wind"))
         )
     groups = rows.groupBy(F.col("month"), "city", clock_hour24("time_cst").alias("hour")).agg(
-        F.round(F.avg(F.col("temperature_f").cast(EXACT)), 8).cast("double").alias("avg_temp"),
-        F.round(F.avg(F.col("__wind").cast(EXACT)), 8).cast("double").alias("avg_wind"),
+        _rounded_mean("temperature_f").alias("avg_temp"),
+        _rounded_mean("__wind").alias("avg_wind"),
     )
     best = top_k_with_ties(
         groups,
@@ -259,3 +265,19 @@ def best_hour_by_month(obs: DataFrame, target: float = 50, calm_as_zero: bool =
     )
     return best.select("month", "city", "hour", "avg_temp", "avg_wind")
 
+
+
+def labelled_readings(cities: DataFrame, stations: DataFrame) -> DataFrame:
+    """City and station readings as one table, labelled with ``origin`` and ``place``."""
+    def labelled(rows: DataFrame, origin: str, place: str, month: Column) -> DataFrame:
+        return rows.select(F.lit(origin).alias("origin"), F.col(place).alias("place"), month.cast("int").alias("month"),
+                           "temp_f", "wind_mph")
+
+    known = stations.filter(F.col("temp_f").isNotNull() & F.col("month").isNotNull())
+    return labelled(cities, "city", "city", F.month("ts")).unionByName(labelled(known, "station", "source", F.col("month")))
+
+
+def place_month_climate(readings: DataFrame) -> DataFrame:
+    """Mean temperature and wind of every labelled place by month of year."""
+    return readings.groupBy("origin", "place", "month").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temp_f").alias("mean_temp"), F.avg("wind_mph").alias("mean_wind"))

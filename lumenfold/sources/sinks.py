@@ -1,7 +1,8 @@
 """Sinks: named tables, CSV exports and ordered text reports.
 
-Named tables are written with ``saveAsTable`` in overwrite mode, so each run
-replaces the previous result. Reading the stored table back cuts the lineage
+Every run writes a named table to a new folder and points the table's name at
+it, so a run replaces the previous result without touching its files, also
+where the session's catalog does not know of earlier runs. Reading the stored table back cuts the lineage
 of the plan that produced it, which is what a multi-step job wants: later steps
 (and later jobs) start from the materialised rows instead of re-running the
 upstream plan.
@@ -25,7 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the SparkContext's
     checkpoint folder, where there is a SparkContext) when set, otherwise a
-    folder inside the SQL warehouse, which is shared storage on a cluster.
+    folder inside the SQL warehouse. Raises ``ValueError`` where that would be
+    a local folder although executors run on other machines.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -35,7 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
-    return f"{_warehouse(spark)}/_checkpoints"
+    folder = f"{_warehouse(spark)}/_checkpoints"
+    master = spark.conf.get("spark.master", "local")
+    if not master.startswith("local") and (folder.startswith("file:") or "://" not in folder):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return folder
 
 
 def cut_lineage(df: DataFrame, name: str = "frame") -> DataFrame:
@@ -52,31 +58,42 @@ def cut_lineage(df: DataFrame, name: str = "frame") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's file export of a job:
-    ``<warehouse>/exports/<name>/<time>-<id>``. Earlier exports are kept."""
+def output_path(spark: SparkSession, name: str, kind: str = "exports") -> str:
+    """A new folder for what one run of a job writes:
+    ``<warehouse>/<kind>/<name>/<time>-<id>``. Earlier ones are kept."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{_warehouse(spark)}/exports/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{_warehouse(spark)}/{kind}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                 path: str | None = None, mode: str | None = None) -> DataFrame:
     """Write ``df`` as the table ``name`` and read it back.
 
-    Managed by default, replacing the table (``mode="overwrite"``). With
-    ``path`` an external table over that folder; then the default mode is
-    ``"errorifexists"`` so files at a given path are never removed, and
-    ``"append"`` adds rows.
+    By default the rows go to a new folder and the name points there from then
+    on; the files of earlier runs stay. With ``path`` the table lies in that
+    folder, which must be new unless ``mode="append"`` adds rows to it. A name
+    held by a managed table is refused, because freeing it would delete its rows.
     """
-    if mode is None:
-        mode = "errorifexists" if path else "overwrite"
-    writer = df.write.mode(mode).format("parquet")
-    if path:
-        writer = writer.option("path", path)
+    spark = df.sparkSession
+    writer = df.write.mode(mode or "errorifexists").format("parquet")
+    if not path:
+        path = output_path(spark, name, "tables")
+        if spark.catalog.tableExists(name) and not spark.catalog.getTable(name).isTemporary:
+            if spark.catalog.getTable(name).tableType == "MANAGED":
+                raise ValueError(f"{name} is a managed table; drop it or choose another name")
+            # written first, so that a failed run leaves the old table in place
+            rows = df.write.partitionBy(*partition_by) if partition_by else df.write
+            rows.parquet(path)
+            spark.sql(f"DROP TABLE {name}")
+            spark.catalog.createTable(name, path=path, source="parquet")
+            if partition_by:
+                spark.catalog.recoverPartitions(name)
+            return spark.table(name)
+    writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return spark.table(name)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -40,6 +40,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def written(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that micro-batch ``batch_id`` wrote."""
+    return spark.read.schema(schema).parquet(f"{path}/batch={batch_id}")
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(f"{schema}, batch bigint").parquet(path)

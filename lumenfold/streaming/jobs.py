@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.text import ascii_words
 from lumenfold.operators.ranking import keep_extreme
 from lumenfold.plans import markets, retail
-from lumenfold.sources import checkpoint_root
+from lumenfold.sources import checkpoint_root, cut_lineage
 from lumenfold.streaming import changelog
 
 # micro-batches between snapshots of a result changelog
@@ -35,15 +35,16 @@ def stream_home(spark: SparkSession, job: str, source: str, location: str | None
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files of ``table`` under ``source_dir`` as a stream.
 
-    Files named ``<table>.parquet`` or ``<table>*.parquet`` are picked up in
-    arrival order; the schema comes from the files present when the job starts.
+    What is named ``<table>*.parquet`` is read in arrival order, whether it is a
+    file or a folder of part files; the schema comes from what is present when
+    the job starts.
     """
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    pattern = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(pattern).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(pattern)
 
 
 def _run(query) -> None:
@@ -102,7 +103,7 @@ def latest_price_stream(spark: SparkSession, source_dir: str, location: str | No
     bars = read_stream(spark, source_dir, "bars", max_files).select("ticker", "date", "time", "close")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = markets.latest_price(batch)
+        fresh = cut_lineage(markets.latest_price(batch), "latest-prices")
         earlier = changelog.current(
             changelog.history(spark, table, LATEST_SCHEMA, before=batch_id), ["ticker"]
         ).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
@@ -142,7 +143,8 @@ def top_spenders_stream(spark: SparkSession, source_dir: str, location: str | No
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, totals_table, batch_id)
-        touched = batch.select("month", "country").distinct()
+        # read back what was written; asking the batch again would compute it again
+        touched = changelog.written(spark, totals_table, TOTALS_SCHEMA, batch_id).select("month", "country").distinct()
         now = changelog.current(
             changelog.history(spark, totals_table, TOTALS_SCHEMA, before=batch_id + 1),
             ["month", "country", "customer_id"],

@@ -40,12 +40,28 @@ def test_suggestions_never_name_friends_and_cover_everyone(spark):
         assert all((p, q) not in friends and q != p for q in might + probably)
 
 
+def test_rolling_and_hourly_means_are_exact(spark):
+    # made-up readings: 150 in one hour, whose mean has no short decimal form
+    from fractions import Fraction
+
+    from lumenfold.plans import weather as wx
+
+    temps = [10 + (i % 7) / 10 for i in range(150)]
+    rows = [("x", 2006, 3, 1, f"5:{i % 60:02d} AM", t, 1.0, 50, "3.1", "Clear") for i, t in enumerate(temps)]
+    obs = spark.createDataFrame(rows, "city string, year int, month int, day int, time_cst string, temperature_f double, "
+                                      "dew_point_f double, humidity int, wind_speed_mph string, conditions string")
+    mean = sum(Fraction(str(t)) for t in temps) / len(temps)
+    last = wx.trailing_day_mean_temperature(obs).orderBy("ts").tail(1)[0]
+    assert abs(last.mean_24h - float(mean)) < 1e-12
+    assert wx.best_hour_by_month(obs).first().avg_temp == float(round(mean, 8))
+
+
 def test_salted_pairs_equal_plain_pairs(spark):
     # made-up groups: group 0 is hot (30 items), the others small
     rows = [(0, i) for i in range(30)] + [(1, 1), (1, 2), (2, 5)]
     df = spark.createDataFrame(rows, "g bigint, item bigint")
     salted = sorted(tuple(r) for r in pairs_within(df, "g", "item", hot_size=4).collect())
-    plain = sorted((g, a, b) for g, a in rows for g2, b in rows if g == g2 and a != b)
+    plain = sorted((g, a, b) for g, a in rows for g2, b in rows if g == g2 and a < b)
     assert salted == plain
 
 

@@ -46,7 +46,7 @@ def test_global_index(spark, odd_dir):
 def test_global_index_wide(spark, odd_dir):
     want = _pages_by_word(f"{odd_dir}/book_lines.parquet")
     books = sorted({b for b, _ in want})
-    df = indexing.global_index_wide(spark, odd_dir)
+    df = indexing.global_index_wide(spark, odd_dir, book_ids=books)
     assert df.columns == ["word"] + [f"book_{b}" for b in books]
     rows = {r.word: r for r in df.collect()}
     assert set(rows) == {w for _, w in want}
@@ -54,3 +54,29 @@ def test_global_index_wide(spark, odd_dir):
         for b in books:
             pages = want.get((b, w))
             assert r[f"book_{b}"] == (":".join(map(str, pages)) if pages else "")
+
+
+def test_global_index_in_bands(spark, odd_dir):
+    want = _pages_by_word(f"{odd_dir}/book_lines.parquet")
+    rows = indexing.global_index_wide(spark, odd_dir, band=3).collect()
+    got = {(book, r.word): r[f"pages_{k}"] for r in rows for k, book in enumerate(r.books, 1) if r[f"pages_{k}"]}
+    assert got == {key: ":".join(map(str, pages)) for key, pages in want.items()}
+
+
+def test_more_than_a_thousand_books_fit_the_grid(spark):
+    merged = spark.range(1203).selectExpr("'word' AS word", "id AS book_id", "'1:2' AS pages", "1203L AS books")
+    rows = indexing.ix.global_index_bands(merged, band=50).collect()
+    assert len(rows) == 25
+    assert sorted(b for r in rows for b in r.books) == list(range(1203))
+    assert all(r[f"pages_{k}"] == ("1:2" if k <= len(r.books) else "") for r in rows for k in range(1, 51))
+
+
+def test_global_index_report(spark, odd_dir, tmp_path):
+    want = _pages_by_word(f"{odd_dir}/book_lines.parquet")
+    books = sorted({b for b, _ in want})
+    lines = {w: ", ".join([w, *(":".join(map(str, want.get((b, w), []))) for b in books)]) for _, w in want}
+    path = str(tmp_path / "report")
+    got = {r.word: r.line for r in indexing.global_index_report(spark, odd_dir, report_path=path).collect()}
+    assert got == lines
+    written = [ln.rstrip("\n") for p in sorted(glob.glob(f"{path}/part-*")) for ln in open(p, encoding="utf-8")]
+    assert written == [", ".join(["Word", *map(str, books)]), *(lines[w] for w in sorted(lines))]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+import tempfile
+
 import pytest
 
 from lumenfold.jobs import graph, harmonize, indexing, leaderboards, retail, weather
@@ -19,7 +24,7 @@ STORES = [
     (leaderboards.extra_base_leader, ["extra_base_totals"]),
     (leaderboards.cohort_hits_leader, ["cohort_hits"]),
     (leaderboards.season_team_batting, ["season_team_batting"]),
-    (retail.invoice_line_checks, ["invoice_line_checks", "sales", "sales_quarantine"]),
+    (retail.invoice_line_checks, ["sales", "sales_quarantine"]),
     (graph.friend_edges, ["friend_edges"]),
     (weather.weather_readings, ["weather_readings"]),
     (harmonize.harmonize_sources, ["station_readings"]),
@@ -41,3 +46,21 @@ def test_sales_and_quarantine_split_every_line(spark, sf0001):
     total = spark.read.parquet(f"{sf0001}/invoice_lines.parquet").count()
     assert spark.table("sales").count() + spark.table("sales_quarantine").count() == total
     assert spark.table("sales_quarantine").filter("reason IS NULL").count() == 0
+
+
+STORE_TWICE = """
+import sys
+from pyspark.sql import SparkSession
+from lumenfold.jobs import graph
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.sql.warehouse.dir", sys.argv[2]).getOrCreate())
+print("rows", graph.friend_edges(spark, sys.argv[1]).count(), spark.table("friend_edges").count())
+"""
+
+
+def test_a_new_session_replaces_the_tables_of_an_earlier_one(sf0001):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    said = [subprocess.run([sys.executable, "-c", STORE_TWICE, sf0001, warehouse], cwd=root, capture_output=True,
+                           text=True, check=True).stdout for _ in range(2)]
+    assert "rows" in said[0] and said[0] == said[1]

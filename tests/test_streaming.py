@@ -65,6 +65,22 @@ def test_stream_restart_matches_batch(spark, odd_dir, table, stream_job, batch_j
     assert again.count() == final.count()
 
 
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd_dir):
+    src_dir = tempfile.mkdtemp(prefix="stream-src-folder-")
+    folder = os.path.join(src_dir, "bars.parquet")
+    os.mkdir(folder)
+    files = _split(os.path.join(odd_dir, "bars.parquet"), "part", folder, 4)
+    home = tempfile.mkdtemp(prefix="stream-home-folder-")
+    _arrive(files[::2])
+    st.latest_price_stream(spark, src_dir, location=home, max_files=1)
+    _arrive(files[1::2])
+    final = st.latest_price_stream(spark, src_dir, location=home, max_files=1)
+    expected = markets.latest_price(spark, odd_dir)
+    assert normalise([tuple(r) for r in final.select(expected.columns).collect()]) == normalise(
+        [tuple(r) for r in expected.collect()]
+    )
+
+
 def test_snapshot_batch_replay_rebuilds_from_history(spark):
     from lumenfold.streaming import changelog
 
