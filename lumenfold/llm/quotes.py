@@ -36,7 +36,7 @@ def own_text(text: Column) -> Column:
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line, i: ~line.rlike(MARKS) & ~(
         line.rlike(INTRODUCTION) & F.coalesce(F.get(lines, i + 1).rlike(MARKS), F.lit(False))))
-    return F.trim(F.array_join(kept, "\n"))
+    return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
 def link_quotes(messages: DataFrame, key: str, sent: str, text: str, scope: str | None = None) -> DataFrame:
