@@ -37,7 +37,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut passages of 200 bytes and more that occur elsewhere; documents left blank go."""
     cut = repeats.cut_repeats(docs, length=200, whole_characters=True)
     text = F.col("kept").cast("string")
-    return (cut.withColumn("text", text).filter(F.trim("text") != "")
+    return (cut.withColumn("text", text).filter(F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
