@@ -67,15 +67,17 @@ def link_quotes(messages: DataFrame, key: str, sent: str, text: str, scope: str
     parents = votes.groupBy("id").agg(F.min_by("author", F.struct("level", -F.col("lines"), "author")).alias("author"))
     links = cut_lineage(parents.select("id", F.col("author.id").alias("reply_to"), F.col("author.id").alias("top"),
                                        F.lit(1).cast("bigint").alias("depth")), "links")
-    while True:
-        # each round doubles the distance that `top` looks back
-        above = links.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        further = cut_lineage(links.join(above, "top", "left").select(
+    climbing, settled = links, links.limit(0)
+    while not climbing.isEmpty():
+        # each round doubles the distance that `top` looks back; messages at their first one drop out
+        above = climbing.unionByName(settled).select(
+            F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
+        seen = cut_lineage(climbing.join(above, "top", "left").select(
             "id", "reply_to", F.coalesce("higher", "top").alias("top"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")), "links")
-        links = further.drop("moved")
-        if further.filter("moved").isEmpty():
-            break
+        climbing = seen.filter("moved").drop("moved")
+        settled = settled.unionByName(seen.filter("not moved").drop("moved"))
+    links = settled
     added = ["reply_to", "conversation", "depth", "own_text"]
     kept = messages.select(*(F.col(f"`{c}`") for c in messages.columns if c not in added or c in (key, sent, text)))
     links = links.select(F.col("id").alias("_id"), "reply_to", "top", F.col("depth").alias("_depth"))
