@@ -89,11 +89,11 @@ def global_index_lines(merged: DataFrame) -> DataFrame:
     """
     order = Window.orderBy("book_id")  # one row per book
     places = merged.select("book_id").distinct().withColumn("place", F.row_number().over(order))
-    last = places.agg(F.max("place").alias("last"))
+    last = F.lit(places.agg(F.max("place")).first()[0])
     held = merged.join(places, "book_id").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("place", "pages"))).alias("held"))
     before = F.struct(F.lit("").alias("text"), F.lit(0).alias("place"))
     filled = F.aggregate("held", before, lambda done, book: F.struct(
         F.concat(done["text"], F.repeat(F.lit(", "), book["place"] - done["place"]), book["pages"]).alias("text"),
         book["place"].alias("place")))
-    return held.crossJoin(F.broadcast(last)).withColumn("filled", filled).select("word", F.concat(
-        "word", "filled.text", F.repeat(F.lit(", "), F.col("last") - F.col("filled.place"))).alias("line"))
+    return held.withColumn("filled", filled).select("word", F.concat(
+        "word", "filled.text", F.repeat(F.lit(", "), last - F.col("filled.place"))).alias("line"))
