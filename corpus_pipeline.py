@@ -28,9 +28,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows are told apart by their place in the files, so that of a row stored
+    twice one stays, and a row without an id is kept unless a row with one is like it.
+    """
+    if not docs.inputFiles():
+        docs = cut_lineage(docs, "documents")
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    keyed = rows.select("text", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row").alias("_key"))
+    groups = simhash.near_duplicates(keyed, key="_key", words=4, distance=4)
+    first = groups.filter("_key = component_id").select("_key._row")
+    # hashing the numbers saves sorting the texts
+    return rows.join(first.hint("shuffle_hash"), "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
