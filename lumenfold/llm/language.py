@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.buffers import flat_bytes, row_slices
+from lumenfold.llm.samples import first_by_hash
 
 BUCKETS = 8192
 UNDETERMINED = "und"
@@ -81,9 +82,8 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     letter, teach nothing. A model without a single text finds every text undetermined.
     """
     known = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(language).alias("l")).dropna()
-    order = F.row_number().over(_by_hash("l", "k"))
     # ranking moves keys only; the texts of the few chosen keys are read afterwards
-    chosen = known.select("k", "l").withColumn("n", order).filter(F.col("n") <= per_language).select("k", "l").distinct()
+    chosen = first_by_hash(known.select("k", "l"), "l", "k", per_language).distinct()
     rows = known.join(F.broadcast(chosen), ["k", "l"]).select("l", sparse_counts("t").alias("v")).toArrow()
     languages = np.array(rows["l"].to_pylist(), object)
     counts = np.zeros((len(languages), BUCKETS), np.float32)
@@ -109,12 +109,6 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     return LanguageModel(idf, np.stack(centroids).astype(np.float32), names, np.array(limits))
 
 
-def _by_hash(group: str, key: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-
-
 def sparse_counts(text: str) -> Column:
     """The non-zero trigram counts of a text, each packed as ``bucket << 32 | count``."""
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.buffers import flat_bytes
+from lumenfold.llm.samples import first_by_hash
+from lumenfold.sources import cut_lineage
 
 BUCKETS = 1 << 16
 
@@ -153,19 +155,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     nothing. If either label has no row, every text gets the same score: the
     share of good texts, counted with one more row of each kind.
     """
-    from pyspark.sql import Window
-
     # the texts of the few chosen keys are read last; until then only keys and labels move
     texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).filter(F.col("t").isNotNull())
     known = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("l")).filter(F.col("l").isin(0, 1))
-    known = texts.select("k").join(known, "k")
+    known = cut_lineage(texts.select("k").join(known, "k"), "labelled")
     shares = {row["l"]: row["count"] for row in known.groupBy("l").count().collect()}
     if len(shares) < 2:
         odds = (shares.get(1, 0) + 1) / (shares.get(0, 0) + 1)
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, float(np.log(odds)))
-    ranked = known.select("k", "l").withColumn(
-        "n", F.row_number().over(Window.partitionBy("l").orderBy(F.xxhash64("k"), "k")))
-    chosen = ranked.filter(F.col("n") <= per_label).select("k", "l").distinct()
+    chosen = first_by_hash(known, "l", "k", per_label).distinct()
 
     @F.arrow_udf("array<int>")
     def described(column: pa.Array) -> pa.Array:
