@@ -201,3 +201,19 @@ def test_birthplace_totals_null_modes(spark):
     row = {r.place: r.total for r in lb.place_extra_bases(batting, people, "row").collect()}
     assert column == {"Town/ST": 6}
     assert row == {"Town/ST": 4}
+
+
+def test_import_check_names_what_is_wrong_with_a_value(spark):
+    # made-up station lines; the file has no wind column
+    rows = [("s", 1, "Year,Month,Day,TimeCST,TemperatureC"), ("s", 2, "2006,3,1,12:05 am,-102"),
+            ("s", 3, "2006,x,,13:00 PM,-101"), ("s", 4, " "), ("s", 5, "2006,3,2")]
+    lines = spark.createDataFrame(rows, "source string, line_no int, line string")
+    layout = harmonize.layouts(lines)
+    invalid = harmonize.invalid_values(lines, layout)
+    got = {(r.line_no, r.field): r.reason for r in invalid.collect()}
+    assert got == {
+        (2, "temperature"): "out_of_range", (2, "wind"): "missing", (3, "month"): "unreadable", (3, "day"): "missing",
+        (3, "time"): "unreadable", (3, "wind"): "missing", (5, "time"): "missing", (5, "temperature"): "missing",
+        (5, "wind"): "missing"}
+    summary = {r.field: (r.data_lines, r.valid) for r in harmonize.import_summary(lines, layout, invalid).collect()}
+    assert summary == {"year": (3, 3), "month": (3, 2), "day": (3, 2), "time": (3, 1), "temperature": (3, 1), "wind": (3, 0)}

@@ -28,6 +28,7 @@ STORES = [
     (graph.friend_edges, ["friend_edges"]),
     (weather.weather_readings, ["weather_readings"]),
     (harmonize.harmonize_sources, ["station_readings"]),
+    (harmonize.station_import_check, ["station_quarantine"]),
     (indexing.page_index, ["book_page_index"]),
     (indexing.global_index, ["global_page_index"]),
 ]
