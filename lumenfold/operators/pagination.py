@@ -200,7 +200,7 @@ def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, f
     token number within the book. Token length is its number of code points.
     ``max_blocks`` is an upper bound on the blocks of one book (for instance
     counted from the line numbers alone); without it the block summaries are
-    materialised and counted.
+    counted.
     """
     if page_len <= 0:
         raise ValueError("page_len must be positive")
@@ -214,17 +214,15 @@ def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, f
         "word",
         F.char_length("word").alias("len"),
     )
-    level = (
+    # every level is read twice (up-sweep and down-sweep): write it once
+    level = cut_lineage(
         blocked.select("book_id", "block", "line_no", "k", "len")
         .groupBy("book_id", "block")
-        .applyInPandas(_summaries(page_len), LEVEL_SCHEMA)
+        .applyInPandas(_summaries(page_len), LEVEL_SCHEMA),
+        "page-blocks",
     )
     if max_blocks is None:
-        level = cut_lineage(level, "page-blocks")
         max_blocks = level.groupBy("book_id").count().agg(F.max("count")).first()[0] or 0
-    elif max_blocks > fan_out:
-        # every level is read twice (up-sweep and down-sweep): write it once
-        level = cut_lineage(level, "page-blocks")
     # up-sweep: compose groups of fan_out tables until a book has at most fan_out
     widest = max_blocks
     levels = [level]
