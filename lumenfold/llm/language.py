@@ -4,8 +4,9 @@ A text becomes a TF-IDF vector of its letter trigrams (hashed, scaled to unit
 length). Each language has several centroids, found by clustering labelled
 texts, so that a language written in different styles is not averaged into
 one blurred point. The predicted language is that of the centroid with the
-largest cosine; a text further away than any labelled text of that language
-reasonably is gets rejected.
+largest cosine. Longer texts come closer to the centroids of their language,
+so a text is rejected if its cosine is far below what labelled texts of that
+language and about that length reach.
 """
 
 from __future__ import annotations
@@ -30,13 +31,24 @@ _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(25
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit-length ``centroids`` (one row each), their ``languages``, and the
-    largest cosine distance at which each still accepts a text."""
+    """Unit-length ``centroids`` (one row each), their ``languages``, and for each
+    language the least cosine it accepts (second array) at some numbers of
+    distinct trigrams (first array, rising)."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    max_distance: np.ndarray
+    least: dict[str, tuple[np.ndarray, np.ndarray]]
+
+    def accepts(self, nearest: np.ndarray, cosines: np.ndarray, trigrams: np.ndarray) -> np.ndarray:
+        """Whether texts of so many distinct ``trigrams`` are close enough to their ``nearest`` centroid."""
+        names, accepted = np.array(self.languages, object)[nearest], np.zeros(len(nearest), bool)
+        for name, (lengths, least) in self.least.items():
+            own = names == name
+            # below the shortest length known, cosines fall with the root of the length
+            shorter = np.sqrt(np.minimum(1, trigrams[own] / lengths[0]))
+            accepted[own] = cosines[own] >= np.interp(trigrams[own], lengths, least) * shorter
+        return accepted
 
 
 def trigram_counts(column: pa.Array) -> np.ndarray:
@@ -73,6 +85,29 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def unseen_cosines(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The cosine of each vector to the nearest centroid, had that been found without the vector."""
+    cosines = vectors @ centroids.T
+    nearest = cosines.argmax(axis=1)
+    sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centroids))])
+    rest = sums[nearest] - vectors
+    norms = np.linalg.norm(rest, axis=1)
+    # a vector alone in its cluster leaves no centroid there
+    cosines[np.arange(len(vectors)), nearest] = np.where(
+        norms > 1e-3, (rest * vectors).sum(axis=1) / np.maximum(norms, 1e-3), 0)
+    return cosines.max(axis=1)
+
+
+def least_cosines(cosines: np.ndarray, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Half the cosine that 95 % of the texts of a length exceed, for up to ten lengths.
+
+    The half leaves room for texts partly in another language.
+    """
+    groups = np.array_split(np.argsort(trigrams, kind="stable"), min(10, max(1, len(trigrams) // 20)))
+    return (np.array([np.median(trigrams[g]) for g in groups]),
+            np.array([np.quantile(cosines[g], 0.05) / 2 for g in groups]))
+
+
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
         per_language: int = 500, centroids_per_language: int = 4) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language.
@@ -93,20 +128,17 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     seen = counts.any(axis=1)
     languages, counts = languages[seen], counts[seen]
     if not len(languages):
-        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((1, BUCKETS), np.float32), [UNDETERMINED], np.zeros(1))
+        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((1, BUCKETS), np.float32), [UNDETERMINED], {})
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors = tfidf(counts, idf)
-    centroids, names, limits = [], [], []
+    centroids, names, least = [], [], {}
     for name in sorted(set(languages)):
         own = vectors[languages == name]
-        for centroid in cluster(own, centroids_per_language):
-            centroids.append(centroid)
-            names.append(name)
-        # a quarter of the cosine of the least typical labelled texts: short texts share few trigrams
-        # with any centroid and are still of that language
-        least = np.quantile((own @ np.stack(centroids[-centroids_per_language:]).T).max(axis=1), 0.001)
-        limits += [1 - max(0.0, float(least)) / 4] * (len(names) - len(limits))
-    return LanguageModel(idf, np.stack(centroids).astype(np.float32), names, np.array(limits))
+        found = cluster(own, centroids_per_language)
+        centroids.append(found)
+        names += [name] * len(found)
+        least[name] = least_cosines(unseen_cosines(own, found), np.count_nonzero(counts[languages == name], axis=1))
+    return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), names, least)
 
 
 def sparse_counts(text: str) -> Column:
@@ -131,22 +163,24 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: st
     ``score`` is the cosine to the nearest centroid, 0 to 1. A null text or one
     without a letter gets the name ``und`` and score 0 and is not accepted.
     ``accepted`` is false too where the nearest centroid is further away than
-    the model allows. An existing column named ``into`` is replaced.
+    the model allows for a text of that length. An existing column named ``into`` is replaced.
     """
 
     @F.arrow_udf("name string, score double, accepted boolean")
     def nearest(column: pa.Array) -> pa.Array:
         column = column.fill_null("")
         lettered = np.asarray(pc.match_substring_regex(column, r"\pL").to_numpy(zero_copy_only=False), bool)
-        best, score = np.zeros(len(column), np.int64), np.zeros(len(column))
+        best, score, trigrams = np.zeros(len(column), np.int64), np.zeros(len(column)), np.zeros(len(column))
         _, offsets = flat_bytes(column)
         for a, b in row_slices(offsets, 256, 4 << 20):
-            cosines = tfidf(trigram_counts(column.slice(a, b - a)), model.idf) @ model.centroids.T
+            counts = trigram_counts(column.slice(a, b - a))
+            trigrams[a:b] = np.count_nonzero(counts, axis=1)
+            cosines = tfidf(counts, model.idf) @ model.centroids.T
             best[a:b] = cosines.argmax(axis=1)
             score[a:b] = cosines.max(axis=1)
         score = np.where(lettered, np.clip(score, 0, 1), 0.0)
         names = np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED)
-        accepted = lettered & (1 - score <= model.max_distance[best])
+        accepted = lettered & model.accepts(best, score, trigrams)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(score), pa.array(accepted)], ["name", "score", "accepted"])
 

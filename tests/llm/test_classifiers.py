@@ -29,6 +29,26 @@ def test_language_of_unseen_texts(spark):
     assert {r.language.name for r in language.identify(df, nothing).collect()} == {"und"}
 
 
+def test_texts_of_a_language_not_learned_are_rejected(spark):
+    rng = random.Random(4)
+    # made-up languages of 300 random words each; "dd" is not learned and borrows a tenth of its words from "aa"
+    words = {lang: ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(3, 8))) for _ in range(300)]
+             for lang in ("aa", "bb", "dd")}
+    words["dd"][:30] = words["aa"][:30]
+
+    def text(lang: str, count: int) -> str:
+        return " ".join(rng.choices(words[lang], k=count))
+
+    labelled = [(text(lang, rng.choice([2, 5, 20, 80, 200])), lang) for lang in ("aa", "bb") for _ in range(200)]
+    model = language.fit(spark.createDataFrame([(i, *row) for i, row in enumerate(labelled)], "doc_id int, text string, lang string"))
+    new = [("learned", text(lang, count)) for lang in ("aa", "bb") for count in (3, 10, 50, 150) for _ in range(10)]
+    new += [("mixed", text("aa", count) + " " + text("bb", count)) for count in (10, 50, 100) for _ in range(10)]
+    new += [("unknown", text("dd", count)) for count in (50, 100, 200) for _ in range(20)]
+    found = language.identify(spark.createDataFrame(new, "kind string, text string"), model).collect()
+    kept = {kind: [r.language.accepted for r in found if r.kind == kind] for kind in ("learned", "mixed", "unknown")}
+    assert all(kept["learned"]) and all(kept["mixed"]) and sum(kept["unknown"]) <= 0.05 * len(kept["unknown"])
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     good = texts(rng, "aa", 150)
