@@ -1,18 +1,19 @@
 """Conversations rebuilt from messages that quote each other.
 
 Replies carry the text they answer as lines that start with ``>``, one mark
-for each level. Every quoted line is looked up, by the hash of its normalised
-text, among the lines that earlier messages wrote themselves; the message that
-wrote most of the least deeply quoted lines is the one replied to. Following
-these links gives the conversations and the depth of each message, and the
-quotes themselves are taken out.
+for each level. What is quoted least deeply names the message replied to: the
+one whose whole own text it is, best with the same quotes below it, or else the
+one that wrote most of its lines. All are looked up by the hash of the
+normalised text, and each belongs to the last earlier message that wrote it.
+Following these links gives the conversations and the depth of each message,
+and the quotes themselves are taken out.
 
 Everything here is a DataFrame operation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.sources import cut_lineage
@@ -39,6 +40,52 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
+def passages(text: Column) -> Column:
+    """What a message says at each level, as an array of ``level``, ``kind`` and ``said``, a hash.
+
+    Kind 0 is all the lines of a level with those of the next, kind 1 all the
+    lines of a level, and kind 2 a single line. Level 0 is the message's own.
+    """
+    def of_lines(lines: Column) -> Column:
+        def at(level: Column) -> Column:
+            # the line that introduces a quote is not part of what was said
+            return F.transform(F.filter(lines, lambda x: (x["level"] == level) & ~x["said"].rlike(INTRODUCTION)), lambda x: x["said"])
+
+        def row(level: Column, kind: int, said: Column) -> Column:
+            return F.struct(level.alias("level"), F.lit(kind).alias("kind"), said.alias("said"))
+
+        levels = F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])),
+                             lambda level: F.struct(level.alias("level"), at(level).alias("own"), at(level + 1).alias("next")))
+        levels = F.filter(levels, lambda x: F.size(x["own"]) > 0)
+        return F.concat(
+            F.transform(F.filter(levels, lambda x: F.size(x["next"]) > 0), lambda x: row(x["level"], 0, F.xxhash64(x["own"], F.lit("\n"), x["next"]))),
+            F.transform(levels, lambda x: row(x["level"], 1, F.xxhash64(x["own"]))),
+            F.transform(lines, lambda x: row(x["level"], 2, F.xxhash64(x["said"]))))
+
+    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(quote_level(line).alias("level"), normalised(line).alias("said")))
+    # an array of one array binds the lines to a name, so that they are taken apart once
+    return F.flatten(F.transform(F.array(F.filter(lines, lambda x: x["said"] != "")), of_lines))
+
+
+def earlier_authors(said: DataFrame, by: list[str]) -> DataFrame:
+    """The quoting rows of ``said`` with the ``first`` and ``last`` author before them of the same ``by``.
+
+    Rows have ``at``, ``id`` and ``writes``, false where they quote. They are cut
+    into ranges, so that no task holds all rows of something said very often.
+    """
+    order = ["at", "writes", "id"]  # what is written at the time of a quote comes after it
+    ranges = cut_lineage(said.repartitionByRange(*by, *order).withColumn("part", F.spark_partition_id()), "quotes")
+    author = F.when(F.col("writes"), F.struct("at", "id"))
+    # only what lies across the border of two ranges has authors in a range before: a row a border at most
+    before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.groupBy(*by, "part").agg(F.min(author).alias("least"), F.max(author).alias("most")).select(
+        *by, "part", F.min("least").over(before).alias("least"), F.max("most").over(before).alias("most")).filter("most IS NOT NULL")
+    within = Window.partitionBy(*by, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = ranges.withColumns({"first": F.first(author, True).over(within), "last": F.last(author, True).over(within)})
+    return found.filter("not writes").join(F.broadcast(carried), [*by, "part"], "left").withColumns({
+        "first": F.coalesce("least", "first"), "last": F.coalesce("last", "most")}).filter("last IS NOT NULL")
+
+
 def link_quotes(messages: DataFrame, key: str, sent: str, text: str, scope: str | None = None) -> DataFrame:
     """Find what each message replies to and order the conversations.
 
@@ -47,24 +94,23 @@ def link_quotes(messages: DataFrame, key: str, sent: str, text: str, scope: str
     ``depth`` (0 for the first) and ``own_text``. Sorted by ``conversation``,
     ``depth`` and ``sent``, every message follows the one it answers.
 
-    ``sent`` orders the messages; only earlier ones can be quoted. A line that
-    several wrote belongs to the first of them within ``scope``, such as a
-    mailbox or a channel, or among all messages without one. ``key`` must be
+    ``sent`` orders the messages; only earlier ones can be quoted. What several
+    wrote belongs to the last of them before the quote within ``scope``, such as
+    a mailbox or a channel, or among all messages without one. ``key`` must be
     unique: of repeated keys one row's links hold for all. Null texts have no
     lines; rows with a null key or ``sent`` neither quote nor are quoted.
     """
     within = F.col(scope) if scope else F.lit(0)
-    lines = messages.select(
+    said = messages.select(
         F.col(key).alias("id"), F.col(sent).alias("at"), within.alias("scope"),
-        F.explode(F.split(text, "\n")).alias("line")).dropna(subset=["id", "at", "line"])
-    lines = lines.select("id", "at", "scope", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("said"))
-    lines = lines.filter("said <> ''").withColumn("said", F.xxhash64("said"))
-    # one row per line however many wrote it, so a frequent line does not multiply
-    authors = lines.filter("level = 0").groupBy("scope", "said").agg(F.min(F.struct("at", "id")).alias("author"))
-    quoted = lines.filter("level > 0").groupBy("scope", "said", "id", "at").agg(F.min("level").alias("level"))
-    found = quoted.join(authors, ["scope", "said"]).filter("author.at < at")
-    votes = found.groupBy("id", "author").agg(F.min("level").alias("level"), F.count("*").alias("lines"))
-    parents = votes.groupBy("id").agg(F.min_by("author", F.struct("level", -F.col("lines"), "author")).alias("author"))
+        F.explode(passages(F.col(text))).alias("part")).select("id", "at", "scope", "part.*").dropna()
+    # one row per line and message, and one author for each, so a frequent line does not multiply
+    said = said.groupBy("scope", "kind", "said", "id", "at", (F.col("level") == 0).alias("writes")).agg(F.min("level").alias("level"))
+    votes = earlier_authors(said, ["scope", "kind", "said"]).groupBy("id", "level", "kind", F.col("last").alias("author")).agg(
+        F.count_if(F.col("first") == F.col("last")).alias("only"), F.count("*").alias("lines"))
+    # lines that no other message wrote before count first
+    parents = votes.groupBy("id").agg(
+        F.max_by("author", F.struct(-F.col("level"), -F.col("kind"), "only", "lines", "author")).alias("author"))
     links = cut_lineage(parents.select("id", F.col("author.id").alias("reply_to"), F.col("author.id").alias("top"),
                                        F.lit(1).cast("bigint").alias("depth")), "links")
     climbing, settled = links, links.limit(0)

@@ -56,3 +56,34 @@ def test_replies_follow_what_they_quote(spark):
     assert got[5] == (None, 5, 0, "hello") and got[6] == (None, 6, 0, None)
     assert got[7] == (1, 1, 1, "Late answer") and len(got) == 8
     assert quotes.link_quotes(df.limit(0), "mail", "sent", "text").count() == 0
+
+
+def test_replies_to_messages_that_repeat_earlier_lines(spark):
+    # made-up mails: the id, the one it answers, and the text
+    rows = [
+        (0, None, "Hi all\na1\na2"), (1, None, "Hi all\nb1"),
+        (2, 1, "> Hi all\n> b1\n> > Hi all\n> > a1\n> > a2\nfine"),
+        (3, 0, "> Hi all\n> a1\npart of it"),
+        (4, 0, "Yes\nAnn wrote:\n> Hi all\n> a1\n> a2"), (5, 1, "Yes\nBob wrote:\n> Hi all\n> b1"),
+        (6, 4, "> Yes\n> Ann wrote:\n> > Hi all\n> > a1\n> > a2\ngood"), (7, 5, "> Yes\nthe last of them"),
+    ]
+    df = spark.createDataFrame([(i, text) for i, _, text in rows], "id bigint, text string")
+    got = {r.id: r.reply_to for r in quotes.link_quotes(df, "id", "id", "text").collect()}
+    assert got == {i: parent for i, parent, _ in rows}
+
+
+def test_authors_are_found_across_ranges(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), rng.randint(0, 300), i, rng.random() < 0.3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "said int, at int, id int, writes boolean")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: (tuple(r.first), tuple(r.last)) for r in quotes.earlier_authors(df, ["said"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = {}
+    for said, at, i, writes in rows:
+        authors = [(t, k) for s, t, k, w in rows if w and s == said and t < at]
+        if not writes and authors:
+            expected[i] = (min(authors), max(authors))
+    assert got == expected
