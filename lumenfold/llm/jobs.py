@@ -33,8 +33,13 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bins of 8,192 bytes for all documents; a bin never holds two documents of a source or two copies."""
-    return packing.pack(read_table(spark, base_dir, "documents"), capacity=8192)
+    """Bins of 8,192 bytes for all documents; a bin never holds two documents of a source or of a near-duplicate group."""
+    docs = read_table(spark, base_dir, "documents")
+    # what packing needs travels as the key, so that repeated ids need no join; lower case makes copies in capitals alike
+    items = docs.select(F.struct("doc_id", "source", F.octet_length("text").alias("length")).alias("item"), F.lower("text").alias("text"))
+    groups = simhash.near_duplicates(items, key="item", words=4, distance=4)
+    return packing.pack(groups.select("item.*", F.xxhash64("component_id").alias("cluster")),
+                        length=F.col("length"), cluster=F.col("cluster"), capacity=8192)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from lumenfold.llm import packing, quotes
+from lumenfold.llm import jobs, packing, quotes
 
 
 def test_best_fit_takes_the_tightest_compatible_bin():
@@ -40,6 +40,21 @@ def test_packing_keeps_every_byte_apart_from_its_like(spark):
             assert len(kinds) == len(set(kinds))
 
 
+def test_near_copies_from_different_sources_get_different_bins(spark, tmp_path):
+    rng = random.Random(6)
+    rows = []
+    for i in range(10):
+        words = ["é" + "".join(rng.choices("abcdefgh", k=4)) for _ in range(550)]
+        changed = [*words[:300], "other", *words[301:]]
+        rows += [(3 * i, " ".join(words), "a"), (3 * i + 1, " ".join(changed), "b"), (3 * i + 2, " ".join(words).upper(), "c")]
+    rows.append(rows[0])  # a row stored twice
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = jobs.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted(p.doc_id for p in pieces) == sorted(row[0] for row in rows)
+    held = [(p.bin, p.doc_id // 3) for p in pieces]
+    assert len(set(held)) == len(held) and len({b for b, _ in held}) < len(held)
+
+
 def test_replies_follow_what_they_quote(spark):
     # made-up mails
     rows = [
