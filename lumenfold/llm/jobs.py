@@ -6,6 +6,7 @@ Each job is ``job(spark, base_dir) -> DataFrame`` and reads whole tables
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from pathlib import Path
@@ -13,8 +14,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.llm import bpe, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files
-from lumenfold.sources import checkpoint_root, read_table
+from lumenfold.llm import (
+    bpe, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files, vector_codes,
+)
+from lumenfold.sources import checkpoint_root, cut_lineage, read_table
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -106,3 +109,14 @@ def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = read_table(spark, base_dir, "embeddings").filter(finite).select("vec_id", steps.alias("steps"))
     return inner_products.largest_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), "vec_id", "steps", k=5)
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 4-byte code for every vector, its error, the error summed over equal labels, and the codebooks' checksum."""
+    vectors = read_table(spark, base_dir, "embeddings").select(F.struct("vec_id", "label").alias("item"), "embedding")
+    found, books = vector_codes.compress(vectors, "item", "embedding")
+    codes = cut_lineage(found.select("item.*", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
