@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.llm import (
-    bpe, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files, vector_codes,
+    bpe, divergence, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files, vector_codes,
 )
 from lumenfold.sources import checkpoint_root, cut_lineage, read_table
 
@@ -120,3 +120,9 @@ def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     checksum = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
     return codes.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each apart."""
+    found = divergence.divergence(read_table(spark, base_dir, "documents"))
+    return found.withColumnRenamed("language", "lang")
