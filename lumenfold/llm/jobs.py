@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.llm import (
-    bpe, divergence, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files, vector_codes,
+    bpe, divergence, inner_products, language, neighbours, packing, quality, repeats, simhash, token_files, toxicity,
+    vector_codes,
 )
 from lumenfold.sources import checkpoint_root, cut_lineage, read_table
 
@@ -126,3 +127,11 @@ def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the words that set each apart."""
     found = divergence.divergence(read_table(spark, base_dir, "documents"))
     return found.withColumnRenamed("language", "lang")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned without the third that is held out; 1 from 0.7 on."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", _held_out(3, 1).alias("held_out"))
+    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.fit(docs.filter("not held_out"), labels), into="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
