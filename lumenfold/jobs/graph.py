@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.plans import graph as gr
+from lumenfold.plans.influence import influence
 from lumenfold.sources import cut_lineage, read_table, store_table
 
 
@@ -73,3 +74,8 @@ SELECT ids.id AS person,
       (NOT EXISTS (SELECT 1 FROM f WHERE f.src = e.dst AND f.dst = e.src)))) AS one_sided
 FROM ids
 """
+
+
+def influential_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everybody's influence: who is listed by many people, and by influential ones."""
+    return influence(_lines(spark, base_dir))
