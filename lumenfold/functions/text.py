@@ -20,6 +20,12 @@ def ws_tokens(text) -> Column:
     return F.regexp_extract_all(_c(text), F.lit(r"\S+"), 0)
 
 
+def bare_words(text) -> Column:
+    """Upper-cased words without anything but letters, marks and numbers at their ends; no empty ones."""
+    edges = r"^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$"
+    return F.filter(F.transform(ws_tokens(F.upper(_c(text))), lambda t: F.regexp_replace(t, edges, "")), lambda t: t != "")
+
+
 def split_keep_empty(text) -> Column:
     """Split at every single space and tab, keeping empty tokens (k separators give k + 1 tokens)."""
     return F.split(_c(text), "[ \t]", -1)

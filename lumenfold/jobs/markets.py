@@ -174,3 +174,28 @@ TRADE_SCHEDULE_SQL = "WITH " + _LATEST + "," + _screen_sql(0.01, 0.05) + "," + _
 SELECT sc.ticker, movement, mean_stdev, close, trough_hour AS buy_hour, peak_hour AS sell_hour
 FROM sc JOIN pt ON sc.ticker = pt.ticker
 """
+
+
+def trading_hours_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly gains of trading in each ticker's usual hours, learned from earlier months only."""
+    return mk.trading_hours_backtest(cut_lineage(mk.hourly_extremes(_bars(spark, base_dir)), "hourly-extremes"))
+
+
+TRADING_HOURS_BACKTEST_SQL = """
+WITH b AS (SELECT ticker, date, date // 100 AS month, time, time // 100 AS hour, close,
+                  close = MAX(close) OVER (PARTITION BY ticker, date) AS is_peak,
+                  close = MIN(close) OVER (PARTITION BY ticker, date) AS is_trough
+           FROM bars WHERE close > 0),
+m AS (SELECT DISTINCT ticker, month FROM b),
+c AS (SELECT m.ticker, m.month, b.hour, COUNT(*) FILTER (is_peak) AS peaks, COUNT(*) FILTER (is_trough) AS troughs
+      FROM m JOIN b ON b.ticker = m.ticker AND b.month < m.month GROUP BY ALL),
+h AS (SELECT DISTINCT ticker, month,
+             FIRST_VALUE(hour) OVER (PARTITION BY ticker, month ORDER BY troughs DESC, hour) AS buy_hour,
+             FIRST_VALUE(hour) OVER (PARTITION BY ticker, month ORDER BY peaks DESC, hour) AS sell_hour FROM c),
+f AS (SELECT ticker, date, month, hour, close AS price FROM b
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY ticker, date, hour ORDER BY time, close) = 1)
+SELECT ticker, month, CAST(buy_hour AS INTEGER) AS buy_hour, CAST(sell_hour AS INTEGER) AS sell_hour,
+       COUNT(*) AS days, AVG((s.price - b.price) / b.price) AS mean_gain
+FROM h JOIN f b USING (ticker, month) JOIN f s USING (ticker, month, date)
+WHERE b.hour = buy_hour AND s.hour = sell_hour GROUP BY ticker, month, buy_hour, sell_hour
+"""

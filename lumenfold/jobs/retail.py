@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.plans import retail as rt
-from lumenfold.sources import read_table, store_table
+from lumenfold.sources import cut_lineage, read_table, store_table
 
 
 def invoice_line_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,3 +62,21 @@ SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS month_no, CO
        ANY_VALUE(cohort_size) AS cohort_size, COUNT(*) / ANY_VALUE(cohort_size) AS share
 FROM a JOIN f USING (customer_id) JOIN z USING (cohort) GROUP BY 1, 2
 """
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product, the five products to offer beside it."""
+    sales = rt.valid_sales(read_table(spark, base_dir, "invoice_lines"))
+    return rt.bought_together(cut_lineage(rt.baskets(sales), "baskets"))
+
+
+BOUGHT_TOGETHER_SQL = "WITH " + _CHECKS + """,
+m AS (SELECT DISTINCT invoice, stock_code FROM k WHERE reason IS NULL),
+z AS (SELECT stock_code, COUNT(*) AS n FROM m GROUP BY 1),
+t AS (SELECT a.stock_code, b.stock_code AS companion, COUNT(*) AS together
+      FROM m a JOIN m b ON a.invoice = b.invoice AND a.stock_code <> b.stock_code GROUP BY 1, 2),
+o AS (SELECT t.*, together / (x.n + y.n - together) AS overlap
+      FROM t JOIN z x ON x.stock_code = t.stock_code JOIN z y ON y.stock_code = t.companion)
+SELECT stock_code, CAST(ROW_NUMBER() OVER (PARTITION BY stock_code ORDER BY overlap DESC, companion) AS INTEGER) AS position,
+       companion, together, overlap FROM o QUALIFY position <= 5
+"""

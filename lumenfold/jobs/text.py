@@ -107,6 +107,23 @@ def uncommon_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 UNCOMMON_WORD_COUNTS_SQL = "WITH " + _UNCOMMON + "SELECT * FROM u"
 
+
+def book_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that most set each book apart from the other books."""
+    return tx.book_keywords(_lines(spark, base_dir))
+
+
+_EDGES = r"^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$"
+BOOK_KEYWORDS_SQL = f"""
+WITH t AS (SELECT book_id, regexp_replace(raw, '{_EDGES}', '', 'g') AS word
+           FROM (SELECT book_id, {_WS_TOKENS.format(x=_UP)} AS raw FROM book_lines)),
+c AS (SELECT book_id, word, COUNT(*) AS occurrences FROM t WHERE word <> '' AND word NOT IN ({_STOP}) GROUP BY ALL),
+b AS (SELECT *, COUNT(*) OVER (PARTITION BY word) AS books, (SELECT COUNT(DISTINCT book_id) FROM book_lines) AS n FROM c),
+s AS (SELECT *, round(occurrences * ln(n / books), 6) AS score FROM b WHERE books < n)
+SELECT book_id, CAST(ROW_NUMBER() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS INTEGER) AS position,
+       word, occurrences, books, score FROM s QUALIFY position <= 10
+"""
+
 _BOOKS = """
 bk AS (SELECT book_id, ROW_NUMBER() OVER (ORDER BY book_id) AS k FROM (SELECT DISTINCT book_id FROM book_lines)),
 ua AS (SELECT word, occurrences FROM u WHERE book_id = (SELECT book_id FROM bk WHERE k = 1)),

@@ -50,6 +50,21 @@ s AS (SELECT *, CASE WHEN high >= 95 THEN 'Hot' WHEN low <= -10 THEN 'Cold' ELSE
 DAILY_DAY_STATUS_SQL = "WITH " + _DAILY + "SELECT city, date, high, low, status FROM s"
 
 
+def hot_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's hot spells with every city's readings meanwhile: does the heat come everywhere at once?"""
+    return wx.hot_spells(_obs(spark, base_dir))
+
+
+HOT_SPELLS_SQL = "WITH " + _DAILY + """,
+n AS (SELECT city, date, date - CAST(ROW_NUMBER() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS run
+      FROM s WHERE status = 'Hot'),
+p AS (SELECT city, MIN(date) AS start_date, MAX(date) AS end_date, CAST(COUNT(*) AS INTEGER) AS days FROM n GROUP BY city, run)
+SELECT p.*, o.city AS observed_city, COUNT(*) AS readings, AVG(o.temperature_f) AS mean_temp, MAX(o.temperature_f) AS highest
+FROM p JOIN weather_obs o ON make_date(o.year, o.month, o.day) BETWEEN p.start_date AND p.end_date
+WHERE o.temperature_f > -9999 GROUP BY ALL
+"""
+
+
 def extreme_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of Hot, Cold and Neutral days per city."""
     return wx.extreme_day_counts(_obs(spark, base_dir))

@@ -173,6 +173,47 @@ def peak_trough_hours(bars: DataFrame) -> DataFrame:
     return peak.join(trough, "ticker", "inner")
 
 
+def hourly_extremes(bars: DataFrame) -> DataFrame:
+    """Per ticker, date and hour: how many bars close at the day's highest and lowest
+    price, and the close of the hour's earliest bar (the lowest, if bars share that minute).
+    Only closes above 0 count."""
+    day = Window.partitionBy(*DAY)
+    sold = bars.filter("close > 0").select("ticker", "date", "time", "close").select(
+        "*", F.max("close").over(day).alias("high"), F.min("close").over(day).alias("low"))
+    return sold.groupBy("ticker", "date", hour_of_hhmm("time").alias("hour")).agg(
+        F.count_if(F.col("close") == F.col("high")).alias("peaks"),
+        F.count_if(F.col("close") == F.col("low")).alias("troughs"),
+        F.min(F.struct("time", "close"))["close"].alias("price"))
+
+
+def trading_hours_backtest(hourly: DataFrame) -> DataFrame:
+    """What buying in the usual trough hour and selling in the usual peak hour earned, month by month.
+
+    ``hourly`` comes from ``hourly_extremes``. The hours used in a month are
+    those most frequent over all the ticker's earlier months, the earliest among equals:
+    running totals per hour, one row a ticker, hour and month.
+    """
+    hourly = hourly.withColumn("month", F.floor(F.col("date") / 100).cast("int"))
+    counts = hourly.groupBy("ticker", "month", "hour").agg(F.sum("peaks").alias("peaks"), F.sum("troughs").alias("troughs"))
+    # every hour of a ticker in every month of it, so that totals run on through months without the hour
+    grid = counts.select("ticker", "month").distinct().join(counts.select("ticker", "hour").distinct(), "ticker")
+    earlier = Window.partitionBy("ticker", "hour").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    totals = grid.join(counts, ["ticker", "month", "hour"], "left").select("ticker", "month", "hour", *[
+        F.sum(F.coalesce(c, F.lit(0))).over(earlier).alias(c) for c in ("peaks", "troughs")])
+
+    def usual(kind):
+        return -F.max(F.struct(F.col(kind), -F.col("hour")))["col2"]
+
+    hours = totals.filter("peaks IS NOT NULL").groupBy("ticker", "month").agg(
+        usual("troughs").alias("buy_hour"), usual("peaks").alias("sell_hour"))
+    prices = hourly.join(hours, ["ticker", "month"]).filter("hour IN (buy_hour, sell_hour)")
+    days = prices.groupBy("ticker", "month", "buy_hour", "sell_hour", "date").agg(
+        F.max(F.when(F.col("hour") == F.col("buy_hour"), F.col("price"))).alias("buy"),
+        F.max(F.when(F.col("hour") == F.col("sell_hour"), F.col("price"))).alias("sell")).dropna()
+    return days.groupBy("ticker", "month", "buy_hour", "sell_hour").agg(
+        F.count(F.lit(1)).alias("days"), F.avg((F.col("sell") - F.col("buy")) / F.col("buy")).alias("mean_gain"))
+
+
 def screen_candidates(bars: DataFrame, min_move: float = 0.01, max_stdev: float = 0.05) -> DataFrame:
     """Tickers with rounded movement >= min_move and 0 < rounded mean_stdev <= max_stdev,
     with their latest close."""

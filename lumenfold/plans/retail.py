@@ -8,10 +8,11 @@ customer holding a tenth of all lines from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.scalar import is_blank, month_of_mdy, trim_ws
+from lumenfold.operators.pairs import pairs_within
 from lumenfold.operators.ranking import keep_extreme
 
 MONEY = "decimal(38,2)"
@@ -75,3 +76,45 @@ def customer_retention(lines: DataFrame) -> DataFrame:
     counted = active.join(first, "customer_id").groupBy("cohort", number).agg(F.count(F.lit(1)).alias("active"))
     return counted.join(sizes, "cohort").select(
         "cohort", "month_no", "active", "cohort_size", (F.col("active") / F.col("cohort_size")).alias("share"))
+
+
+def baskets(sales: DataFrame) -> DataFrame:
+    """Each product of each invoice once: ``invoice, stock_code``."""
+    return sales.select("invoice", "stock_code").distinct()
+
+
+def bought_together(baskets: DataFrame, k: int = 5, small: int = 20, hot_size: int = 1_000) -> DataFrame:
+    """Per product, the ``k`` others whose invoices overlap most with its own.
+
+    ``overlap`` is the number of invoices with both products over that with
+    either. Counting the pairs of invoices with at most ``small`` products is cheap
+    and gives each product a floor: its k-th overlap can only be higher when all
+    invoices count. The overlap of two products is at most the ratio of their
+    numbers of invoices. Pairs for which that is below both floors are dropped
+    as they are formed, before anything is shuffled or counted. Very long
+    invoices are split over tasks.
+    """
+    sizes = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
+    lengths = baskets.groupBy("invoice").agg(F.count(F.lit(1)).alias("products"))
+    best = Window.partitionBy("stock_code").orderBy(F.desc("overlap"), "companion")
+
+    def ranked(items: DataFrame) -> DataFrame:
+        """The best companions by the pairs of ``items``; ``item`` holds code, n and, if known, floor."""
+        pairs = pairs_within(items, "invoice", "item", hot_size=hot_size)
+        if "floor" in items.schema["item"].dataType.names:
+            most = F.least("a.n", "b.n") / F.greatest("a.n", "b.n")
+            pairs = pairs.filter(most >= F.least("a.floor", "b.floor"))
+        counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+        overlap = F.col("together") / (F.col("a.n") + F.col("b.n") - F.col("together"))
+        sides = F.explode(F.array(F.struct(F.col("a.code").alias("stock_code"), F.col("b.code").alias("companion")),
+                                  F.struct(F.col("b.code").alias("stock_code"), F.col("a.code").alias("companion"))))
+        return counted.select(sides.alias("pair"), "together", overlap.alias("overlap")).select(
+            "pair.*", "together", "overlap").withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k)
+
+    item = [F.col("stock_code").alias("code"), "n"]
+    short = baskets.join(lengths.filter(F.col("products") <= small), "invoice", "left_semi").join(sizes, "stock_code")
+    floors = ranked(short.select("invoice", F.struct(*item).alias("item"))).filter(F.col("position") == k).select(
+        "stock_code", F.col("overlap").alias("floor"))
+    products = sizes.join(floors, "stock_code", "left").na.fill(0.0, "floor")
+    return ranked(baskets.join(products, "stock_code").select("invoice", F.struct(*item, "floor").alias("item"))).select(
+        "stock_code", "position", "companion", "together", "overlap")

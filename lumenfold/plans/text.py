@@ -8,10 +8,10 @@ tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenfold.functions.text import ascii_words, split_keep_empty, vowel_signature, ws_tokens
+from lumenfold.functions.text import ascii_words, bare_words, split_keep_empty, vowel_signature, ws_tokens
 from lumenfold.operators.ranking import keep_extreme, top_k
 
 # Stop words removed from the per-book counts, compared with the whole upper-cased token.
@@ -66,6 +66,24 @@ def uncommon_word_counts(lines: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return _count(tokens, ["book_id", "word"], "occurrences")
 
 
+def book_keywords(lines: DataFrame, k: int = 10, stop_words=STOP_WORDS) -> DataFrame:
+    """The ``k`` words that most set each book apart: frequent in it, found in few other books.
+
+    A word scores ``occurrences * ln(books in all / books that hold it)``, rounded
+    to 6 decimals; equal scores are ordered by word. A word of all books never
+    counts, so a single book has no keywords.
+    """
+    counts = _count(lines.select("book_id", F.explode(bare_words("text")).alias("word")).filter(
+        ~F.col("word").isin(list(stop_words))), ["book_id", "word"], "occurrences")
+    n = lines.agg(F.count_distinct("book_id")).first()[0]
+    spread = _count(counts, ["word"], "books").filter(F.col("books") < n)
+    score = F.round(F.col("occurrences") * F.ln(F.lit(float(n)) / F.col("books")), 6)
+    # only each partition's best k words of a book are shuffled for the ranking
+    position = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("score"), "word"))
+    return counts.join(spread, "word").withColumn("score", score).withColumn("position", position).filter(
+        F.col("position") <= k).select("book_id", "position", "word", "occurrences", "books", "score")
+
+
 def top_shared_word(lines: DataFrame, book_a: int, book_b: int, stop_words=STOP_WORDS) -> DataFrame:
     """Non-stop words of both books maximising min(count_a, count_b), ties kept."""
     counts = uncommon_word_counts(lines.filter(F.col("book_id").isin(book_a, book_b)), stop_words)

@@ -9,7 +9,7 @@ means, and the ties between them, do not depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.scalar import (
@@ -22,6 +22,7 @@ from lumenfold.functions.scalar import (
     wallclock_ts,
     wind_number,
 )
+from lumenfold.operators.intervals import rows_in_spans
 from lumenfold.operators.ranking import keep_extreme, top_k_with_ties
 from lumenfold.operators.relational import drop_sentinels
 from lumenfold.operators.timeseries import forward_window_sum, leading_window, trailing_window
@@ -67,6 +68,28 @@ def extreme_day_counts(obs: DataFrame, hot: float = 95, cold: float = -10) -> Da
     return daily_day_status(obs, hot, cold).groupBy("city", "status").agg(F.count(F.lit(1)).alias("days"))
 
 
+def hot_spells(obs: DataFrame, hot: float = 95) -> DataFrame:
+    """Each city's longest runs of Hot days, and what every city measured while they lasted.
+
+    Readings are summed per city and day first. What is joined to the spells is
+    therefore as large as the calendar, however many readings a day has.
+    """
+    day = F.unix_date(safe_date("year", "month", "day"))
+    daily = valid(obs).groupBy(F.col("city").alias("observed_city"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("temperature_f").cast(EXACT)).alias("total"),
+        F.max("temperature_f").alias("high")).filter("day IS NOT NULL")
+    # within a run, day number and position among the city's hot days rise together
+    position = F.row_number().over(Window.partitionBy("observed_city").orderBy("day"))
+    spells = daily.filter(F.col("high") >= hot).withColumn("run", F.col("day") - position).groupBy(
+        F.col("observed_city").alias("city"), "run").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    return rows_in_spans(daily, spells, "day", "first", "last", width=7).groupBy("city", "first", "last", "observed_city").agg(
+        F.sum("n").alias("readings"), F.sum("total").alias("total"), F.max("high").alias("highest"),
+    ).select(
+        "city", F.date_from_unix_date("first").alias("start_date"), F.date_from_unix_date("last").alias("end_date"),
+        (F.col("last") - F.col("first") + 1).alias("days"), "observed_city", "readings",
+        (F.col("total").cast("double") / F.col("readings")).alias("mean_temp"), "highest")
+
+
 def seasonal_difference(obs: DataFrame, city_a: str, city_b: str) -> DataFrame:
     """Per season, mean temperature of ``city_a`` minus that of ``city_b``, years pooled."""
     temp = F.col("temperature_f").cast(EXACT)
