@@ -7,12 +7,15 @@ from lumenfold.sources.files import (
     read_lines,
     read_numbered_lines,
     read_positional,
+    read_ragged,
 )
 from lumenfold.sources.tables import read_table
 from lumenfold.sources.sinks import (
     store_table,
     write_csv,
     write_report,
+    write_text_files,
+    csv_line,
     output_path,
     checkpoint_root,
     cut_lineage,
@@ -25,10 +28,13 @@ __all__ = [
     "read_lines",
     "read_numbered_lines",
     "read_positional",
+    "read_ragged",
     "read_table",
     "store_table",
     "write_csv",
     "write_report",
+    "write_text_files",
+    "csv_line",
     "output_path",
     "checkpoint_root",
     "cut_lineage",

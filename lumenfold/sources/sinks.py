@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -129,3 +129,28 @@ def write_report(
         ).text(path)
     else:
         df.orderBy(*order_by).select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
+
+
+def write_text_files(df: DataFrame, path: str, line: str, file: str, order_by: list[str]) -> None:
+    """One plain text file of the column ``line`` per value of ``file``, in ``order_by`` order.
+
+    Each lies in a folder ``<file>=<value>`` of the new folder ``path``. A task sorts
+    and writes one file at a time, on disk where it is large.
+    """
+    df.select(file, *order_by, F.col(line).alias("value")).repartition(file).sortWithinPartitions(
+        file, *order_by).select(file, "value").write.mode("errorifexists").partitionBy(file).text(path)
+
+
+def csv_line(columns: list[str], sep: str = ",") -> Column:
+    """The columns as one line of CSV text that ends with its last known value.
+
+    Text is quoted where it is empty or holds a separator, a quote, a line break or white space at an end.
+    """
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        special = (text == "") | text.contains(sep) | text.rlike(r'["\r\n]|^\s|\s$')
+        return F.when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    fields = F.array(*[field(name) for name in columns])
+    last = F.array_max(F.transform(fields, lambda value, i: F.when(value.isNotNull(), i + 1)))
+    return F.array_join(F.slice(fields, 1, F.coalesce(last, F.lit(0))), sep, "")
