@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.llm.buffers import row_slices
-from lumenfold.llm.words import WordTable, check_word_by_word, kept_in_worker
+from lumenfold.llm.words import WordTable, check_word_by_word, kept_in_worker, lowers_letters
 
 
 class Bpe:
@@ -35,7 +35,12 @@ class Bpe:
 
         parsed = json.loads(definition)
         model = parsed["model"]
+        for setting in ("continuing_subword_prefix", "byte_fallback", "ignore_merges", "dropout"):
+            if model.get(setting):
+                raise ValueError(f"tokenizers with {setting} are not supported")
         self.vocabulary: dict[str, int] = model["vocab"]
+        self.unknown: str | None = model.get("unk_token")
+        self.one_for_many = bool(model.get("fuse_unk"))
         self.suffix: str = model.get("end_of_word_suffix") or ""
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.merges = {(a, b): (rank, a + b) for rank, (a, b) in enumerate(pairs)}
@@ -43,12 +48,22 @@ class Bpe:
         self.strings = {i: s for s, i in (self.vocabulary | self.special).items()}
         library = Tokenizer.from_str(definition)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.lowers = lowers_letters(self.normalizer)
         check_word_by_word(lambda text: library.encode(text, add_special_tokens=False).ids)
         self.known: dict[str, list[int]] = {}
 
     def merge(self, piece: str) -> list[int]:
-        """Ids of one piece of text, by its merge rules in order of rank."""
+        """Ids of one piece of text, by its merge rules in order of rank.
+
+        Symbols outside the vocabulary become the unknown token, or one for
+        several in a row if the file says so; without such a token they are dropped.
+        """
+        vocabulary = self.vocabulary
         symbols: list[str | None] = [*piece[:-1], piece[-1] + self.suffix]
+        if not all(map(vocabulary.__contains__, symbols)):
+            known = [s if s in vocabulary else None for s in symbols]
+            symbols = [self.unknown if s is None else s for i, s in enumerate(known) if s is not None or (
+                self.unknown is not None and not (self.one_for_many and i and known[i - 1] is None))]
         count = len(symbols)
         before, after = list(range(-1, count - 1)), list(range(1, count + 1))
         rules = self.merges
@@ -69,8 +84,7 @@ class Bpe:
             h = before[i]
             if h >= 0 and (rule := rules.get((symbols[h], merged))) is not None:
                 heappush(queue, (rule[0], h, (symbols[h], merged), rule[1]))
-        vocabulary = self.vocabulary
-        return [vocabulary[s] for s in symbols if s is not None and s in vocabulary]
+        return [vocabulary[s] for s in symbols if s is not None]
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of text without white space; special tokens in it are found first."""
@@ -78,8 +92,8 @@ class Bpe:
             if content in word:
                 head, _, tail = word.partition(content)
                 return [*self.encode_word(head), number, *self.encode_word(tail)]
-        if word.isascii() and word.isalpha():
-            pieces = [word.lower()] if self._lowers else [word]
+        if self.lowers and word.isascii() and word.isalpha():
+            pieces = [word.lower()]
         else:
             if self.normalizer is not None:
                 word = self.normalizer.normalize_str(word)
@@ -93,7 +107,6 @@ class Bpe:
         return ids
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        self._lowers = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
         self.known.clear()
         return [self.encode_word(w.decode()) for w in words]
 
@@ -116,7 +129,7 @@ def encode_and_decode(docs: DataFrame, definition: str, key: str = "doc_id", tex
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def make() -> tuple[Bpe, WordTable]:
             bpe = Bpe(definition)
-            return bpe, WordTable(bpe.encode_words, [s.lower().encode() for s in bpe.special])
+            return bpe, WordTable(bpe.encode_words, [s.lower().encode() for s in bpe.special], bpe.lowers)
 
         bpe, table = kept_in_worker(f"bpe_{hash(definition)}", make)
         for batch in batches:

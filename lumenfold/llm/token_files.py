@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.llm.buffers import row_slices
-from lumenfold.llm.words import WordTable, check_word_by_word, kept_in_worker
+from lumenfold.llm.words import WordTable, check_word_by_word, kept_in_worker, lowers_letters
 
 BLOCK = 240
 # ids per word and bits per id, by selector
@@ -43,15 +43,22 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), escapes
     padded = np.concatenate((ids, np.zeros(BLOCK, np.uint64)))
     bits = np.frexp(padded.astype(np.float64))[1].astype(np.int8)
-    # per place the selector with the most ids that all fit
-    selector = np.full(count, 15, np.int8)
+    # per place the selector with the most ids that all fit; each needs what the one before it needs
+    selector, places = np.full(count, 15, np.int8), np.arange(count)
     for s in range(14, -1, -1):
-        fits, run = bits <= WIDTHS[s], 1
-        while run < COUNTS[s]:
-            step = min(run, COUNTS[s] - run)
-            fits = fits[:-step] & fits[step:]
-            run += step
-        selector[fits[:count]] = s
+        if len(places) > count // 16:
+            fits, run = bits <= WIDTHS[s], 1
+            while run < COUNTS[s]:
+                step = min(run, COUNTS[s] - run)
+                fits = fits[:-step] & fits[step:]
+                run += step
+            places = np.flatnonzero(fits[:count])
+        else:
+            for k in range(COUNTS[s]):
+                places = places[bits[places + k] <= WIDTHS[s]]
+        if not len(places):
+            break
+        selector[places] = s
     # all blocks step from word to word at once
     first = np.arange(0, count, BLOCK)
     block, at, steps = np.arange(len(first)), first, []
@@ -114,12 +121,11 @@ def _library_words(definition: str) -> WordTable:
         found: dict[bytes, list[int]] = {}
         others = []
         for part in dict.fromkeys(p for p, _ in parts):
-            word = part.decode()
-            if word.isalpha():
-                if part.isascii() and word.islower():
-                    found[part] = [token.id for token in model.tokenize(word)]
-                else:
-                    others.append(part)
+            if part.isalpha() and part.islower():  # ASCII letters only, as these are bytes
+                earlier = table.known(part)
+                found[part] = earlier if earlier is not None else [token.id for token in model.tokenize(part.decode())]
+            elif part.decode().isalpha():
+                others.append(part)
         for a in range(0, len(others), 300):
             some = others[a : a + 300]
             encoding = library.encode(b" ".join(some).decode(), add_special_tokens=False)
@@ -133,10 +139,12 @@ def _library_words(definition: str) -> WordTable:
         found.update((w, e.ids) for w, e in zip(alone, encoded))
         return [found[w] if w in found else found[p] + found[mark] for w, (p, mark) in zip(words, parts)]
 
-    return WordTable(encode_words, special)
+    table = WordTable(encode_words, special, lowers_letters(library.normalizer))
+    return table
 
 
-_FILE = "run bigint, keys array<{key}>, sizes array<bigint>, words binary, offsets binary, escapes binary"
+# a row holds a run of documents; "before" counts the ids of the file's earlier rows
+_FILE = "file int, before bigint, keys array<{key}>, sizes array<bigint>, words binary, offsets binary, escapes binary"
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "doc_id", text: str = "text",
@@ -150,7 +158,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
         from pyspark import TaskContext
 
         table = kept_in_worker(f"library_{hash(definition)}", lambda: _library_words(definition))
-        run = TaskContext.get().partitionId() << 32
+        file, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             lengths = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
@@ -159,10 +167,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
                 ids = np.insert(ids, offsets[1:], end_id)
                 words, blocks, escapes = pack_ids(ids)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([run]), pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch.column(0).slice(a, b - a)),
+                    pa.array([file], pa.int32()), pa.array([before]), pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch.column(0).slice(a, b - a)),
                     pa.array([np.diff(offsets) + 1]), *(pa.array([x.tobytes()], pa.binary()) for x in (words, blocks, escapes))],
-                    ["run", "keys", "sizes", "words", "offsets", "escapes"])
-                run += 1
+                    ["file", "before", "keys", "sizes", "words", "offsets", "escapes"])
+                before += len(ids)
 
     ordered = docs.select(F.col(key), F.col(text)).repartitionByRange(key).sortWithinPartitions(key)
     schema = _FILE.format(key=docs.schema[key].dataType.simpleString())
@@ -173,13 +181,10 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     """The documents in token files: the key, ``start`` (ids of all documents before),
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
     files = spark.read.parquet(path)
-    part = F.shiftright("run", 32)
-    sizes = files.select("run", part.alias("part"), F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n"))
-    # running sums within each file, and over one row per file
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("all")).select(
-        "part", (F.sum("all").over(Window.orderBy("part")) - F.col("all")).alias("before"))
-    within = sizes.withColumn("n", F.sum("n").over(Window.partitionBy("part").orderBy("run")) - F.col("n"))
-    starts = within.join(parts, "part").select("run", (F.col("n") + F.col("before")).alias("start"))
+    size = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    totals = files.groupBy("file").agg(F.sum(size).alias("n"))
+    # one row of two numbers for each task that wrote, small enough to send to all readers
+    first = totals.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("first"))
     schema = T.StructType([T.StructField(key, files.schema["keys"].dataType.elementType), T.StructField("start", T.LongType()), T.StructField("n_tokens", T.LongType()),
                            T.StructField("ids", T.BinaryType())])
 
@@ -194,5 +199,5 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                     keys.values, pa.array(start.as_py() + ends - sizes), pa.array(sizes),
                     pa.array([ids[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary())], schema.names)
 
-    return files.join(starts, "run").select(
-        "keys", "sizes", "words", "offsets", "escapes", "start").mapInArrow(unpacked, schema)
+    return files.join(F.broadcast(first), "file").select(
+        "keys", "sizes", "words", "offsets", "escapes", (F.col("first") + F.col("before")).alias("start")).mapInArrow(unpacked, schema)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from lumenfold.llm import bpe, token_files
 
@@ -37,6 +37,35 @@ def test_tokenizers_that_keep_white_space_are_refused():
         bpe.Bpe(definition)
 
 
+def _small_tokenizer(unknown: str | None, fuse: bool = False, lower: bool = False) -> str:
+    """A made-up tokenizer that tells capitals from small letters."""
+    symbols = [*"aehlnoASN!", "he", "ll", "hell", "NA", "SA", "NASA", "ae"]
+    merges = [("h", "e"), ("l", "l"), ("he", "ll"), ("N", "A"), ("S", "A"), ("NA", "SA"), ("a", "e")]
+    if unknown:
+        symbols.append(unknown)
+    model = models.BPE(vocab={s: i for i, s in enumerate(symbols)}, merges=merges, unk_token=unknown, fuse_unk=fuse)
+    library = Tokenizer(model)
+    library.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    if lower:
+        library.normalizer = normalizers.Lowercase()
+    return library.to_str()
+
+
+@pytest.mark.parametrize("definition", [
+    _small_tokenizer(None), _small_tokenizer("<unk>"), _small_tokenizer("<unk>", fuse=True), _small_tokenizer("<unk>", lower=True)],
+    ids=["drops unknown symbols", "unknown token", "one for several", "lower case"])
+def test_other_tokenizers(spark, definition, tmp_path):
+    library = Tokenizer.from_str(definition)
+    texts = ["hello NASA nasa Hello", "axxe zz, a?e. ", "hell! HELL, é ñandú", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in bpe.encode_and_decode(df, definition).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+    token_files.write_token_files(df, str(tmp_path / "ids"), definition, end_id=1)
+    stored = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()}
+    assert [stored[i] for i in range(len(texts))] == [[*ids, 1] for ids in expected]
+
+
 def test_packing_round_trips():
     rng = np.random.default_rng(5)
     for ids in ([], [0] * 1000, [1], rng.integers(0, 50_000, 10_001), rng.integers(0, 2, 999),
