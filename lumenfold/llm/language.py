@@ -6,7 +6,9 @@ texts, so that a language written in different styles is not averaged into
 one blurred point. The predicted language is that of the centroid with the
 largest cosine. Longer texts come closer to the centroids of their language,
 so a text is rejected if its cosine is far below what labelled texts of that
-language and about that length reach.
+language and about that length reach. Related languages lie closer than that;
+what tells them apart is that more of a text's trigrams are common in none of the languages
+learned. Texts in several of these languages stay.
 """
 
 from __future__ import annotations
@@ -33,22 +35,27 @@ _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(25
 class LanguageModel:
     """Unit-length ``centroids`` (one row each), their ``languages``, and for each
     language the least cosine it accepts (second array) at some numbers of
-    distinct trigrams (first array, rising)."""
+    distinct trigrams (first array, rising). ``common`` tells which trigrams are
+    common in any language, and ``share`` how many of a text's must be."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
     least: dict[str, tuple[np.ndarray, np.ndarray]]
+    common: np.ndarray
+    share: float
 
-    def accepts(self, nearest: np.ndarray, cosines: np.ndarray, trigrams: np.ndarray) -> np.ndarray:
-        """Whether texts of so many distinct ``trigrams`` are close enough to their ``nearest`` centroid."""
+    def accepts(self, nearest: np.ndarray, cosines: np.ndarray, trigrams: np.ndarray, strange: np.ndarray) -> np.ndarray:
+        """Whether texts are close enough to their ``nearest`` centroid, given their numbers
+        of distinct ``trigrams`` and of ``strange`` ones, which are common in no language."""
         names, accepted = np.array(self.languages, object)[nearest], np.zeros(len(nearest), bool)
         for name, (lengths, least) in self.least.items():
             own = names == name
             # below the shortest length known, cosines fall with the root of the length
             shorter = np.sqrt(np.minimum(1, trigrams[own] / lengths[0]))
             accepted[own] = cosines[own] >= np.interp(trigrams[own], lengths, least) * shorter
-        return accepted
+        # one odd word, of some three trigrams, rejects no text
+        return accepted & (strange - 3 <= (1 - self.share) * trigrams)
 
 
 def trigram_counts(column: pa.Array) -> np.ndarray:
@@ -108,6 +115,25 @@ def least_cosines(cosines: np.ndarray, trigrams: np.ndarray) -> tuple[np.ndarray
             np.array([np.quantile(cosines[g], 0.05) / 2 for g in groups]))
 
 
+def common_trigrams(seen: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, float]:
+    """Trigrams that 2 % of the texts of some language hold, and the least share of them a text must have.
+
+    That share is a little below what 99 % of the labelled texts have, each
+    judged by the others only. Few labelled texts thus make for a low bound.
+    """
+    names = sorted(set(languages))
+    held = {name: seen[languages == name].sum(axis=0) for name in names}
+    enough = {name: max(1, round(0.02 * (languages == name).sum())) for name in names}
+    common = {name: held[name] >= enough[name] for name in names}
+    shares = []
+    for name in names:
+        own = seen[languages == name]
+        elsewhere = np.any([common[other] for other in names if other != name], axis=0)
+        known = own & ((held[name] - 1 >= enough[name]) | elsewhere)
+        shares.append(known.sum(axis=1) / own.sum(axis=1))
+    return np.any(list(common.values()), axis=0), 0.93 * float(np.quantile(np.concatenate(shares), 0.01))
+
+
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
         per_language: int = 500, centroids_per_language: int = 4) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language.
@@ -128,7 +154,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     seen = counts.any(axis=1)
     languages, counts = languages[seen], counts[seen]
     if not len(languages):
-        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((1, BUCKETS), np.float32), [UNDETERMINED], {})
+        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((1, BUCKETS), np.float32), [UNDETERMINED], {}, np.zeros(BUCKETS, bool), 0.0)
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors = tfidf(counts, idf)
     centroids, names, least = [], [], {}
@@ -138,7 +164,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
         centroids.append(found)
         names += [name] * len(found)
         least[name] = least_cosines(unseen_cosines(own, found), np.count_nonzero(counts[languages == name], axis=1))
-    return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), names, least)
+    return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), names, least, *common_trigrams(counts > 0, languages))
 
 
 def sparse_counts(text: str) -> Column:
@@ -163,24 +189,25 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: st
     ``score`` is the cosine to the nearest centroid, 0 to 1. A null text or one
     without a letter gets the name ``und`` and score 0 and is not accepted.
     ``accepted`` is false too where the nearest centroid is further away than
-    the model allows for a text of that length. An existing column named ``into`` is replaced.
+    the model allows for a text of that length, or too many trigrams are strange to all languages. An existing column named ``into`` is replaced.
     """
 
     @F.arrow_udf("name string, score double, accepted boolean")
     def nearest(column: pa.Array) -> pa.Array:
         column = column.fill_null("")
         lettered = np.asarray(pc.match_substring_regex(column, r"\pL").to_numpy(zero_copy_only=False), bool)
-        best, score, trigrams = np.zeros(len(column), np.int64), np.zeros(len(column)), np.zeros(len(column))
+        best, (score, trigrams, strange) = np.zeros(len(column), np.int64), np.zeros((3, len(column)))
         _, offsets = flat_bytes(column)
         for a, b in row_slices(offsets, 256, 4 << 20):
             counts = trigram_counts(column.slice(a, b - a))
             trigrams[a:b] = np.count_nonzero(counts, axis=1)
+            strange[a:b] = np.count_nonzero(counts[:, ~model.common], axis=1)
             cosines = tfidf(counts, model.idf) @ model.centroids.T
             best[a:b] = cosines.argmax(axis=1)
             score[a:b] = cosines.max(axis=1)
         score = np.where(lettered, np.clip(score, 0, 1), 0.0)
         names = np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED)
-        accepted = lettered & model.accepts(best, score, trigrams)
+        accepted = lettered & model.accepts(best, score, trigrams, strange)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(score), pa.array(accepted)], ["name", "score", "accepted"])
 

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from lumenfold.llm import language, quality
+from tests.conftest import data_root
 
 # made-up word lists standing for three languages
 WORDS = {"aa": "the and thing with other where shell", "bb": "der und nicht schön über zwischen acht", "cc": "el niño y también que ción año"}
@@ -49,6 +54,23 @@ def test_texts_of_a_language_not_learned_are_rejected(spark):
     assert all(kept["learned"]) and all(kept["mixed"]) and sum(kept["unknown"]) <= 0.05 * len(kept["unknown"])
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_each_language_of_the_corpus_left_out(spark, left_out):
+    docs = spark.read.parquet(f"{data_root()}/sf0.1/documents.parquet").filter("lang IS NOT NULL AND text RLIKE '[A-Za-z]'")
+    model = language.fit(docs.filter(F.col("lang") != left_out).filter("doc_id % 2 = 0"))
+    unseen = docs.filter("doc_id % 2 = 1").select("lang", "text")
+    # texts in two learned languages: the first 2,000 characters of one text of each, by their order
+    parts = unseen.filter(F.col("lang") != left_out).select("lang", F.substring("text", 1, 2000).alias("text"), F.row_number().over(
+        Window.partitionBy("lang").orderBy(F.xxhash64("text"))).alias("n"))
+    mixed = parts.groupBy("n").agg(F.concat_ws(" ", F.collect_list("text")).alias("text"), F.count("*").alias("k")).filter(
+        "k > 1").select(F.lit("mixed").alias("lang"), "text")
+    found = language.identify(unseen.unionByName(mixed), model).groupBy("lang").agg(
+        F.avg(F.col("language.accepted").cast("int")).alias("accepted")).collect()
+    accepted = {r.lang: r.accepted for r in found}
+    assert accepted.pop(left_out) <= 0.05
+    assert min(accepted.values()) >= 0.99, accepted
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     good = texts(rng, "aa", 150)
