@@ -106,7 +106,8 @@ def link_quotes(messages: DataFrame, key: str, sent: str, text: str, scope: str
         F.explode(passages(F.col(text))).alias("part")).select("id", "at", "scope", "part.*").dropna()
     # one row per line and message, and one author for each, so a frequent line does not multiply
     said = said.groupBy("scope", "kind", "said", "id", "at", (F.col("level") == 0).alias("writes")).agg(F.min("level").alias("level"))
-    votes = earlier_authors(said, ["scope", "kind", "said"]).groupBy("id", "level", "kind", F.col("last").alias("author")).agg(
+    # stored, as dealing rows into ranges reads them twice and taking texts apart is dear
+    votes = earlier_authors(cut_lineage(said, "said"), ["scope", "kind", "said"]).groupBy("id", "level", "kind", F.col("last").alias("author")).agg(
         F.count_if(F.col("first") == F.col("last")).alias("only"), F.count("*").alias("lines"))
     # lines that no other message wrote before count first
     parents = votes.groupBy("id").agg(
@@ -125,8 +126,10 @@ def link_quotes(messages: DataFrame, key: str, sent: str, text: str, scope: str
         settled = settled.unionByName(seen.filter("not moved").drop("moved"))
     links = settled
     added = ["reply_to", "conversation", "depth", "own_text"]
-    kept = messages.select(*(F.col(f"`{c}`") for c in messages.columns if c not in added or c in (key, sent, text)))
+    # the own text is taken out before the join, which then moves no quotes if the caller drops the full text
+    kept = messages.select(*(F.col(f"`{c}`") for c in messages.columns if c not in added or c in (key, sent, text)),
+                           own_text(F.col(text)).alias("_own"))
     links = links.select(F.col("id").alias("_id"), "reply_to", "top", F.col("depth").alias("_depth"))
     return kept.join(links, F.col(key) == F.col("_id"), "left").select(
-        *(kept[f"`{c}`"] for c in kept.columns), "reply_to", F.coalesce("top", F.col(key)).alias("conversation"),
-        F.coalesce("_depth", F.lit(0)).cast("bigint").alias("depth"), own_text(F.col(text)).alias("own_text"))
+        *(kept[f"`{c}`"] for c in kept.columns if c != "_own"), "reply_to", F.coalesce("top", F.col(key)).alias("conversation"),
+        F.coalesce("_depth", F.lit(0)).cast("bigint").alias("depth"), F.col("_own").alias("own_text"))
