@@ -15,16 +15,25 @@ from lumenfold.llm import language, packing, quality, repeats, simhash
 from lumenfold.sources import cut_lineage, read_table
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added while the documents have a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in one of the corpus's languages."""
-    judged = language.identify(docs, language.fit(docs), into="_language")
-    return judged.filter("_language.accepted").select(docs.columns)
+    found = _unused(docs, "language")
+    return language.identify(docs, language.fit(docs), into=found).filter(F.col(found)["accepted"]).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier gives a chance of 0.3 or more to be good."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    return quality.score(docs, quality.fit(docs, labels), into="_quality").filter("_quality >= 0.3").select(docs.columns)
+    score = _unused(docs, "quality")
+    return quality.score(docs, quality.fit(docs, labels), into=score).filter(F.col(score) >= 0.3).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,20 +44,23 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     if not docs.inputFiles():
         docs = cut_lineage(docs, "documents")
-    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
-    keyed = rows.select("text", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row").alias("_key"))
-    groups = simhash.near_duplicates(keyed, key="_key", words=4, distance=4)
-    first = groups.filter("_key = component_id").select("_key._row")
+    row = _unused(docs, "row")
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(row))
+    keyed = rows.select("text", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row).alias("key"))
+    groups = simhash.near_duplicates(keyed, key="key", words=4, distance=4)
+    first = groups.filter("key = component_id").select(F.col("key")[row].alias(row))
     # hashing the numbers saves sorting the texts
-    return rows.join(first.hint("shuffle_hash"), "_row", "left_semi").select(docs.columns)
+    return rows.join(first.hint("shuffle_hash"), row, "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur elsewhere; documents left blank go."""
-    cut = repeats.cut_repeats(docs, length=200, whole_characters=True)
-    text = F.col("kept").cast("string")
-    return (cut.withColumn("text", text).filter(F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    # the other columns travel as one, whatever their names
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "text")
+    cut = repeats.cut_repeats(whole, length=200, whole_characters=True).select("document", F.col("kept").cast("string").alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.filter(F.col("text").rlike(r"\S")).select(
+        *(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,11 +32,16 @@ def normalised(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"\s+", " ")))
 
 
+def introduces(line: Column) -> Column:
+    """Whether a line announces a quote; the pattern is only tried where there is a colon."""
+    return line.contains(":") & line.rlike(INTRODUCTION)
+
+
 def own_text(text: Column) -> Column:
     """A message without quoted lines and without the line that introduces them."""
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line, i: ~line.rlike(MARKS) & ~(
-        line.rlike(INTRODUCTION) & F.coalesce(F.get(lines, i + 1).rlike(MARKS), F.lit(False))))
+        introduces(line) & F.coalesce(F.get(lines, i + 1).rlike(MARKS), F.lit(False))))
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
@@ -49,7 +54,7 @@ def passages(text: Column) -> Column:
     def of_lines(lines: Column) -> Column:
         def at(level: Column) -> Column:
             # the line that introduces a quote is not part of what was said
-            return F.transform(F.filter(lines, lambda x: (x["level"] == level) & ~x["said"].rlike(INTRODUCTION)), lambda x: x["said"])
+            return F.transform(F.filter(lines, lambda x: (x["level"] == level) & ~introduces(x["said"])), lambda x: x["said"])
 
         def row(level: Column, kind: int, said: Column) -> Column:
             return F.struct(level.alias("level"), F.lit(kind).alias("kind"), said.alias("said"))

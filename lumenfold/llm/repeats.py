@@ -227,8 +227,11 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200, whole_ch
     of every maximal removed run, in bytes) and ``kept`` (the remaining bytes).
     With ``whole_characters`` a character that a run cuts through is kept, so
     ``kept`` is valid UTF-8. Null texts count as empty; texts shorter than
-    ``length`` stay as they are.
+    ``length`` stay as they are. Other columns named ``n_bytes``, ``spans`` or
+    ``kept`` are replaced.
     """
+    added = ("n_bytes", "spans", "kept")
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c == text or c.lower() not in added))
     blocks = cut_lineage(pack(docs, text), "blocks")
     size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     buckets = max(1, round(size / 8 / NAMES_PER_BUCKET))

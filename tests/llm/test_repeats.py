@@ -51,3 +51,12 @@ def test_whole_characters_stay_valid(spark):
     cut = repeats.cut_repeats(df, length=31, whole_characters=True).orderBy("doc_id")
     assert [bytes(r.kept).decode() for r in cut.collect()] == ["xéab", "yècd"]
     assert repeats.cut_repeats(df.limit(0)).select(F.col("kept")).count() == 0
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    # made-up rows: one passage in two documents
+    docs = spark.createDataFrame([(1, "x" + "passage " * 9, 7, 7, 7), (2, "passage " * 9 + "y", 7, 7, 7), (3, None, 7, 7, 7)],
+                                 "doc_id int, text string, kept int, N_bytes int, spans int")
+    cut = repeats.cut_repeats(docs, length=40)
+    assert cut.columns == ["doc_id", "n_bytes", "spans", "kept"]
+    assert {r.doc_id: bytes(r.kept) for r in cut.collect()} == {1: b"x", 2: b"y", 3: b""}

@@ -24,3 +24,23 @@ def test_one_row_stays_of_each_group_of_alike_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=str) == sorted([(3, text.upper()), (None, other), (8, None)], key=str)
     assert corpus_pipeline.one_of_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+def test_whole_pipeline_keeps_columns_of_any_name(spark, sf0001, tmp_path):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    # names that the stages use themselves, each holding the document's id
+    names = ["kept", "n_bytes", "spans", "language", "quality", "row", "key", "_row", "_language", "_quality", "document"]
+    docs.select("*", *[F.col("doc_id").alias(name) for name in names]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{sf0001}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
+    stage_docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    columns, count = stage_docs.columns, stage_docs.count()
+    for i, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, stage_docs, str(tmp_path)).write.parquet(str(tmp_path / f"stage{i}"))
+        stage_docs = spark.read.parquet(str(tmp_path / f"stage{i}"))
+        assert stage_docs.columns == columns, name
+        assert 0 < stage_docs.count() <= count, name
+        count = stage_docs.count()
+        assert stage_docs.filter(" AND ".join(f"`{n}` = doc_id" for n in names)).count() == count, name
+    assert stage_docs.filter("n_chars <> length(text)").count() == 0
+    placed = corpus_pipeline.run(spark, str(tmp_path))
+    assert placed.select("doc_id").distinct().count() == stage_docs.select("doc_id").distinct().count()
