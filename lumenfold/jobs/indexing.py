@@ -36,7 +36,8 @@ def global_index(spark: SparkSession, base_dir: str, page_len: int = 1000) -> Da
 def global_index_wide(spark: SparkSession, base_dir: str, page_len: int = 1000,
                       book_ids: list[int] | None = None, band: int = 50) -> DataFrame:
     """Word by book grid: one column per book of ``book_ids``, or by default all books in bands of ``band`` columns."""
-    merged = ix.global_index(ix.page_index(ix.paginate_words(_lines(spark, base_dir), page_len)))
+    # stored, as the grid reads it more than once
+    merged = cut_lineage(ix.global_index(ix.page_index(ix.paginate_words(_lines(spark, base_dir), page_len))), "global-index")
     return ix.global_index_bands(merged, band) if book_ids is None else ix.global_index_wide(merged, book_ids)
 
 
