@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.operators.stats import approx_median, exact_median
 from lumenfold.plans import leaderboards as lb
+from lumenfold.plans import teammates as tm
 from lumenfold.sources import read_table, store_table
 
 
@@ -335,3 +336,9 @@ SELECT CAST(a.year - p.birth_year AS INTEGER) AS age, COUNT(*) AS pairs, SUM(a.h
 FROM s a JOIN s b ON a.player_id = b.player_id AND b.year = a.year + 1
 JOIN people p ON p.player_id = a.player_id WHERE p.birth_year IS NOT NULL GROUP BY 1
 """
+
+
+def teammate_chain(spark: SparkSession, base_dir: str, start: str | None = None) -> DataFrame:
+    """How many teammates of teammates link each player to ``start``, by default the one with the most career at-bats."""
+    batting = _t(spark, base_dir, "batting", "player_id", "year", "team_id", "ab")
+    return tm.teammate_chain(batting, start or tm.most_at_bats(batting))

@@ -199,3 +199,20 @@ SELECT ticker, month, CAST(buy_hour AS INTEGER) AS buy_hour, CAST(sell_hour AS I
 FROM h JOIN f b USING (ticker, month) JOIN f s USING (ticker, month, date)
 WHERE b.hour = buy_hour AND s.hour = sell_hour GROUP BY ticker, month, buy_hour, sell_hour
 """
+
+
+def moving_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How alike the daily price changes of every two tickers are."""
+    return mk.moving_together(cut_lineage(mk.daily_changes(_bars(spark, base_dir)), "daily-changes"))
+
+
+MOVING_TOGETHER_SQL = """
+WITH p AS (SELECT ticker, date, close AS price FROM bars WHERE close > 0
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY ticker, date ORDER BY time DESC, close) = 1),
+c AS (SELECT ticker, date, LAG(date) OVER w AS since, price / LAG(price) OVER w - 1 AS change FROM p
+      WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, COUNT(*) AS days,
+       CASE WHEN MIN(a.change) < MAX(a.change) AND MIN(b.change) < MAX(b.change) THEN CORR(a.change, b.change) END AS correlation
+FROM c a JOIN c b ON a.date = b.date AND a.since = b.since AND a.ticker < b.ticker
+GROUP BY 1, 2 HAVING COUNT(*) >= 20
+"""

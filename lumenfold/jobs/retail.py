@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenfold.plans import demand as dm
 from lumenfold.plans import retail as rt
 from lumenfold.sources import cut_lineage, read_table, store_table
 
@@ -80,3 +81,35 @@ o AS (SELECT t.*, together / (x.n + y.n - together) AS overlap
 SELECT stock_code, CAST(ROW_NUMBER() OVER (PARTITION BY stock_code ORDER BY overlap DESC, companion) AS INTEGER) AS position,
        companion, together, overlap FROM o QUALIFY position <= 5
 """
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought."""
+    sales = rt.valid_sales(read_table(spark, base_dir, "invoice_lines"))
+    return rt.customer_segments(cut_lineage(rt.customers(sales), "customers"))
+
+
+CUSTOMER_SEGMENTS_SQL = "WITH " + _CHECKS + """,
+u AS (SELECT customer_id, MAX(strptime(invoice_date, '%m/%d/%Y %H:%M'))::DATE AS last_purchase,
+             COUNT(DISTINCT invoice) AS invoices, SUM(spend) AS spend FROM k WHERE reason IS NULL GROUP BY 1)
+SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY last_purchase) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY invoices) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY spend) - 1) // COUNT(*) OVER () AS INTEGER) AS spend_score FROM u
+"""
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast and actual units of each product in the four weeks before that of the latest sale.
+
+    Forecasts for the four weeks after them, learned from all full weeks, are
+    stored as ``demand_forecast``.
+    """
+    sales = rt.valid_sales(read_table(spark, base_dir, "invoice_lines"))
+    weekly = cut_lineage(dm.weekly_units(sales), "weekly-units")
+    latest = weekly.agg(F.max("week")).first()[0] or 0
+    weeks = F.explode(F.sequence(F.lit(latest), F.lit(latest + dm.AHEAD - 1)))
+    coming = dm.forecast(weekly, latest).withColumn("week", weeks)
+    store_table(coming.select("stock_code", dm.monday(F.col("week")).alias("week"), "forecast"), "demand_forecast")
+    start = latest - dm.AHEAD
+    return dm.beside_sales(dm.forecast(weekly, start), weekly, start).select(
+        "stock_code", dm.monday(F.col("week")).alias("week"), "units", "forecast")

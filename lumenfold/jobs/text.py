@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lumenfold.functions.text import bare_words
 from lumenfold.plans import text as tx
-from lumenfold.sources import read_table
+from lumenfold.sources import cut_lineage, output_path, read_numbered_lines, read_table, write_text_files
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,3 +174,28 @@ SELECT book_id, COUNT(*) AS lines, CAST(length(string_agg(text, chr(10) ORDER BY
        string_agg(text, chr(10) ORDER BY line_no) AS text
 FROM book_lines GROUP BY book_id
 """
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word pairs that recur in a folder of books, each book one plain text file."""
+    path = output_path(spark, "books")
+    write_text_files(_lines(spark, base_dir).withColumnRenamed("book_id", "source"), path, "text", "source", order_by=["line_no"])
+    lines = read_numbered_lines(spark, path, keys="source bigint")
+    words = lines.select(F.col("source").alias("book_id"), "line_no", bare_words("line").alias("words"))
+    return tx.common_phrases(cut_lineage(words, "book-words"))
+
+
+COMMON_PHRASES_SQL = f"""
+WITH l AS (SELECT book_id, ROW_NUMBER() OVER (PARTITION BY book_id ORDER BY line_no) AS line,
+                  regexp_extract_all({_UP}, '[^ \t\n\r\f\v]+') AS raw FROM book_lines),
+t AS (SELECT book_id, line, unnest(range(len(raw))) AS place, regexp_replace(unnest(raw), '{_EDGES}', '', 'g') AS word FROM l),
+w AS (SELECT * FROM t WHERE word <> ''),
+p AS (SELECT book_id, line, word AS first_word,
+             LEAD(word) OVER (PARTITION BY book_id ORDER BY line, place) AS second_word FROM w),
+c AS (SELECT first_word, second_word, COUNT(*) AS occurrences, MIN((book_id, line)) AS place FROM p
+      WHERE second_word IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 5),
+n AS (SELECT word, COUNT(*)::DOUBLE AS times FROM w GROUP BY 1)
+SELECT first_word, second_word, occurrences, occurrences * (SELECT COUNT(*) FROM w) / (a.times * b.times) AS lift,
+       place[1] AS book_id, place[2] AS line
+FROM c JOIN n a ON a.word = first_word JOIN n b ON b.word = second_word
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.plans import harmonize
 from lumenfold.plans import weather as wx
-from lumenfold.sources import read_table, store_table
+from lumenfold.sources import cut_lineage, read_table, store_table
 
 
 def _obs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,3 +256,19 @@ def place_month_climate(spark: SparkSession, base_dir: str) -> DataFrame:
     stations = harmonize.harmonize(read_table(spark, base_dir, "station_lines"))
     readings = store_table(wx.labelled_readings(wx.readings(_obs(spark, base_dir)), stations), "labelled_readings")
     return wx.place_month_climate(readings)
+
+
+def hourly_temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A regular hourly temperature series per city, with gaps of up to three hours filled."""
+    return wx.hourly_temperatures(cut_lineage(wx.measurements(_obs(spark, base_dir)), "measurements"))
+
+
+HOURLY_TEMPERATURES_SQL = "WITH " + _VALID + """,
+m AS (SELECT city, ts, AVG(temperature_f) AS t FROM r GROUP BY ALL),
+h AS (SELECT city, unnest(generate_series(date_trunc('hour', MIN(ts) + INTERVAL 3599 SECOND), MAX(ts), INTERVAL 1 HOUR)) AS hour
+      FROM m GROUP BY city),
+a AS (SELECT h.city, hour, m.ts AS t0, m.t AS v0 FROM h ASOF JOIN m ON h.city = m.city AND h.hour >= m.ts),
+b AS (SELECT a.*, m.ts AS t1, m.t AS v1 FROM a ASOF JOIN m ON a.city = m.city AND a.hour <= m.ts)
+SELECT city, hour, CASE WHEN t0 = hour THEN v0 WHEN t1 - t0 <= INTERVAL 3 HOUR
+         THEN v0 + (v1 - v0) * ((epoch(hour) - epoch(t0)) / (epoch(t1) - epoch(t0))) END AS temp_f, t0 = hour AS measured FROM b
+"""

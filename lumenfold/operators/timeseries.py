@@ -102,3 +102,21 @@ def forward_window_sum(
     for c in sums:
         out = out.withColumn(f"{c}_period", F.sum(c).over(frame))
     return out
+
+
+def with_next(df: DataFrame, by: Sequence[str], position: str, fields: Sequence[str], width: int) -> DataFrame:
+    """Attach ``next``, the ``position`` and ``fields`` of the following row of the same ``by``; NULL for the last.
+
+    ``position`` is a whole number, different for each row of a group. Rows are
+    handled in blocks of ``width`` positions, so no task holds all rows of a group. A
+    block's last row is followed by the first of the next block that has rows.
+    ``df`` is read twice: give a stored table.
+    """
+    item = F.struct(position, *fields)
+    rows = df.withColumn("__block", F.floor(F.col(position) / width))
+    # one row a block
+    firsts = rows.groupBy(*by, "__block").agg(F.min(item).alias("__first")).select(
+        *by, "__block", F.lead("__first").over(Window.partitionBy(*by).orderBy("__block")).alias("__following"))
+    within = F.lead(item).over(Window.partitionBy(*by, "__block").orderBy(position))
+    return rows.withColumn("next", within).join(firsts, [*by, "__block"]).withColumn(
+        "next", F.coalesce("next", "__following")).drop("__block", "__following")

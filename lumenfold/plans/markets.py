@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.scalar import hour_of_hhmm, hour_text_of_hhmm
+from lumenfold.operators.pairs import pairs_within
 from lumenfold.operators.ranking import most_frequent
 from lumenfold.operators.relational import share_of_total
 
@@ -235,3 +236,33 @@ def trade_schedule(candidates: DataFrame, hours: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("movement"), F.asc("ticker"))
     )
+
+
+def daily_changes(bars: DataFrame) -> DataFrame:
+    """Each ticker's price change since its previous day with a price: ``ticker, date, since, change``.
+
+    A day's price is the close of its latest bar, the lowest if several share that minute. Only closes above 0 count.
+    """
+    prices = bars.filter("close > 0").groupBy(*DAY).agg(
+        F.min(F.struct((-F.col("time")).alias("back"), "close"))["close"].alias("price"))
+    # one row a ticker and day
+    earlier = Window.partitionBy("ticker").orderBy("date")
+    return prices.select("ticker", "date", F.lag("date").over(earlier).alias("since"),
+                         (F.col("price") / F.lag("price").over(earlier) - 1).alias("change")).filter("since IS NOT NULL")
+
+
+def moving_together(changes: DataFrame, min_days: int = 20) -> DataFrame:
+    """Correlation of the daily changes of every two tickers over the days that they share.
+
+    A day is shared if both changes are since the same day before; pairs with fewer than ``min_days``
+    are left out. The correlation is NULL where a ticker never changes differently.
+    ``changes`` should be a stored table.
+    """
+    pairs = pairs_within(changes.select(F.struct("date", "since").alias("day"), F.struct("ticker", "change").alias("move")), "day", "move")
+    a, b = F.col("a.change"), F.col("b.change")
+    together = pairs.groupBy(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b")).agg(
+        F.count(F.lit(1)).alias("days"), F.covar_pop(a, b).alias("both"), F.stddev_pop(a).alias("sd_a"), F.stddev_pop(b).alias("sd_b"),
+        ((F.min(a) < F.max(a)) & (F.min(b) < F.max(b))).alias("varied"))
+    correlation = F.try_divide("both", F.col("sd_a") * F.col("sd_b"))
+    return together.filter(F.col("days") >= min_days).select(
+        "ticker_a", "ticker_b", "days", F.when(F.col("varied"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.scalar import is_blank, month_of_mdy, trim_ws
 from lumenfold.operators.pairs import pairs_within
 from lumenfold.operators.ranking import keep_extreme
+from lumenfold.operators.stats import part_borders
 
 MONEY = "decimal(38,2)"
 
@@ -34,6 +35,12 @@ def line_spend():
     return (F.col("quantity").cast("decimal(12,0)") * price).cast(MONEY)
 
 
+def sale_day():
+    """The day of a month-first ``M/D/YYYY H:MM`` text; NULL if it can't be read."""
+    day = F.regexp_extract("invoice_date", r"^\s*(\d{1,2}/\d{1,2}/\d{4})\s", 1)
+    return F.try_to_timestamp(day, F.lit("M/d/yyyy")).cast("date")
+
+
 def invoice_line_checks(lines: DataFrame) -> DataFrame:
     """Every line, marked with its rejection reason; month and spend on valid lines."""
     checked = lines.withColumn("reason", rejection_reason())
@@ -67,9 +74,8 @@ def customer_retention(lines: DataFrame) -> DataFrame:
 
     ``lines`` are valid sales; lines without a readable date are left out.
     """
-    day = F.try_to_timestamp(F.regexp_extract("invoice_date", r"^\s*(\d{1,2}/\d{1,2}/\d{4})\s", 1), F.lit("M/d/yyyy"))
     # one row per customer and month before anything else
-    active = lines.select("customer_id", F.trunc(day, "month").alias("month")).filter("month IS NOT NULL").distinct()
+    active = lines.select("customer_id", F.trunc(sale_day(), "month").alias("month")).filter("month IS NOT NULL").distinct()
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     number = F.months_between("month", "cohort").cast("int").alias("month_no")
@@ -118,3 +124,34 @@ def bought_together(baskets: DataFrame, k: int = 5, small: int = 20, hot_size: i
     products = sizes.join(floors, "stock_code", "left").na.fill(0.0, "floor")
     return ranked(baskets.join(products, "stock_code").select("invoice", F.struct(*item, "floor").alias("item"))).select(
         "stock_code", "position", "companion", "together", "overlap")
+
+
+def customers(sales: DataFrame) -> DataFrame:
+    """Each customer's last purchase, number of invoices and total spend; sales without a readable date are left out."""
+    dated = sales.select("customer_id", "invoice", "spend", sale_day().alias("day")).filter("day IS NOT NULL")
+    # per invoice first, so that a customer with very many lines is spread over tasks
+    invoices = dated.groupBy("customer_id", "invoice").agg(F.max("day").alias("day"), F.sum("spend").alias("spend"))
+    return invoices.groupBy("customer_id").agg(
+        F.max("day").alias("last_purchase"), F.count(F.lit(1)).alias("invoices"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("spend"))
+
+
+def customer_segments(customers: DataFrame, parts: int = 5) -> DataFrame:
+    """Score customers from 1 to ``parts`` by how recently, how often and for how much they bought.
+
+    A score is 1 plus the whole part of ``parts`` times the share of customers who are strictly
+    worse, so equal customers share a score. The few values at which scores rise are found
+    first; scoring is then a comparison with them, without any ranking. ``customers``
+    should be a stored table.
+    """
+    measures = {"recency_score": F.unix_date("last_purchase"), "frequency_score": F.col("invoices"), "spend_score": F.col("spend")}
+    values = customers.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.cast(MONEY).alias("value")) for name, value in measures.items()
+    ])).alias("v")).select("v.*")
+    borders = part_borders(values, "value", ["measure"], parts).collect()  # three measures, parts - 1 values each
+
+    def score(name, value):
+        passed = [(value.cast(MONEY) > F.lit(b.border)).cast("int") for b in borders if b.measure == name]
+        return sum(passed, F.lit(1)).alias(name)
+
+    return customers.select("customer_id", "last_purchase", "invoices", "spend", *[score(*m) for m in measures.items()])

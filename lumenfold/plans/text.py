@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.text import ascii_words, bare_words, split_keep_empty, vowel_signature, ws_tokens
 from lumenfold.operators.ranking import keep_extreme, top_k
+from lumenfold.operators.timeseries import with_next
 
 # Stop words removed from the per-book counts, compared with the whole upper-cased token.
 STOP_WORDS = (
@@ -123,3 +124,26 @@ def book_documents(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         ordered_join("block", "text").alias("text"),
     )
     return books.select("book_id", "lines", F.char_length("text").cast("bigint").alias("n_chars"), "text")
+
+
+def common_phrases(lines: DataFrame, min_count: int = 5) -> DataFrame:
+    """Word pairs found at least ``min_count`` times, how far beyond chance, and where each first stands.
+
+    ``lines`` are a stored ``book_id, line_no, words``, the words as from ``bare_words``. A pair may
+    run from a line to the next one that has words. ``lift`` is how many times as often the pair occurs as it
+    would if words followed each other by chance.
+    """
+    worded = lines.filter(F.size("words") > 0).withColumn("head", F.get("words", F.lit(0)))
+    followed = with_next(worded, ["book_id"], "line_no", ["head"], width=10_000)
+    after = F.concat(F.slice("words", 2, F.size("words")), F.array("next.head"))
+    pairs = followed.select("book_id", "line_no", F.explode(F.arrays_zip("words", after.alias("after"))).alias("pair")).select(
+        "book_id", "line_no", F.col("pair.words").alias("first_word"), F.col("pair.after").alias("second_word")).dropna()
+    pair = ["first_word", "second_word"]
+    counted = pairs.groupBy(*pair, "book_id").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line")).groupBy(*pair).agg(
+        F.sum("n").alias("occurrences"), F.min(F.struct("book_id", "line")).alias("place")).filter(F.col("occurrences") >= min_count)
+    words = _count(lines.select(F.explode("words").alias("word")), ["word"], "times")
+    n = F.lit(float(lines.agg(F.sum(F.size("words"))).first()[0] or 0))
+    firsts = words.select(F.col("word").alias("first_word"), F.col("times").cast("double").alias("a"))
+    seconds = words.select(F.col("word").alias("second_word"), F.col("times").cast("double").alias("b"))
+    return counted.join(firsts, "first_word").join(seconds, "second_word").select(
+        *pair, "occurrences", (F.col("occurrences") * n / (F.col("a") * F.col("b"))).alias("lift"), "place.*")

@@ -25,7 +25,7 @@ from lumenfold.functions.scalar import (
 from lumenfold.operators.intervals import rows_in_spans
 from lumenfold.operators.ranking import keep_extreme, top_k_with_ties
 from lumenfold.operators.relational import drop_sentinels
-from lumenfold.operators.timeseries import forward_window_sum, leading_window, trailing_window
+from lumenfold.operators.timeseries import forward_window_sum, leading_window, trailing_window, with_next
 
 SENTINEL = -9999.0
 DAY_SECONDS = 86400
@@ -304,3 +304,33 @@ def place_month_climate(readings: DataFrame) -> DataFrame:
     """Mean temperature and wind of every labelled place by month of year."""
     return readings.groupBy("origin", "place", "month").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temp_f").alias("mean_temp"), F.avg("wind_mph").alias("mean_wind"))
+
+
+def measurements(obs: DataFrame) -> DataFrame:
+    """The mean of a city's valid readings at each time: ``city, seconds, temp_f``."""
+    return readings(obs).filter("ts IS NOT NULL").groupBy("city", ntz_seconds("ts").alias("seconds")).agg(
+        (F.sum(F.col("temp_f").cast(EXACT)).cast("double") / F.count(F.lit(1))).alias("temp_f"))
+
+
+def hourly_temperatures(measurements: DataFrame, max_gap: int = 3) -> DataFrame:
+    """One row per city and full hour from its first measurement to its last.
+
+    ``temp_f`` is what was measured at the hour, or else lies on the line between the
+    measurements around it if these are at most ``max_gap`` hours apart, and is NULL in longer gaps.
+    Each measurement gives the hours up to the next one. ``measurements`` should be a stored table.
+    """
+    hour = 3600
+    spans = with_next(measurements, ["city"], "seconds", ["temp_f"], width=30 * DAY_SECONDS)
+    first = F.ceil(F.col("seconds") / hour)
+    # the last measurement only gives its own hour
+    last = F.coalesce(F.ceil(F.col("next.seconds") / hour) - 1, F.floor(F.col("seconds") / hour))
+    hours = spans.filter(first <= last).withColumn("number", F.explode(F.sequence(first, last))).withColumn(
+        "at", F.col("number") * hour)
+    measured = F.col("at") == F.col("seconds")
+    gap = F.col("next.seconds") - F.col("seconds")
+    line = F.col("temp_f") + (F.col("next.temp_f") - F.col("temp_f")) * ((F.col("at") - F.col("seconds")) / gap)
+    # rounding must not carry a value past either end
+    filled = F.greatest(F.least("temp_f", "next.temp_f"), F.least(F.greatest("temp_f", "next.temp_f"), line))
+    return hours.select(
+        "city", F.timestamp_add("HOUR", F.col("number").cast("int"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("hour"),
+        F.when(measured, F.col("temp_f")).when(gap <= max_gap * hour, filled).alias("temp_f"), measured.alias("measured"))
