@@ -141,7 +141,8 @@ PEAK_TROUGH_HOURS_SQL = "WITH " + _PEAK_TROUGH + "SELECT * FROM pt"
 def screen_candidates(spark: SparkSession, base_dir: str, min_move: float = 0.01,
                       max_stdev: float = 0.05) -> DataFrame:
     """Tickers that move enough each day with a regular bar pattern, with their latest close."""
-    return mk.screen_candidates(_bars(spark, base_dir), min_move, max_stdev)
+    bars = _bars(spark, base_dir)
+    return mk.screen_candidates(cut_lineage(mk.minute_profile(bars), "minute-profile"), bars, min_move, max_stdev)
 
 
 def _screen_sql(min_move: float, max_stdev: float) -> str:
@@ -167,7 +168,8 @@ def trade_schedule(spark: SparkSession, base_dir: str, min_move: float = 0.01,
                    max_stdev: float = 0.05) -> DataFrame:
     """Screened tickers with buy (usual trough) and sell (usual peak) hours, by descending movement."""
     bars = _bars(spark, base_dir)
-    return mk.trade_schedule(mk.screen_candidates(bars, min_move, max_stdev), mk.peak_trough_hours(bars))
+    profile = cut_lineage(mk.minute_profile(bars), "minute-profile")
+    return mk.trade_schedule(mk.screen_candidates(profile, bars, min_move, max_stdev), mk.usual_hours(profile))
 
 
 TRADE_SCHEDULE_SQL = "WITH " + _LATEST + "," + _screen_sql(0.01, 0.05) + "," + _PEAK_TROUGH + """

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from lumenfold.plans import demand as dm
 from lumenfold.plans import retail as rt
-from lumenfold.sources import cut_lineage, read_table, store_table
+from lumenfold.sources import cut_lineage, read_table, store_split, store_table
 
 
 def invoice_line_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mark every line; valid lines go to ``sales``, rejected ones to ``sales_quarantine``."""
     lines = read_table(spark, base_dir, "invoice_lines").drop("description")
     checked = rt.invoice_line_checks(lines)
-    sales = store_table(checked.filter(F.col("reason").isNull()).drop("reason"), "sales")
-    rejected = store_table(checked.filter(F.col("reason").isNotNull()), "sales_quarantine")
-    return sales.withColumn("reason", F.lit(None).cast("string")).select(checked.columns).unionByName(rejected)
+    table = F.when(F.col("reason").isNull(), "sales").otherwise("sales_quarantine")
+    sales, rejected = store_split(checked.withColumn("table", table), "table", ["sales", "sales_quarantine"])
+    return sales.unionByName(rejected)
 
 
 _CHECKS = """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.scalar import hour_of_hhmm, hour_text_of_hhmm
 from lumenfold.operators.pairs import pairs_within
-from lumenfold.operators.ranking import most_frequent
+from lumenfold.operators.ranking import keep_extreme, most_frequent
 from lumenfold.operators.relational import share_of_total
 
 BAR_COLUMNS = ["ticker", "date", "time", "open", "high", "low", "close", "volume"]
@@ -215,15 +215,50 @@ def trading_hours_backtest(hourly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.avg((F.col("sell") - F.col("buy")) / F.col("buy")).alias("mean_gain"))
 
 
-def screen_candidates(bars: DataFrame, min_move: float = 0.01, max_stdev: float = 0.05) -> DataFrame:
+def minute_profile(bars: DataFrame) -> DataFrame:
+    """What screening and scheduling need, summed over the days per ticker and minute of the day.
+
+    One pass, dealt and sorted by day: ``n`` bars and the deviation ``sd`` of their rank
+    by time within their day; the sum ``moved`` and number ``days`` of daily movements, which
+    count at a day's last bars; how many bars close at the day's highest (``peaks``) and lowest
+    (``troughs``) price; and the ``latest`` date with a known close.
+    """
+    day = Window.partitionBy(*DAY)
+    values = [c for c in BAR_COLUMNS if c not in DAY]
+    marked = bars.select(*BAR_COLUMNS).withColumn(
+        "repeated", F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(day.orderBy(*values)))
+    ).withColumn("rank", F.rank().over(day.orderBy("time"))).select(
+        "*", F.max("time").over(day).alias("last"), F.max("open").over(day).alias("max_open"), F.min("open").over(day).alias("min_open"),
+        F.max("close").over(day).alias("highest"), F.min("close").over(day).alias("lowest"))
+    counts = (F.col("time") == F.col("last")) & ~F.col("repeated") & (F.col("open") != 0)
+    moved = F.when(counts, (F.col("max_open") - F.col("min_open")) / F.col("open"))
+    return marked.groupBy("ticker", "time").agg(
+        F.count(F.lit(1)).alias("n"), F.stddev_pop("rank").alias("sd"), F.sum(moved).alias("moved"), F.count(moved).alias("days"),
+        F.count_if(F.col("close") == F.col("highest")).alias("peaks"), F.count_if(F.col("close") == F.col("lowest")).alias("troughs"),
+        F.max(F.when(F.col("close").isNotNull(), F.col("date"))).alias("latest"))
+
+
+def screen_candidates(profile: DataFrame, bars: DataFrame, min_move: float = 0.01, max_stdev: float = 0.05) -> DataFrame:
     """Tickers with rounded movement >= min_move and 0 < rounded mean_stdev <= max_stdev,
-    with their latest close."""
-    movement = average_daily_movement(bars, "last").select("ticker", F.round("movement", 3).alias("movement"))
-    spread = predictability(bars, "time").select("ticker", F.round("mean_stdev", 3).alias("mean_stdev"))
-    screened = movement.join(spread, "ticker", "inner").filter(
-        (F.col("movement") >= min_move) & (F.col("mean_stdev") > 0) & (F.col("mean_stdev") <= max_stdev)
-    )
-    return screened.join(latest_price(bars).select("ticker", "close"), "ticker", "inner")
+    with their latest close. ``profile`` is the stored ``minute_profile`` of ``bars``."""
+    screened = profile.groupBy("ticker").agg(
+        F.round(F.try_divide(F.sum("moved"), F.sum("days")), 3).alias("movement"),
+        F.round(F.sum(F.col("n") * F.col("sd")) / F.sum("n"), 3).alias("mean_stdev"),
+        F.max(F.struct(F.col("latest").alias("date"), "time")).alias("at"),
+    ).filter((F.col("movement") >= min_move) & (F.col("mean_stdev") > 0) & (F.col("mean_stdev") <= max_stdev))
+    latest = screened.select("ticker", "movement", "mean_stdev", "at.*")
+    closes = bars.filter(F.col("close").isNotNull()).select("ticker", "date", "time", "close")
+    return closes.join(latest, ["ticker", "date", "time"]).select("ticker", "movement", "mean_stdev", "close").distinct()
+
+
+def usual_hours(profile: DataFrame) -> DataFrame:
+    """Each ticker's hours with the most daily closing peaks and troughs (all tied combinations)."""
+    hours = profile.groupBy("ticker", hour_of_hhmm("time").alias("hour")).agg(
+        F.sum("peaks").alias("peaks"), F.sum("troughs").alias("troughs"))
+    peak, trough = (
+        keep_extreme(hours.filter(F.col(kind) > 0), kind, by=["ticker"]).select("ticker", F.col("hour").alias(name))
+        for kind, name in (("peaks", "peak_hour"), ("troughs", "trough_hour")))
+    return peak.join(trough, "ticker")
 
 
 def trade_schedule(candidates: DataFrame, hours: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from lumenfold.sources.files import (
 )
 from lumenfold.sources.tables import read_table
 from lumenfold.sources.sinks import (
+    store_split,
     store_table,
     write_csv,
     write_report,
@@ -30,6 +31,7 @@ __all__ = [
     "read_positional",
     "read_ragged",
     "read_table",
+    "store_split",
     "store_table",
     "write_csv",
     "write_report",

@@ -96,6 +96,26 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.table(name)
 
 
+def store_split(df: DataFrame, column: str, names: list[str]) -> list[DataFrame]:
+    """Write ``df`` in one pass as several tables: ``column`` names the table of each row.
+
+    Tables have all columns but ``column``. As with ``store_table``, rows go to a new folder and the
+    names point there from then on. A table without rows is empty.
+    """
+    spark = df.sparkSession
+    held = [n for n in names if spark.catalog.tableExists(n) and not spark.catalog.getTable(n).isTemporary]
+    for name in held:
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it or choose another name")
+    path = output_path(spark, "-".join(names), "tables")
+    df.write.partitionBy(column).parquet(path)
+    for name in names:
+        if name in held:
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=f"{path}/{column}={name}", source="parquet", schema=df.drop(column).schema)
+    return [spark.table(name) for name in names]
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """CSV export with a header row into a new folder; one file only when asked for.
 

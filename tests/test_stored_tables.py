@@ -25,6 +25,7 @@ STORES = [
     (leaderboards.cohort_hits_leader, ["cohort_hits"]),
     (leaderboards.season_team_batting, ["season_team_batting"]),
     (retail.invoice_line_checks, ["sales", "sales_quarantine"]),
+    (retail.demand_forecast, ["demand_forecast"]),
     (graph.friend_edges, ["friend_edges"]),
     (weather.weather_readings, ["weather_readings"]),
     (harmonize.harmonize_sources, ["station_readings"]),
