@@ -3,17 +3,17 @@
 A person's score is the chance of meeting them on an endless walk that follows
 a random listing of the current person with probability ``damping`` and
 otherwise, or where the person lists nobody, jumps to a random person. Up to a
-common factor that is the sum, over all lengths k, of what k steps along
-listings carry from everybody to them. The sum is built step by step until the
-steps not taken are known closely enough.
+common factor the scores solve ``score = 1 + passed(score)``, where
+``passed`` is what arrives along listings. After a few steps of passing on, the
+best mix of what the steps carried is added to the scores, and the next steps
+start from what the equation still lacks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.plans.graph import parse_adjacency, people
@@ -25,57 +25,55 @@ def listings(lines: DataFrame) -> DataFrame:
     return parse_adjacency(lines).filter(F.col("friend") != F.col("person")).distinct()
 
 
-def _step(state: DataFrame, lists: DataFrame, damping: float, first: bool) -> DataFrame:
-    """Pass every person's ``amount`` on along their listings, and add what arrives to ``total``.
+def _step(state: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
+    """Pass the last of everybody's ``carried`` amounts on along their listings, and append what arrives.
 
-    One row of each person carries on what is known of them, so that the state
-    is read once a step. ``first`` starts the totals anew.
+    Only a person and an amount travel along a listing.
     """
-    def part(person, lists, slices, amount, total):
-        return F.struct(person.alias("person"), lists.cast("bigint").alias("lists"), slices.cast("int").alias("slices"),
-                        amount.alias("amount"), total.alias("total"))
-
-    none, share = F.lit(None), damping * F.col("amount") / F.col("lists")
-    own = part(F.col("person"), F.col("lists"), F.col("slices"), F.lit(0.0), F.lit(0.0) if first else F.col("total"))
-    passed = F.transform(F.coalesce("friends", F.array().cast("array<bigint>")), lambda f: part(f, none, none, share, share))
-    sliced = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return sliced.join(lists, ["person", "slice"], "left").select(
-        F.inline(F.when(F.col("slice") == 0, F.concat(F.array(own), passed)).otherwise(passed))
-    ).groupBy("person").agg(F.max("lists").alias("lists"), F.max("slices").alias("slices"),
-                            F.sum("amount").alias("amount"), F.sum("total").alias("total"))
-
-
-def _bracket(blocks: list[DataFrame]) -> tuple[int, float, float] | None:
-    """The part of the sum still to come, as a multiple of its last blocks; None while it has no bound.
-
-    If the last m blocks are at most ``high`` < 1 times the m blocks before
-    them for every person, the same holds for all later ones, as passing on
-    keeps such an order. So the rest is at most high / (1 - high) times the last m
-    blocks; ``low`` bounds it from below alike. Returns the m, factor and error
-    of the closest of these estimates.
+    share = damping * F.element_at("carried", -1) / F.col("lists")
+    sliced = state.filter("lists > 0").select("person", share.alias("share"), F.explode(
+        F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    arrived = sliced.join(lists, ["person", "slice"]).select(F.explode("friends").alias("person"), "share").groupBy(
+        "person").agg(F.sum("share").alias("arrived"))
+    return state.join(arrived, "person", "left").select(
+        *[c for c in state.columns if c != "carried"],
+        F.concat("carried", F.array(F.coalesce("arrived", F.lit(0.0)))).alias("carried"))
+
+
+def _mixed(weights: list[float]) -> Column:
+    """The sum of the ``carried`` amounts, each times its weight."""
+    return sum((F.col("carried")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+
+
+def _best_mix(state: DataFrame, steps: int, damping: float) -> tuple[list[float], list[float], float]:
+    """Weights of the carried amounts in what to add to the scores and in what is lacking then, and the most anybody lacks.
+
+    Adding amount i replaces it by amount i + 1 in what is lacking. The weights
+    make the sum of squares of the lack least. Adding every amount once leaves
+    at most ``damping ** steps`` of the lack of all, which is taken where the
+    other is worse, so the lack always shrinks.
     """
-    k = len(blocks)
-    rows = reduce(DataFrame.unionByName, [b.select("person", "total", F.lit(i).alias("block")) for i, b in enumerate(blocks)])
-    spans = range(1, k // 2 + 1)
-
-    def within(start, stop):
-        return F.sum(F.when(F.col("block").between(start, stop - 1), F.col("total")).otherwise(0.0))
-
-    sums = rows.groupBy("person").agg(F.sum("total").alias("all"), *[
-        part for m in spans for part in (within(k - m, k).alias(f"late_{m}"), within(k - 2 * m, k - m).alias(f"early_{m}"))])
-    found = sums.agg(*[value for m in spans for value in (
-        F.max(F.try_divide(f"late_{m}", f"early_{m}")).alias(f"high_{m}"),
-        F.min(F.try_divide(f"late_{m}", f"early_{m}")).alias(f"low_{m}"),
-        F.max(F.col(f"late_{m}") / F.col("all")).alias(f"part_{m}"))]).first()
-    best = None
-    for m in spans:
-        high, low, part = (found[f"{name}_{m}"] or 0.0 for name in ("high", "low", "part"))
-        if high < 1:
-            least, most = low / (1 - low), high / (1 - high)
-            error = (most - least) / 2 * part
-            if best is None or error < best[2]:
-                best = m, (most + least) / 2, error
-    return best
+    pairs = [(i, j) for i in range(steps + 1) for j in range(i, steps + 1)]
+    sums = state.agg(*[F.sum(F.col("carried")[i] * F.col("carried")[j]) for i, j in pairs]).first()
+    products = np.zeros((steps + 1, steps + 1))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value or 0.0
+    scale = np.sqrt(np.maximum(np.diag(products), np.finfo(float).tiny))
+    change = (np.eye(steps + 1, steps, -1) - np.eye(steps + 1, steps)) * scale[:, None]
+    products /= np.outer(scale, scale)
+    first = np.eye(steps + 1)[0] * scale[0]
+    best = np.linalg.lstsq(change.T @ products @ change, -change.T @ products @ first, rcond=1e-13)[0]
+    mixes = []
+    for added in (best, np.ones(steps)):
+        lacking = np.eye(steps + 1)[0]
+        lacking[1:] += added
+        lacking[:-1] -= added
+        mixes.append((added.tolist(), lacking.tolist()))
+    found = state.agg(F.sum(F.abs(F.col("carried")[0])), *[
+        f(F.abs(_mixed(lacking))) for _, lacking in mixes for f in (F.sum, F.max)]).first()
+    before, all_best, most_best, _, most_plain = (x or 0.0 for x in found)
+    plain = all_best > damping**steps * before and most_best > most_plain
+    return *mixes[plain], most_plain if plain else most_best
 
 
 def influence(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, block: int = 6,
@@ -83,8 +81,9 @@ def influence(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     """``person, listed_by, score`` for everybody who heads a line or appears in a list.
 
     Scores add up to 1 and each is within ``tolerance``, as a share of
-    itself, of the exact solution. ``block`` steps run in one plan; after each block the
-    bounds decide whether to go on. The lists of a person who lists more than
+    itself, of the exact solution: where nobody lacks more than a share of the 1 that everybody
+    starts with, no score is off by more than that share. This is looked at after every ``block`` steps.
+    The lists of a person who lists more than
     ``hot_size`` people are kept in slices, which different tasks work on, and
     what a much-listed person gets is summed before it is shuffled.
     """
@@ -102,25 +101,17 @@ def influence(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     sliced = (links.join(hot, "person", "left").groupBy("person", number.alias("slice"))
               .agg(F.collect_list("friend").alias("friends"))
               .repartition(partitions, "person", "slice").persist(StorageLevel.MEMORY_AND_DISK))
-    constant = everyone.select("person", "lists", "slices")
-    state = constant.withColumn("amount", F.lit(1.0)).withColumn("total", F.lit(1.0))
-    blocks = []
+    state = everyone.select("person", "lists", "slices", F.lit(0.0).alias("total"), F.array(F.lit(1.0)).alias("carried"))
     while True:
-        for step in range(block):
-            if step or blocks:  # nothing has been passed on before the first step of all
-                state = _step(state, sliced, damping, first=step == 0)
-        state = cut_lineage(state, "influence")
-        blocks.append(state)
-        closest = _bracket(blocks) if len(blocks) > 1 else None
+        for _ in range(block):
+            state = cut_lineage(_step(state, sliced, damping), "influence")
+        added, lacking, most = _best_mix(state, block, damping)
+        state = state.select("person", "lists", "slices", (F.col("total") + _mixed(added)).alias("total"),
+                             F.array(_mixed(lacking)).alias("carried"))
         # scaling the sum to 1 can double the error
-        if closest and 2 * closest[2] <= tolerance:
+        if 2 * most <= tolerance:
             break
     sliced.unpersist()
-    last, factor, _ = closest
-    weights = [1.0 + (factor if i >= len(blocks) - last else 0.0) for i in range(len(blocks))]
-    sums = reduce(DataFrame.unionByName, [
-        b.select("person", (F.col("total") * w).alias("total")) for b, w in zip(blocks, weights)
-    ]).groupBy("person").agg(F.sum("total").alias("total"))
-    whole = sums.agg(F.sum("total")).first()[0]
-    return everyone.select("person", "listed_by").join(sums, "person").select(
+    whole = state.agg(F.sum("total")).first()[0]
+    return everyone.select("person", "listed_by").join(state.select("person", "total"), "person").select(
         "person", "listed_by", (F.col("total") / F.lit(whole)).alias("score"))

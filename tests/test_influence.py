@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from lumenfold.jobs.graph import influential_people
+from lumenfold.plans import influence as plans
 from lumenfold.plans.influence import influence, listings
 
 
@@ -46,6 +47,15 @@ def test_scores_solve_the_equations(spark, lines):
     _check(influence(frame, hot_size=7), links, sorted(heads | listed))
 
 
+def test_few_steps_are_enough(spark, monkeypatch):
+    rng, steps, step = np.random.default_rng(5), [], plans._step
+    lists = {p: sorted({int(f) for f in rng.integers(0, 200, 12)} - {p}) for p in range(200)}
+    frame = spark.createDataFrame([(f"{p} : {' '.join(map(str, fs))}",) for p, fs in lists.items()], "line string")
+    monkeypatch.setattr(plans, "_step", lambda *args, **kwargs: steps.append(1) or step(*args, **kwargs))
+    _check(influence(frame), {(p, f) for p, fs in lists.items() for f in fs}, list(range(200)))
+    assert len(steps) <= 12
+
+
 def test_stored_lines(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/friend_lines.parquet")
     links = {tuple(r) for r in listings(lines).collect()}
