@@ -1,29 +1,37 @@
-"""Approximate nearest neighbours with navigable small-world graphs.
-
-Vectors are dealt into shards. Each shard gets a hierarchy of graphs: every
-layer holds a random part of the layer below, and each vector is linked to
-near vectors in different directions. A search walks down from the small top
-layer and keeps the best vectors met so far. Graphs are stored as flat arrays
-of neighbour numbers. All shards answer every query and their answers are
-merged.
-
-Many vectors are inserted, or searched for, at a time, so that a step of the
-walk is one array operation for all of them.
+"""Approximate nearest neighbours with a navigable small-world graph.
+
+A bounded random part of the vectors, the hubs, forms a hierarchy of graphs:
+every layer holds a random part of the layer below, and each hub is linked to
+near hubs in different directions. Every vector is listed at its nearest hub.
+A query walks down from the small top layer to the hubs around it and is
+compared with all vectors listed there. Graphs are stored as flat arrays of
+neighbour numbers.
+
+The vectors lie in shards, each with a random part of every list, so that large
+lists spread as evenly as small ones. Only queries are copied to all shards.
+Many queries walk, or read a list, at a time, so that a step is one array
+operation for all of them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumenfold.sources import cut_lineage
 
-VECTORS_PER_SHARD = 4096
-QUERIES_PER_BLOCK = 1024
+HUBS = 512
+VECTORS_PER_HUB = 64  # at least, on average
+SHARDS = 32  # more where shards would exceed their largest size, fewer for small tables
+SMALLEST_SHARD, LARGEST_SHARD = 16_384, 262_144
+QUERIES_PER_PART = 262_144
 
 
 def search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray,
@@ -143,87 +151,215 @@ def descend(vectors: np.ndarray, start: int, layers: list[np.ndarray], queries:
     return entries
 
 
-def _usable(vector: Column) -> Column:
-    """A vector with finite components only, at least one of them not zero."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+class Hubs(NamedTuple):
+    """The graph over the hubs of one vector size."""
+
+    vectors: np.ndarray
+    start: int
+    layers: list[np.ndarray]
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The nearest hub of each vector."""
+        middle = self.vectors.mean(axis=0)
+        hubs = self.vectors - middle
+        return ((hubs**2).sum(axis=1) - 2 * (vectors - middle) @ hubs.T).argmin(axis=1)
+
+    def around(self, queries: np.ndarray, width: int) -> np.ndarray:
+        """Which of the hubs a walk finds to be the ``width`` nearest of each query."""
+        near = np.zeros((len(queries), len(self.vectors) + 1), bool)
+        for a in range(0, len(queries), 256):
+            part = queries[a : a + 256]
+            found, _ = search(self.vectors, self.layers[-1], part, descend(self.vectors, self.start, self.layers[:-1], part), width)
+            near[np.arange(a, a + len(part))[:, None], found] = True  # -1 marks the last column
+        return near[:, :-1]
 
 
-_INDEX = "size int, shard bigint, start bigint, ids array<array<{id}>>, vectors binary, links array<binary>"
+class Index(NamedTuple):
+    """Vectors with their ``ids``, ``size``, ``hub`` and ``shard``, and the hubs by vector size."""
 
+    vectors: DataFrame
+    hubs: dict[int, Hubs]
+    shards: int
 
-def build_index(vectors: DataFrame, key: str, vector: str, copies: int) -> DataFrame:
-    """One row per shard with its graph, written to the shared checkpoint folder.
 
-    Equal vectors are one point of the graph that knows its ``copies``
-    smallest keys; a search for fewer neighbours never needs more of them.
+def best_listed(vectors: np.ndarray, lists: np.ndarray, hubs: np.ndarray, queries: np.ndarray, near: np.ndarray,
+                most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and one of its ``most`` nearest vectors among those listed at hubs ``near`` it.
+
+    ``vectors`` are in order of ``lists``, the numbers of their hubs.
+    """
+    # in each group of this part one vector is nearest, so the ``most`` smallest of these distances bound those sought
+    part = np.flatnonzero(near.any(axis=0)[lists])
+    part = part[:: -(-len(part) // 4096) or 1]
+    bound = np.full(len(queries), np.inf, np.float32)
+    groups = len(part) // 16
+    if groups >= most:
+        some, listed = vectors[part[: groups * 16]], lists[part[: groups * 16]]
+        middle = some.mean(axis=0)
+        some, asked = some - middle, queries - middle
+        squares, reach = (some**2).sum(axis=1), (asked**2).sum(axis=1)
+        away = squares - 2 * asked @ some.T
+        away = np.where(near[:, listed], away, np.inf).reshape(len(queries), 16, groups).min(axis=1)
+        # room for rounding errors
+        bound = np.partition(away, most - 1, axis=1)[:, most - 1] + reach + 1e-5 * (reach + squares.max())
+    edges = np.searchsorted(lists, np.arange(len(hubs) + 1))
+    pairs: list[tuple[np.ndarray, ...]] = []
+    waiting = 0
+
+    def settle() -> None:
+        """Keep each query's best pairs and tighten its bound."""
+        asks, points, away = (np.concatenate(c) for c in zip(*pairs))
+        order = np.lexsort((away, asks))
+        asks, points, away = asks[order], points[order], away[order]
+        place = np.arange(len(asks)) - np.searchsorted(asks, asks)
+        last = place == most - 1
+        bound[asks[last]] = np.minimum(bound[asks[last]], away[last])
+        pairs[:] = [(asks[place < most], points[place < most], away[place < most])]
+
+    for hub in np.flatnonzero(np.diff(edges)):
+        asks = np.flatnonzero(near[:, hub])
+        # distances are taken from the hub, which keeps small ones exact
+        asked = queries[asks] - hubs[hub]
+        reach = np.einsum("qd,qd->q", asked, asked)
+        # one product gives the squared distances less ``reach``
+        asked = np.concatenate((-2 * asked, np.ones((len(asks), 1), np.float32)), axis=1)
+        for a in range(edges[hub], edges[hub + 1], 2048):
+            listed = vectors[a : min(a + 2048, edges[hub + 1])] - hubs[hub]
+            squares = (listed**2).sum(axis=1)
+            # no vector of the list is nearer than the hub less the list's radius
+            able = np.sqrt(reach) * (1 - 1e-5) <= np.sqrt(bound[asks]) + np.sqrt(squares.max()) * (1 + 1e-5)
+            near_asks, reached = asks[able], reach[able]
+            away = asked[able] @ np.concatenate((listed, squares[:, None]), axis=1).T
+            row, column = np.divmod(np.flatnonzero(away <= (bound[near_asks] - reached)[:, None]), len(listed))
+            pairs.append((near_asks[row], column + a, away[row, column] + reached[row]))
+            waiting += len(row)
+            if waiting > 1_000_000:
+                settle()
+                waiting = 0
+    if not pairs:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    settle()
+    return pairs[0][0], pairs[0][1]
+
+
+def _usable(vector: Column, number: str) -> Column:
+    """A vector with finite components only, at least one of them not zero. ``number`` is their type."""
+    least, most, infinite = F.array_min(vector), F.array_max(vector), F.lit(float("inf")).cast(number)
+    # null where a component is null, as array_contains is then; NaN counts as the largest number
+    finite = ~F.array_contains(vector, infinite) & (most < infinite) & (least > -infinite)
+    return F.coalesce(finite & ((most > 0) | (least < 0)), F.lit(False))
+
+
+def _usable_rows(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """``id``, ``vector`` and ``size`` of the rows that take part. Single precision stays as it is, being half as large."""
+    single = isinstance(df.select(vector).schema[0].dataType.elementType, T.FloatType)
+    number = "float" if single else "double"
+    return df.select(F.col(key).alias("id"), F.col(vector).cast(f"array<{number}>").alias("vector")).filter(
+        F.col("id").isNotNull() & _usable(F.col("vector"), number)).withColumn("size", F.size("vector"))
+
+
+def _stacked(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+
+
+def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    sizes = batch.column("size").to_numpy()
+    for size in sorted(set(sizes.tolist())):
+        yield size, batch.filter(pa.array(sizes == size))
+
+
+def build_index(vectors: DataFrame, key: str, vector: str, copies: int) -> Index:
+    """List every vector at its nearest hub, in the shared checkpoint folder.
+
+    The hubs are at most ``HUBS`` vectors, drawn by a hash of their keys.
+    Vectors of a size that none of them has form one list. Equal vectors are
+    one point that knows its ``copies`` smallest keys; a search for fewer
+    neighbours never needs more of them.
     """
-    usable = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")).filter(
-        F.col("id").isNotNull() & _usable(F.col("vector")))
-    order = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = cut_lineage(usable.withColumn("n", order).filter(F.col("n") <= copies).groupBy("vector").agg(
-        F.sort_array(F.collect_list("id")).alias("ids")).withColumn("size", F.size("vector")), "points")
-    shards = max(1, -(-points.count() // VECTORS_PER_SHARD))
-
-    def built(shard: pa.Table) -> pa.Table:
-        size = shard["size"][0].as_py()
-        exact = shard["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-        start, layers = build(exact.astype(np.float32))
-        links = [x.astype(np.int32).tobytes() for x in layers]
-        return pa.table({"size": pa.array([size], pa.int32()), "shard": shard["shard"][:1], "start": [start],
-                         "ids": pa.array([shard["ids"].to_pylist()], pa.list_(shard.schema.field("ids").type)),
-                         "vectors": pa.array([exact.tobytes()], pa.binary()),
-                         "links": pa.array([links], pa.list_(pa.binary()))})
-
-    dealt = points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
-    schema = _INDEX.format(id=usable.schema["id"].dataType.simpleString())
-    return cut_lineage(dealt.groupBy("size", "shard").applyInArrow(built, schema), "index")
-
-
-def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int, width: int = 128) -> DataFrame:
+    usable = _usable_rows(vectors, key, vector)
+    rows = usable.count()
+    shards = max(min(SHARDS, -(-rows // SMALLEST_SHARD)), -(-rows // LARGEST_SHARD), 1)
+    drawn = defaultdict(list)
+    for row in usable.orderBy(F.xxhash64("id"), "id").limit(max(1, min(HUBS, rows // VECTORS_PER_HUB))).collect():
+        drawn[row["size"]].append(row["vector"])
+    hubs = {}
+    for size, some in drawn.items():
+        some = np.unique(np.array(some, np.float32), axis=0)
+        hubs[size] = Hubs(some, *build(some))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, own in _by_size(batch):
+                at = np.zeros(own.num_rows, np.int32)
+                if size in hubs:
+                    at = hubs[size].of(_stacked(own.column("vector"), size).astype(np.float32)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(at)], [*own.schema.names, "hub"])
+
+    # numbers sort much faster than vectors
+    order = F.row_number().over(Window.partitionBy("hash", "vector").orderBy("id"))
+    points = usable.withColumn("hash", F.xxhash64("vector")).withColumn("n", order).filter(F.col("n") <= copies).groupBy(
+        "hash", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
+        "ids", "vector", F.size("vector").alias("size"), F.pmod("hash", F.lit(shards).cast("bigint")).alias("shard"))
+    columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in points.schema)
+    return Index(cut_lineage(points.mapInArrow(listed, f"{columns}, hub int"), "index"), hubs, shards)
+
+
+def nearest(index: Index, queries: DataFrame, key: str, vector: str, k: int, width: int = 256) -> DataFrame:
     """The ``k`` nearest indexed vectors of each query, other than those with its own key.
 
     Distances are Euclidean, in double precision on the original vectors; ties
     go to the smaller key. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``. Null, zero and non-finite queries get no rows. ``width`` is
-    how many vectors a walk keeps; more find more of the true neighbours.
+    at how many hubs a query reads the lists; more find more of the true
+    neighbours.
     """
-    asked = queries.select(F.col(key).alias("query"), F.col(vector).cast("array<double>").alias("at")).filter(
-        F.col("query").isNotNull() & _usable(F.col("at")))
-    blocks = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
-    grouped = asked.groupBy(F.size("at").alias("size"), F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("query", "at")).alias("asked"))
-    id_type = asked.schema["query"].dataType.simpleString()
-
-    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hubs, shards = index.hubs, index.shards
+    asked = _usable_rows(queries, key, vector)
+    parts = max(1, -(-asked.count() // QUERIES_PER_PART))
+
+    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                size, start, ids, exact, links, asked = (
-                    batch.column(c)[row] for c in ("size", "start", "ids", "vectors", "links", "asked"))
-                size, ids = size.as_py(), ids.as_py()
-                exact = np.frombuffer(exact.as_buffer()).reshape(-1, size)
-                layers = [np.frombuffer(x.as_buffer(), np.int32).reshape(len(exact) + 1, -1) for x in links.values]
-                asked = asked.as_py()
-                at = np.array([a["at"] for a in asked])
-                vectors, single = exact.astype(np.float32), at.astype(np.float32)
-                entries = descend(vectors, start.as_py(), layers[:-1], single)
-                out: list[tuple] = []
-                for a in range(0, len(asked), 256):
-                    found, _ = search(vectors, layers[-1], single[a : a + 256], entries[a : a + 256], max(width, 2 * k))
-                    away = np.sqrt(((exact[found] - at[a : a + 256][:, None]) ** 2).sum(axis=2))
-                    for ask, points, scores in zip(asked[a : a + 256], found, away):
-                        hits = sorted((s, i) for s, p in zip(scores.tolist(), points.tolist()) if p >= 0
-                                      for i in ids[p] if i != ask["query"])
-                        out += [(ask["query"], i, s) for s, i in hits[:k]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*out) if out else ((), (), ()), types)], ["query_id", "vec_id", "score"])
-
-    key_type = pa.int64() if id_type in ("bigint", "int") else pa.string()
-    types = [key_type, key_type, pa.float64()]
-    name = "bigint" if key_type == pa.int64() else "string"
-    # every shard answers every block of queries
-    last = index.agg(F.max("shard")).first()[0]
-    grouped = grouped.withColumn("shard", F.explode(F.sequence(*(F.lit(n).cast("bigint") for n in (0, last or 0)))))
-    answers = index.join(grouped, ["size", "shard"]).mapInArrow(answered, f"query_id {name}, vec_id {name}, score double")
+            for size, own in _by_size(batch):
+                near = np.ones((own.num_rows, 1), bool)
+                if size in hubs:
+                    near = hubs[size].around(_stacked(own.column("vector"), size).astype(np.float32), width)
+                marks = [x.tobytes() for x in np.packbits(near, axis=1)]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(marks, pa.binary())], [*own.schema.names, "near"])
+
+    id_type = asked.schema["id"].dataType.simpleString()
+    key_type, name = (pa.int64(), "bigint") if id_type in ("bigint", "int") else (pa.string(), "string")
+    result = pa.schema([("query_id", key_type), ("vec_id", key_type), ("score", pa.float64())])
+
+    def answered(held: pa.Table, asked: pa.Table) -> pa.Table:
+        if not held.num_rows or not asked.num_rows:
+            return result.empty_table()
+        size = held["size"][0].as_py()
+        held = held.take(pa.array(np.argsort(held["hub"].to_numpy(), kind="stable")))
+        exact, at, lists = _stacked(held["vector"], size), _stacked(asked["vector"], size), held["hub"].to_numpy()
+        vectors, single = exact.astype(np.float32, copy=False), at.astype(np.float32, copy=False)
+        centres = hubs[size].vectors if size in hubs else np.zeros((1, size), np.float32)
+        ids, keys, marks = held["ids"].to_pylist(), asked["id"].to_pylist(), asked["near"].to_pylist()
+        out: list[pa.Table] = []
+        for a in range(0, len(keys), 4096):
+            near = np.unpackbits(np.frombuffer(b"".join(marks[a : a + 4096]), np.uint8).reshape(-1, len(marks[a])), axis=1)
+            # some more than needed, since they are chosen in single precision
+            asks, points = best_listed(vectors, lists, centres, single[a : a + 4096], near[:, : len(centres)].astype(bool), k + 8)
+            scores = np.sqrt(((exact[points].astype(np.float64) - at[a + asks]) ** 2).sum(axis=1))
+            hits = defaultdict(list)
+            for ask, point, score in zip((a + asks).tolist(), points.tolist(), scores.tolist()):
+                hits[ask] += [(score, i) for i in ids[point] if i != keys[ask]]
+            best = [(keys[ask], i, score) for ask, found in hits.items() for score, i in sorted(found)[:k]]
+            out.append(pa.table([pa.array(c, t) for c, t in zip(zip(*best) if best else ((), (), ()), result.types)], schema=result))
+        return pa.concat_tables(out)
+
+    def copied(df: DataFrame, column: str, times: int) -> DataFrame:
+        return df.withColumn(column, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(times - 1).cast("bigint"))))
+
+    columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in asked.schema)
+    routed = asked.mapInArrow(walked, f"{columns}, near binary").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts).cast("bigint")))
+    group = ["size", "shard", "part"]
+    answers = copied(index.vectors, "part", parts).groupBy(*group).cogroup(copied(routed, "shard", shards).groupBy(*group)).applyInArrow(
+        answered, f"query_id {name}, vec_id {name}, score double")
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return answers.withColumn("rank", order).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -30,6 +30,29 @@ def test_neighbours_reach_the_recall(spark):
     assert set(got) == set(range(0, 3000, 100))
 
 
+def test_neighbours_over_many_shards_and_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALLEST_SHARD", 200)
+    monkeypatch.setattr(neighbours, "SHARDS", 5)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PART", 20)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(4000, 12)).astype(np.float32).astype(float)
+    rare = [(5000, [3.0, 4.0]), (5100, [0.0, 1.0])]  # too few of their size to be drawn as hubs for sure
+    df = spark.createDataFrame([*enumerate(vectors.tolist()), *rare], "vec_id bigint, v array<float>")
+    index = neighbours.build_index(df, "vec_id", "v", copies=11)
+    # one row a vector, however many there are, and no more shards to copy the queries to than needed
+    assert index.vectors.count() == 4002 and index.vectors.select("shard").distinct().count() == index.shards == 5
+    found = neighbours.nearest(index, df.filter("vec_id % 100 = 0"), "vec_id", "v", k=10).collect()
+    got = {(r.query_id, r.vec_id): r.score for r in found}
+    assert got.pop((5000, 5100)) == got.pop((5100, 5000)) == np.sqrt(18)
+    hits = 0
+    for q in range(0, 4000, 100):
+        away = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+        away[q] = np.inf
+        hits += sum((q, int(v)) in got for v in away.argsort()[:10])
+        assert all(abs(away[v] - s) < 1e-12 for (a, v), s in got.items() if a == q)
+    assert len(got) == 400 and hits >= 0.9 * 400
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id bigint, v array<double>")
     for table, rows in ((df, 2), (df.limit(1), 0), (df.filter("false"), 0)):
