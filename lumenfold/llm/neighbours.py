@@ -175,11 +175,12 @@ class Hubs(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Vectors with their ``ids``, ``size``, ``hub`` and ``shard``, and the hubs by vector size."""
+    """Vectors with their ``id``, ``size``, ``hub`` and ``shard``, and the hubs by vector size."""
 
     vectors: DataFrame
     hubs: dict[int, Hubs]
     shards: int
+    copies: int
 
 
 def best_listed(vectors: np.ndarray, lists: np.ndarray, hubs: np.ndarray, queries: np.ndarray, near: np.ndarray,
@@ -273,8 +274,8 @@ def build_index(vectors: DataFrame, key: str, vector: str, copies: int) -> Index
     """List every vector at its nearest hub, in the shared checkpoint folder.
 
     The hubs are at most ``HUBS`` vectors, drawn by a hash of their keys.
-    Vectors of a size that none of them has form one list. Equal vectors are
-    one point that knows its ``copies`` smallest keys; a search for fewer
+    Vectors of a size that none of them has form one list. Of equal vectors
+    the ``copies`` with the smallest keys are listed; a search for fewer
     neighbours never needs more of them.
     """
     usable = _usable_rows(vectors, key, vector)
@@ -298,11 +299,10 @@ def build_index(vectors: DataFrame, key: str, vector: str, copies: int) -> Index
 
     # numbers sort much faster than vectors
     order = F.row_number().over(Window.partitionBy("hash", "vector").orderBy("id"))
-    points = usable.withColumn("hash", F.xxhash64("vector")).withColumn("n", order).filter(F.col("n") <= copies).groupBy(
-        "hash", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
-        "ids", "vector", F.size("vector").alias("size"), F.pmod("hash", F.lit(shards).cast("bigint")).alias("shard"))
+    points = usable.withColumn("hash", F.xxhash64("vector")).withColumn("n", order).filter(F.col("n") <= copies).select(
+        "id", "vector", "size", F.pmod("hash", F.lit(shards).cast("bigint")).alias("shard"))
     columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in points.schema)
-    return Index(cut_lineage(points.mapInArrow(listed, f"{columns}, hub int"), "index"), hubs, shards)
+    return Index(cut_lineage(points.mapInArrow(listed, f"{columns}, hub int"), "index"), hubs, shards, copies)
 
 
 def nearest(index: Index, queries: DataFrame, key: str, vector: str, k: int, width: int = 256) -> DataFrame:
@@ -314,7 +314,7 @@ def nearest(index: Index, queries: DataFrame, key: str, vector: str, k: int, wid
     at how many hubs a query reads the lists; more find more of the true
     neighbours.
     """
-    hubs, shards = index.hubs, index.shards
+    hubs, shards, copies = index.hubs, index.shards, index.copies
     asked = _usable_rows(queries, key, vector)
     parts = max(1, -(-asked.count() // QUERIES_PER_PART))
 
@@ -339,16 +339,17 @@ def nearest(index: Index, queries: DataFrame, key: str, vector: str, k: int, wid
         exact, at, lists = _stacked(held["vector"], size), _stacked(asked["vector"], size), held["hub"].to_numpy()
         vectors, single = exact.astype(np.float32, copy=False), at.astype(np.float32, copy=False)
         centres = hubs[size].vectors if size in hubs else np.zeros((1, size), np.float32)
-        ids, keys, marks = held["ids"].to_pylist(), asked["id"].to_pylist(), asked["near"].to_pylist()
+        ids, keys, marks = held["id"].to_pylist(), asked["id"].to_pylist(), asked["near"].to_pylist()
         out: list[pa.Table] = []
         for a in range(0, len(keys), 4096):
             near = np.unpackbits(np.frombuffer(b"".join(marks[a : a + 4096]), np.uint8).reshape(-1, len(marks[a])), axis=1)
-            # some more than needed, since they are chosen in single precision
-            asks, points = best_listed(vectors, lists, centres, single[a : a + 4096], near[:, : len(centres)].astype(bool), k + 8)
+            # all copies of the last one, for ties, and some more, since they are chosen in single precision
+            asks, points = best_listed(vectors, lists, centres, single[a : a + 4096], near[:, : len(centres)].astype(bool), k + copies + 8)
             scores = np.sqrt(((exact[points].astype(np.float64) - at[a + asks]) ** 2).sum(axis=1))
             hits = defaultdict(list)
             for ask, point, score in zip((a + asks).tolist(), points.tolist(), scores.tolist()):
-                hits[ask] += [(score, i) for i in ids[point] if i != keys[ask]]
+                if ids[point] != keys[ask]:
+                    hits[ask].append((score, ids[point]))
             best = [(keys[ask], i, score) for ask, found in hits.items() for score, i in sorted(found)[:k]]
             out.append(pa.table([pa.array(c, t) for c, t in zip(zip(*best) if best else ((), (), ()), result.types)], schema=result))
         return pa.concat_tables(out)
