@@ -110,10 +110,12 @@ def bought_together(baskets: DataFrame, k: int = 5, small: int = 20, hot_size: i
         if "floor" in items.schema["item"].dataType.names:
             most = F.least("a.n", "b.n") / F.greatest("a.n", "b.n")
             pairs = pairs.filter(most >= F.least("a.floor", "b.floor"))
-        counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
-        overlap = F.col("together") / (F.col("a.n") + F.col("b.n") - F.col("together"))
-        sides = F.explode(F.array(F.struct(F.col("a.code").alias("stock_code"), F.col("b.code").alias("companion")),
-                                  F.struct(F.col("b.code").alias("stock_code"), F.col("a.code").alias("companion"))))
+        # a task holds one entry per pair it meets, so entries carry no more than the overlap needs
+        counted = pairs.groupBy(F.col("a.code").alias("a"), F.col("b.code").alias("b"), (F.col("a.n") + F.col("b.n")).alias("n")).agg(
+            F.count(F.lit(1)).alias("together"))
+        overlap = F.col("together") / (F.col("n") - F.col("together"))
+        sides = F.explode(F.array(F.struct(F.col("a").alias("stock_code"), F.col("b").alias("companion")),
+                                  F.struct(F.col("b").alias("stock_code"), F.col("a").alias("companion"))))
         return counted.select(sides.alias("pair"), "together", overlap.alias("overlap")).select(
             "pair.*", "together", "overlap").withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k)
 

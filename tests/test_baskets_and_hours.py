@@ -30,6 +30,13 @@ def test_long_invoices_and_floors_change_no_companion(spark, small, hot_size):
     assert sorted(map(tuple, bought_together(rows, small=small, hot_size=hot_size).collect())) == sorted(expected)
 
 
+def test_missing_and_empty_codes_in_baskets(spark):
+    held = [(None, "a"), ("i", "a"), ("i", "b"), ("i", None), ("i", "")]
+    rows = bought_together(spark.createDataFrame(held, "invoice string, stock_code string")).collect()
+    assert sorted(map(tuple, rows)) == [
+        ("", 1, "b", 1, 1.0), ("", 2, "a", 1, 0.5), ("a", 1, "", 1, 0.5), ("a", 2, "b", 1, 0.5), ("b", 1, "", 1, 1.0), ("b", 2, "a", 1, 0.5)]
+
+
 BARS = "ticker string, date int, time int, close double"
 
 

@@ -50,6 +50,22 @@ def test_scans_are_pruned_and_filtered(spark, sf0001):
     assert all("ReadSchema: struct<year:int,team_id:string,errors:double>" in ln for ln in scan)
 
 
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def test_product_pairs_are_counted_by_plain_columns(spark):
+    from lumenfold.plans.retail import bought_together
+
+    baskets = spark.createDataFrame([("i", "a"), ("i", "b")], "invoice string, stock_code string")
+    plan = bought_together(baskets)._jdf.queryExecution().optimizedPlan()
+    counts = [node.groupingExpressions() for node in _nodes(plan) if node.nodeName() == "Aggregate"]
+    types = [keys.apply(i).dataType().typeName() for keys in counts for i in range(keys.size())]
+    assert types and "struct" not in types
+
+
 def test_global_rank_is_limited_per_partition(spark, sf0001):
     from lumenfold.jobs import leaderboards
 
