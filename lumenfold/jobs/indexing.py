Index books with less shuffling: deal out lines, not words

Symptom: global_index_report shuffled some 23 times as much as it read.
Evidence: on 600,000 lines (23 MB) every word was shuffled with its place before the pages were found, twice (62 and 184 MB). Pages of a word were shuffled once to drop repeats and once more to list them (73 and 67 MB), and the pages were worked out a second time only to count the books of each word.
Fix: lines are dealt to tasks by block and split there; the number of tasks grows with the table. Distinct pages are collected in one step. The report stores the page index before merging it.
Effect: at 1 GB of input CPU 2006 -> 1159 s, shuffle 5.54 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.57 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 671 -> 172 MB; at 6 GB of input CPU 11145 -> 5700 s, shuffle 35.24 -> 15.90 GB, spill 0.68 -> 0.73 GB, read 11.14 -> 12.53 GB, longest task 123 -> 65 s, peak JVM execution memory of a task 1514 -> 908 MB; with hot keys, at 1 GB of input CPU 1979 -> 1508 s, shuffle 5.54 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.57 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 671 -> 172 MB.

@@ -44,7 +44,9 @@ def global_index_wide(spark: SparkSession, base_dir: str, page_len: int = 1000,
 def global_index_report(spark: SparkSession, base_dir: str, page_len: int = 1000,
                         report_path: str | None = None) -> DataFrame:
     """The merged index as a text report in order of words, headed by the list of books."""
-    merged = cut_lineage(ix.global_index(ix.page_index(ix.paginate_words(_lines(spark, base_dir), page_len))), "global-index")
+    # stored, as merging reads it twice
+    index = cut_lineage(ix.page_index(ix.paginate_words(_lines(spark, base_dir), page_len)), "page-index")
+    merged = cut_lineage(ix.global_index(index), "global-index")
     lines = cut_lineage(ix.global_index_lines(merged), "index-lines")
     books = merged.select("book_id").distinct().agg(F.array_join(F.sort_array(F.collect_list("book_id")), ", ").alias("books"))
     head = books.select(F.lit(0).alias("part"), F.lit("").alias("word"), F.concat(F.lit("Word, "), "books").alias("line"))

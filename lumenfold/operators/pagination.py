@@ -192,6 +192,11 @@ def _assign(page_len: int):
     return run
 
 
+def line_block(block_lines: int):
+    """The block of consecutive lines that a line belongs to."""
+    return F.floor(F.col("line_no") / block_lines).cast("bigint")
+
+
 def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, fan_out: int = 256,
              max_blocks: int | None = None) -> DataFrame:
     """Pages of tokens ``(book_id, line_no, k, word)`` in reading order ``(line_no, k)``.
@@ -208,7 +213,7 @@ def paginate(tokens: DataFrame, page_len: int = 1000, block_lines: int = 2048, f
         raise ValueError("fan_out must be at least 2")
     blocked = tokens.select(
         "book_id",
-        F.floor(F.col("line_no") / block_lines).cast("bigint").alias("block"),
+        line_block(block_lines).alias("block"),
         "line_no",
         "k",
         "word",

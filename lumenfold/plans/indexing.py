@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.text import ws_tokens
-from lumenfold.operators.pagination import paginate
+from lumenfold.operators.pagination import line_block, paginate
+
+LINES_PER_TASK = 32_768
 
 
 def reading_tokens(lines: DataFrame) -> DataFrame:
@@ -24,7 +26,13 @@ def max_blocks_per_book(lines: DataFrame, block_lines: int = 2048) -> int:
 
 
 def paginate_words(lines: DataFrame, page_len: int = 1000, block_lines: int = 2048) -> DataFrame:
-    """Every token of every book with its position and page."""
+    """Every token of every book with its position and page.
+
+    Lines are dealt to tasks by block before they are split, as their text is
+    much smaller than a row for each token. Large tables get more tasks.
+    """
+    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() // LINES_PER_TASK)
+    lines = lines.repartition(parts, "book_id", line_block(block_lines))
     return paginate(
         reading_tokens(lines), page_len, block_lines, max_blocks=max_blocks_per_book(lines, block_lines)
     )
@@ -32,12 +40,7 @@ def paginate_words(lines: DataFrame, page_len: int = 1000, block_lines: int = 20
 
 def page_index(paged: DataFrame) -> DataFrame:
     """Per (book_id, word), the sorted distinct pages the word is on."""
-    return (
-        paged.select("book_id", "word", "page")
-        .distinct()
-        .groupBy("book_id", "word")
-        .agg(F.sort_array(F.collect_list("page")).alias("pages"))
-    )
+    return paged.groupBy("book_id", "word").agg(F.sort_array(F.collect_set("page")).alias("pages"))
 
 
 def report_lines(index: DataFrame) -> DataFrame:

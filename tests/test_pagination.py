@@ -38,6 +38,13 @@ def test_examples(spark):
     assert got == {(1, 1, 1), (1, 2, 2), (1, 3, 3), (1, 4, 4), (2, 1, 2), (2, 2, 3)}
 
 
+def test_index_of_missing_and_repeated_lines(spark):
+    rows = [(1, 1, "b a b"), (1, 1, "b a b"), (1, 2, None), (1, None, "lost"), (1, 3, "b"), (2, 1, "")]
+    lines = spark.createDataFrame(rows, "book_id bigint, line_no int, text string")
+    got = {(r.book_id, r.word): r.pages for r in ix.page_index(ix.paginate_words(lines, 3)).collect()}
+    assert got == {(1, "a"): [1, 2], (1, "b"): [1, 2, 3]}
+
+
 @pytest.mark.parametrize(
     "page_len,block_lines,fan_out", [(1000, 2048, 256), (37, 3, 2), (5, 1, 3), (200, 7, 4), (60, 2, 256)]
 )

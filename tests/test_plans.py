@@ -66,6 +66,15 @@ def test_product_pairs_are_counted_by_plain_columns(spark):
     assert types and "struct" not in types
 
 
+def test_books_are_shuffled_as_lines_not_words(spark):
+    from lumenfold.plans import indexing
+
+    lines = spark.createDataFrame([(1, 1, "a b"), (2, 1, "c")], "book_id bigint, line_no int, text string")
+    plan = indexing.paginate_words(lines)._jdf.queryExecution().executedPlan().initialPlan()
+    shuffled = [node.output().toString() for node in _nodes(plan) if node.nodeName() == "Exchange"]
+    assert shuffled and not any("word" in columns for columns in shuffled)
+
+
 def test_global_rank_is_limited_per_partition(spark, sf0001):
     from lumenfold.jobs import leaderboards
 
