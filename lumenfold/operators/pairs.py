Deal friend pairs out before counting them, so that tasks do not spill

Symptom: suggest_connections spilled to disk where it counts the friends that two people share.
Evidence: with 381,000 friend lists (7.2 million links), 12 shuffle partitions and a 5.4 GB heap for 6 tasks at once, 82 million pairs were counted in 12 tasks before the shuffle and 12 after it. Counting first removed only some 3 % of them, so both steps held nearly all pairs and spilled.
Fix: pairs are shuffled as they are formed and counted once, by a task for each million pairs. mutual_connections uses the same step.
Effect: at 1 GB of input CPU 1809 -> 1667 s, shuffle 4.20 -> 4.40 GB, spill 1.62 -> 0.00 GB, read 0.57 -> 0.65 GB, longest task 56 -> 29 s, peak JVM execution memory of a task 1208 -> 403 MB; at 6 GB of input CPU 10165 -> 7806 s, shuffle 31.28 -> 35.05 GB, spill 13.54 -> 0.00 GB, read 3.45 -> 3.89 GB, longest task 266 -> 42 s, peak JVM execution memory of a task 3523 -> 675 MB; with hot keys, at 1 GB of input CPU 1743 -> 911 s, shuffle 4.20 -> 4.40 GB, spill 1.62 -> 0.00 GB, read 0.57 -> 0.65 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 1208 -> 403 MB.

@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 
 def pairs_within(df: DataFrame, group: str, item: str, hot_size: int = 1_000,
-                 left: str = "a", right: str = "b") -> DataFrame:
-    """Rows ``(group, left, right)`` for every pair of different items of a group, ``left`` the smaller."""
+                 left: str = "a", right: str = "b", parts: int | None = None) -> DataFrame:
+    """Rows ``(group, left, right)`` for every pair of different items of a group, ``left`` the smaller.
+
+    ``parts`` is the number of tasks that form the pairs. By default it follows
+    the size of ``df``, which can be far smaller than its pairs.
+    """
     sizes = (
         df.groupBy(group)
         .agg(F.count(F.lit(1)).alias("__deg"))
@@ -37,4 +41,6 @@ def pairs_within(df: DataFrame, group: str, item: str, hot_size: int = 1_000,
         F.col(item).alias(right),
         F.explode(F.sequence(F.lit(0), F.col("__slices") - 1)).alias("__salt"),
     )
+    if parts:
+        lhs, rhs = (side.repartition(parts, group, "__salt") for side in (lhs, rhs))
     return lhs.join(rhs, [group, "__salt"], "inner").filter(F.col(left) < F.col(right)).drop("__salt")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lumenfold.functions.scalar import trim_ws
 from lumenfold.operators.pairs import pairs_within
 
+PAIRS_PER_TASK = 1_000_000
+
 
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     """'person : f1 f2 ...' lines to ``(person, friend)`` rows (friend NULL for empty lists).
@@ -46,8 +48,17 @@ def people(lines: DataFrame) -> DataFrame:
 
 
 def mutual_connections(edges: DataFrame, hot_size: int = 1_000) -> DataFrame:
-    """For each ordered pair with a common neighbour, the number of common neighbours."""
-    pairs = pairs_within(edges, "src", "dst", hot_size=hot_size, left="a", right="b")
+    """For each ordered pair with a common neighbour, the number of common neighbours.
+
+    Most pairs share few neighbours, so counting them before the shuffle would
+    hold nearly every pair and save little. They are dealt out first, to more
+    tasks the more pairs there are. ``edges`` should be a stored table.
+    """
+    n = F.col("count")
+    formed = edges.groupBy("src").count().agg(F.sum(n * (n - 1) / 2)).first()[0] or 0
+    parts = int(formed // PAIRS_PER_TASK) + 1
+    pairs = pairs_within(edges, "src", "dst", hot_size=hot_size, left="a", right="b", parts=parts)
+    pairs = pairs.select("a", "b").repartition(parts, "a", "b")
     counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
     # each pair is built and counted once; its mirror image is the same count
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))

@@ -6,6 +6,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
+from itertools import permutations
 
 import pytest
 
@@ -75,6 +77,18 @@ def test_books_are_shuffled_as_lines_not_words(spark):
     assert shuffled and not any("word" in columns for columns in shuffled)
 
 
+def test_friend_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    from lumenfold.plans import graph
+
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 2)
+    schema = "src bigint, dst bigint"
+    edges = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (1, 5), (1, None), (None, 8)], schema)
+    mutual = graph.mutual_connections(edges)
+    assert re.search(r"hashpartitioning\(a#\d+L, b#\d+L, 6\)", _plan(mutual))
+    assert sorted(map(tuple, mutual.collect())) == [(a, b, 1) for a, b in permutations(range(2, 6), 2)]
+    assert graph.mutual_connections(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_global_rank_is_limited_per_partition(spark, sf0001):
     from lumenfold.jobs import leaderboards
 
